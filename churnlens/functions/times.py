@@ -14,15 +14,18 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?:
 _ISO_TIME_WITHOUT_ZONE = r"\A.{19}[.\d]*\z"
 
 
+def as_utc(value: datetime) -> datetime:
+    """A time in UTC without a zone. A value that has no zone means UTC already."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))
 
 
 def moment(value: datetime) -> Column:
-    """A time as a literal. A value without a zone means UTC."""
-    if value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
+    """A time as a literal. ``lit`` would read it in the machine's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(value)}'")
 
 
 def within(time: Column, start: datetime, end: datetime) -> Column:

@@ -49,9 +49,8 @@ class Rule:
     def slide_seconds(self) -> int:
         return int(self.slide.total_seconds())
 
-    def flags(self, event_count: Column, threshold: Column | None = None) -> Column:
-        limit = self.threshold if threshold is None else threshold
-        return event_count <= limit if self.flags_too_few else event_count >= limit
+    def flags(self, event_count: Column) -> Column:
+        return event_count <= self.threshold if self.flags_too_few else event_count >= self.threshold
 
 
 INCIDENT = Rule(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import detection, exposure, signals
 from churnlens.operators.accounts import with_customer
 from churnlens.operators.alerts import rule_alerts
-from churnlens.operators.messages import accepted_events, decode_messages
+from churnlens.operators.messages import events_mentioning
 from churnlens.operators.rules import ACCOUNT, ALL_RULES, INCIDENT, SILENT_CHURN, SUPPORT
 from churnlens.plans.alerts import backfill_alerts
 from churnlens.queries import SNAPSHOT_TIME, SNAPSHOT_TIME_SQL
@@ -124,6 +124,13 @@ def alert_backfill(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     return alerts.select("alert_type", *ACCOUNT_WINDOW, "id", "event_count", "risk_score", "severity", "status")
 
 
+# All columns but the id, which the job chooses.
+BACKFILLED_ALERTS_SQL = f"""
+SELECT alert_type, {ACCOUNT_WINDOW_SQL}, event_count, risk_score, severity, 'open' AS status
+FROM ({FLAGGED_KNOWN_CUSTOMERS_SQL})
+"""
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many overlapping windows that one burst flags, as one episode per known customer and rule."""
     episodes = detection.episodes(detection.flag_runs(_events(spark, data_dir)))
@@ -188,7 +195,8 @@ def outage_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents that the live job missed or understated because errors were stuck in the retry buffer."""
     topic = read_table(spark, data_dir, EVENT_MESSAGES, spread=True).select("payload")
     buffer = read_table(spark, data_dir, EVENT_BUFFER, spread=True).selectExpr("event_json AS payload")
-    missed = detection.missed_incidents(*(accepted_events(decode_messages(raw, ACCOUNT)) for raw in (topic, buffer)))
+    delivered, buffered = (events_mentioning(raw, [INCIDENT.event_type], ACCOUNT) for raw in (topic, buffer))
+    missed = detection.missed_incidents(delivered, buffered)
     return missed.select(*ACCOUNT_WINDOW, "delivered_errors", "buffered_errors", "risk_score", "finding")
 
 

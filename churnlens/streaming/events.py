@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions.scoring import HIGH_VALUE_MRR
+from churnlens.functions.scoring import HIGH_VALUE_MRR, SEVERE
 from churnlens.functions.times import from_instant, month_label
-from churnlens.operators.messages import accepted_events, decode_messages
+from churnlens.operators.messages import accepted_events, decode_messages, events_mentioning
 from churnlens.operators.signals import WEEK, urgent_signals
 from churnlens.sources.store import Store
 from churnlens.streaming.running import LIVE, NO_EMPTY_BATCHES, StreamOptions, append_once, start_stream, with_watermark
@@ -73,7 +73,7 @@ def push_urgent_events(
     """Store critical errors and overdue severe tickets as they arrive, with the account's value at that moment."""
 
     def push(batch: DataFrame, number: int) -> None:
-        events = accepted_events(decode_messages(batch, ["severity", "open_hours"]))
+        events = events_mentioning(batch, SEVERE, ["severity", "open_hours"])
         append_once(store, URGENT_SIGNALS, urgent_signals(events, store.read(CUSTOMERS), min_mrr), number)
 
     return [start_stream(messages, push, store, "urgent-events", options)]
