@@ -174,7 +174,8 @@ def _language_model(choice: str, key_variable: str | None, stand_in: LanguageMod
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__))
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -237,7 +238,8 @@ def drain_buffer(run: Run) -> None:
 @command(STORE, AS_OF, BANDS, {"--events": _path("events")})
 def backfill(run: Run) -> None:
     """Run the risk rules over event history and store their alerts."""
-    alerts.backfill_alerts(run.store, run.read(run.options.events, tables.CUSTOMER_EVENTS), run.as_of, bands=run.bands())
+    history = run.read(run.options.events, tables.CUSTOMER_EVENTS)
+    alerts.backfill_alerts(run.store, history, run.as_of, bands=run.bands())
 
 
 @command(STORE, AS_OF, {"--requests": _path("alert requests")})
@@ -271,6 +273,13 @@ def build_index(run: Run) -> None:
     knowledge.build_search_index(run.store, run.options.dimension)
 
 
+@command(STORE, OUTPUT, {"--requests": _path("search requests"), "--dimension": EMBEDDER["--dimension"]})
+def search(run: Run) -> None:
+    """Find about the nearest documents for each search request through the index."""
+    requests = run.read(run.options.requests, tables.SEARCH_REQUESTS).withColumnRenamed("search_id", "id")
+    run.deliver(knowledge.search_index(run.store, requests, dimension=run.options.dimension))
+
+
 @command(STORE, AS_OF, MODELS, {"--budget": {"type": int, "help": "answer only this many per model, by priority"}})
 def respond(run: Run) -> None:
     """Draft check-ins for mild alerts, recommendations for severe ones, or both."""
@@ -284,6 +293,12 @@ def run_all(run: Run) -> None:
     run_once(run.store, messages, run.drafters(), run.as_of, bands=run.bands())
 
 
+@command(STORE, AS_OF, {"--proposals": _path("alert_id, action, ai_reasoning and approved_by")})
+def create_interventions(run: Run) -> None:
+    """Queue interventions that were written elsewhere for review."""
+    reviews.create_interventions(run.store, run.read(run.options.proposals, tables.PROPOSED_INTERVENTIONS), run.as_of)
+
+
 @command(STORE, {"--actions": _path("review actions")})
 def apply_reviews(run: Run) -> None:
     """Apply approvals, rejections, edits, outcomes and resolutions."""

@@ -13,6 +13,12 @@ def is_usable(vector: Column, dimension: int) -> Column:
     return ((F.size(vector) == dimension) & finite).eqNullSafe(True)
 
 
+def required_usable(vector: Column, dimension: int) -> Column:
+    """The vector itself. One that is neither null nor usable fails the job."""
+    refusal = F.raise_error(f"a vector must have {dimension} finite numbers")
+    return F.when(vector.isNull() | is_usable(vector, dimension), vector).otherwise(refusal)
+
+
 def dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)

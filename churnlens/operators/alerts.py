@@ -20,6 +20,7 @@ from churnlens.operators.ordering import top_ranked, with_position
 PROACTIVE = "proactive"
 REACTIVE = "reactive"
 UNROUTED = "unrouted"
+ROUTE_SEVERITIES = {PROACTIVE: MILD, REACTIVE: SEVERE}
 
 # How many alerts the dashboard shows, and how many each route takes up at a time.
 FEED_SIZE = 100
@@ -91,6 +92,17 @@ def open_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where("status = 'open'")
 
 
+def look_alikes(alerts: DataFrame) -> DataFrame:
+    """Sets of open alerts that say the same about one customer on one day, so that all but one can be closed."""
+    day = F.col("created_at").cast("date").alias("created_date")
+    return (
+        open_alerts(alerts)
+        .groupBy("customer_id", "alert_type", "severity", "risk_score", day)
+        .agg(F.count("*").alias("alert_count"), F.min("id").alias("first_id"))
+        .where("alert_count > 1")
+    )
+
+
 def unhandled(alerts: DataFrame, interventions: DataFrame) -> DataFrame:
     """The alerts that have no intervention of any status."""
     return alerts.join(interventions.selectExpr("alert_id AS id").distinct(), "id", "left_anti")
@@ -135,9 +147,14 @@ def work_queues(waiting: DataFrame, poll_sizes: Mapping[str, int] = POLL_SIZES)
     return queued.withColumn("in_next_poll", F.col("queue_position") <= text.choose(F.col("route"), poll_sizes, 0))
 
 
-def most_urgent(waiting: DataFrame, limit: int) -> DataFrame:
-    """The waiting alerts of highest priority, for a run with a budget of model calls."""
-    return waiting.orderBy(*_by_priority()).limit(limit)
+def on_route(ranked: DataFrame, route: str, limit: int | None = None) -> DataFrame:
+    """The alerts that belong to a route: all of them, or the ``limit`` of highest priority.
+
+    Given the waiting alerts, a full share is always found. Given ``top_alerts``, alerts that are
+    handled or belong to the other route use up places.
+    """
+    own = ranked.where(F.col("severity").isin(*ROUTE_SEVERITIES[route]))
+    return own if limit is None else own.orderBy(*_by_priority()).limit(limit)
 
 
 def escalations(alerts: DataFrame, customers: DataFrame, min_mrr: Decimal | int = HIGH_VALUE_MRR) -> DataFrame:

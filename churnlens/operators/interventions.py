@@ -37,6 +37,16 @@ def interventions_from_drafts(drafts: DataFrame, after_id: int, as_of: datetime)
     return with_new_ids(drafts, ["alert_id"], after_id).withColumns(state)
 
 
+def interventions_from_proposals(
+    interventions: DataFrame, proposals: DataFrame, after_id: int, as_of: datetime
+) -> DataFrame:
+    """A pending intervention for each distinct proposal whose alert does not have that action yet."""
+    stored = interventions.select("alert_id", "action").distinct()
+    fresh = proposals.join(stored, ["alert_id", "action"], "left_anti")
+    numbered = with_new_ids(fresh, ["alert_id", "action", "ai_reasoning", "approved_by"], after_id)
+    return numbered.withColumns({"status": F.lit("pending"), "created_at": moment(as_of)})
+
+
 def intervention_actions(actions: DataFrame) -> DataFrame:
     return actions.where(F.col("kind").isin(*INTERVENTION_ACTIONS) & F.isnotnull("intervention_id"))
 

@@ -29,6 +29,7 @@ _ACTIVITY = {
     "errors_last_week": ("error", 7, 0),
     "tickets_last_week": ("support_ticket", 7, 0),
 }
+_DAY = timedelta(days=1)
 _LOOKBACK_DAYS = max(start for _, start, _ in _ACTIVITY.values())
 SILENCE_FEATURES = (*_ACTIVITY, "days_since_login")
 
@@ -62,7 +63,7 @@ def silence_features(events: DataFrame, cutoffs: Sequence[datetime]) -> DataFram
             F.bool_or(earlier).alias("seen"),
             F.max(F.when(is_login & earlier, time)).alias("last_login"),
             (count("login", timedelta(0), WEEK) == 0).alias("went_silent"),
-            *(count(kind, timedelta(-start), timedelta(-end)).alias(name) for name, (kind, start, end) in _ACTIVITY.items()),
+            *(count(kind, -start * _DAY, -end * _DAY).alias(name) for name, (kind, start, end) in _ACTIVITY.items()),
         )
 
     days_since_login = F.least(hours_between(F.col("last_login"), F.col("cutoff")) / 24, F.lit(_LOOKBACK_DAYS))

@@ -57,7 +57,9 @@ def with_running_max(rows: DataFrame, order: Sequence[str], value: str, column:
         .select("_slice", _over_earlier_slices(F.max, "_peak").alias("_carried"))
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(carried), "_slice").select(
+    # Hashing would give some tasks several slices and others none.
+    one_slice_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return one_slice_each.join(F.broadcast(carried), "_slice").select(
         *rows.columns, F.greatest("_carried", F.max(value).over(so_far)).alias(column)
     )
 

@@ -80,7 +80,10 @@ def human_wait_quantiles(interventions: DataFrame, alerts: DataFrame, customers:
     return (
         with_customer(waits, customers)
         .groupBy("plan", "severity")
-        .agg(F.count("*").alias("approvals"), *(quantiles[place].alias(name) for place, name in enumerate(WAIT_QUANTILES)))
+        .agg(
+            F.count("*").alias("approvals"),
+            *(quantiles[place].alias(name) for place, name in enumerate(WAIT_QUANTILES)),
+        )
     )
 
 

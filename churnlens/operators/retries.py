@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.times import epoch_seconds
 from churnlens.operators.messages import encode_event
 from churnlens.operators.ordering import number_rows, top_ranked
 from churnlens.sources.scratch import measured
 
+# A row is resent this often, and then left in the buffer with this status.
 MAX_ATTEMPTS = 20
+GIVEN_UP = "failed_permanent"
+
 RESEND_BATCH_SIZE = 200
 
+# This many failed sends make an outage, and this many minutes without one end it.
+OUTAGE_FAILURES = 5
+OUTAGE_QUIET_MINUTES = 5
+
 
 def is_resendable(max_attempts: int = MAX_ATTEMPTS) -> Column:
     return (F.col("status") == "pending") & (F.col("attempts") < max_attempts)
@@ -49,6 +57,35 @@ def status_counts(buffer: DataFrame) -> DataFrame:
     return buffer.groupBy("status").agg(F.count("*").alias("row_count"))
 
 
+def outages(
+    buffer: DataFrame, min_failures: int = OUTAGE_FAILURES, quiet_minutes: int = OUTAGE_QUIET_MINUTES
+) -> DataFrame:
+    """The stretches in which sends kept failing, each ended by ``quiet_minutes`` whole minutes without a failure.
+
+    Failures are totalled per minute first, so the rows that are put in order are bounded by the calendar.
+    """
+    minutes = buffer.groupBy(F.floor(epoch_seconds(F.col("buffered_at")) / 60).alias("minute")).agg(
+        F.min("buffered_at").alias("first_failure"),
+        F.max("buffered_at").alias("last_failure"),
+        F.count("*").alias("failed_sends"),
+        F.count_if(F.col("status") == GIVEN_UP).alias("given_up"),
+    )
+    in_order = Window.orderBy("minute")
+    return (
+        minutes.withColumn("follows_quiet", F.col("minute") - F.lag("minute").over(in_order) > quiet_minutes)
+        .withColumn("outage", F.count_if("follows_quiet").over(in_order))
+        .groupBy("outage")
+        .agg(
+            F.min("first_failure").alias("first_failure"),
+            F.max("last_failure").alias("last_failure"),
+            F.sum("failed_sends").alias("failed_sends"),
+            F.sum("given_up").alias("given_up"),
+        )
+        .where(F.col("failed_sends") >= min_failures)
+        .drop("outage")
+    )
+
+
 def _unapplied_sends(buffer: DataFrame, reports: DataFrame, most: int) -> DataFrame:
     """Per buffer ``id``, the reports not applied yet as an ordered array ``sends``.
 
@@ -83,7 +120,7 @@ def settle(buffer: DataFrame, reports: DataFrame, max_attempts: int = MAX_ATTEMP
     succeeded = (first_success <= attempts_left).eqNullSafe(True)
     last_send = F.get("sends", failures + succeeded.cast("int") - 1)
     changes = {
-        "status": F.when(succeeded, "delivered").when(failures == attempts_left, "failed_permanent").otherwise("pending"),
+        "status": F.when(succeeded, "delivered").when(failures < attempts_left, "pending").otherwise(GIVEN_UP),
         "attempts": F.col("attempts") + failures,
         "last_error": F.when(failures > 0, F.get("sends.error", failures - 1)).otherwise(F.col("last_error")),
         "last_reported_at": last_send["reported_at"],

@@ -6,12 +6,12 @@ import logging
 import math
 from datetime import datetime
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.vectors import is_usable
+from churnlens.functions.vectors import is_usable, required_usable
 from churnlens.models.embedding import EmbeddingModel
 from churnlens.operators import interventions, knowledge, neighbours
 from churnlens.operators.cells import Cells, assign_cells, fit_cells
@@ -35,21 +35,30 @@ SEARCH_INDEX = "knowledge_index"
 TARGET_RECALL = 0.97
 
 
-def add_documents(store: Store, texts: DataFrame, category: str, model: EmbeddingModel, as_of: datetime) -> None:
-    """Embed and store the ``texts`` (``source_id``, ``content``) that the category does not hold yet."""
+def add_documents(store: Store, texts: DataFrame, category: str, embedding: Column, as_of: datetime) -> None:
+    """Store the ``texts`` (``source_id``, ``content``) that the category does not hold yet, each with its vector."""
     stored, after_id = store.read(KNOWLEDGE_BASE), store.highest_id(KNOWLEDGE_BASE)
-    store.append(KNOWLEDGE_BASE, knowledge.new_documents(stored, texts, category, model, after_id, as_of))
+    store.append(KNOWLEDGE_BASE, knowledge.new_documents(stored, texts, category, embedding, after_id, as_of))
 
 
 def seed_knowledge(store: Store, corpus: DataFrame, category: str, model: EmbeddingModel, as_of: datetime) -> None:
-    """Load a corpus of whole documents (``doc_id``, ``text``)."""
-    add_documents(store, corpus.selectExpr("doc_id AS source_id", "text AS content"), category, model, as_of)
+    """Embed and load a corpus of whole documents (``doc_id``, ``text``)."""
+    texts = corpus.selectExpr("doc_id AS source_id", "text AS content")
+    add_documents(store, texts, category, embed(F.col("content"), model), as_of)
+
+
+def load_embedded(
+    store: Store, corpus: DataFrame, category: str, as_of: datetime, dimension: int = EMBEDDING_DIMENSION
+) -> None:
+    """Load documents (``doc_id``, ``text``, ``embedding``) whose vectors were made elsewhere."""
+    texts = corpus.selectExpr("doc_id AS source_id", "text AS content", "embedding")
+    add_documents(store, texts, category, required_usable(F.col("embedding"), dimension), as_of)
 
 
 def feed_back_outcomes(store: Store, model: EmbeddingModel, as_of: datetime) -> None:
     """Add finished interventions as past cases, so that later recommendations can draw on them."""
     history = interventions.history(store.read(INTERVENTIONS), store.read(ALERTS), store.read(CUSTOMERS))
-    add_documents(store, knowledge.past_cases(history), knowledge.PAST_CASE, model, as_of)
+    add_documents(store, knowledge.past_cases(history), knowledge.PAST_CASE, embed(F.col("content"), model), as_of)
 
 
 def reembed_knowledge(store: Store, model: EmbeddingModel) -> None:
@@ -109,5 +118,5 @@ def _publish_cells(store: Store, name: str, dimension: int, **fitting) -> Store:
 def _read_cells(index: Store, dimension: int) -> Cells:
     """There is one row per cell, and ``fit_cells`` bounds their number."""
     rows = index.read(CELL_CENTRES).toArrow().sort_by("cell_id")
-    anchors, centres = (np.array(rows[name].to_numpy().tolist()).reshape(-1, dimension) for name in ("anchor", "centre"))
+    anchors, centres = (pc.list_flatten(rows[name]).to_numpy().reshape(-1, dimension) for name in ("anchor", "centre"))
     return Cells(anchors, centres, unit=True)

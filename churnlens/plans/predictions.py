@@ -27,8 +27,8 @@ def train_retention_model(store: Store, cutoff: datetime) -> DataFrame:
     """Learn from the outcomes known before ``cutoff``; return the interventions since, with ``p_retained``."""
     cases = materialize(_retention_cases(store))
     retained = F.col("outcome") == "retained"
-    known = outcomes.decided(cases).where((F.col("created_at") < moment(cutoff)) & (F.col("outcome_at") < moment(cutoff)))
-    model = learning.train(known, learning.RETENTION_FEATURES, retained)
+    was_known = (F.col("created_at") < moment(cutoff)) & (F.col("outcome_at") < moment(cutoff))
+    model = learning.train(outcomes.decided(cases).where(was_known), learning.RETENTION_FEATURES, retained)
     scored = _score_retention(cases, model, cutoff)
     _publish(store, RETENTION_MODEL, model, learning.quality(outcomes.decided(scored), F.col("p_retained"), retained))
     return scored

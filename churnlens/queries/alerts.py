@@ -30,6 +30,7 @@ from churnlens.tables import (
 )
 
 RULE_TYPES = tuple(rule.alert_type for rule in ALL_RULES)
+ENRICHED_COLUMNS = tuple(name for name in TOP_ALERTS.columns if name != "priority_rank")
 
 
 def alert_request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,7 @@ FROM (
 
 def open_alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open alert with its customer's current name, revenue and plan, and its priority."""
-    enriched = alerts.prioritized(*read_tables(spark, data_dir, ALERTS, CUSTOMERS))
-    return enriched.select(*(name for name in TOP_ALERTS.columns if name != "priority_rank"))
+    return alerts.prioritized(*read_tables(spark, data_dir, ALERTS, CUSTOMERS)).select(*ENRICHED_COLUMNS)
 
 
 ENRICHED_ALERTS_SQL = """
@@ -162,7 +162,7 @@ def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog: open alerts that have no intervention yet, with their route."""
-    return _waiting(spark, data_dir).select(*(name for name in TOP_ALERTS.columns if name != "priority_rank"), "route")
+    return _waiting(spark, data_dir).select(*ENRICHED_COLUMNS, "route")
 
 
 WAITING_ALERTS_SQL = f"""
@@ -185,6 +185,42 @@ FROM ({WAITING_ALERTS_SQL})
 """
 
 
+def _next_poll(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
+    return alerts.on_route(unprocessed_alerts(spark, data_dir), route, alerts.POLL_SIZES[route])
+
+
+def route_proactive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 waiting mild alerts to answer next."""
+    return _next_poll(spark, data_dir, alerts.PROACTIVE)
+
+
+NEXT_MILD_ALERTS_SQL = f"""
+FROM ({WAITING_ALERTS_SQL}) WHERE route = 'proactive' ORDER BY priority_score DESC NULLS LAST, id LIMIT 50
+"""
+
+
+def route_reactive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 waiting severe alerts to answer next."""
+    return _next_poll(spark, data_dir, alerts.REACTIVE)
+
+
+NEXT_SEVERE_ALERTS_SQL = f"""
+FROM ({WAITING_ALERTS_SQL}) WHERE route = 'reactive' ORDER BY priority_score DESC NULLS LAST, id LIMIT 20
+"""
+
+
+def duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look-alike open alerts under different ids, which would each earn the customer a message."""
+    return alerts.look_alikes(read_table(spark, data_dir, ALERTS))
+
+
+LOOK_ALIKE_ALERTS_SQL = """
+SELECT customer_id, alert_type, severity, risk_score, created_at::DATE AS created_date, count(*) AS alert_count,
+       min(id) AS first_id
+FROM alerts WHERE status = 'open' GROUP BY ALL HAVING alert_count > 1
+"""
+
+
 def high_value_escalation(spark: SparkSession, data_dir: str, min_mrr: int = HIGH_VALUE_MRR) -> DataFrame:
     """The open alerts that need a person: severe ones, and any of a high-value account."""
     escalated = alerts.escalations(*read_tables(spark, data_dir, ALERTS, CUSTOMERS), min_mrr)
@@ -205,7 +241,8 @@ def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPEN_ALERT_COUNTS_SQL = """
 SELECT count(*) AS total_open_alerts,
-       count(if(severity = 'critical', 1, NULL)) AS critical_alerts, count(if(severity = 'high', 1, NULL)) AS high_alerts,
+       count(if(severity = 'critical', 1, NULL)) AS critical_alerts,
+       count(if(severity = 'high', 1, NULL)) AS high_alerts,
        count(if(severity = 'medium', 1, NULL)) AS medium_alerts, count(if(severity = 'low', 1, NULL)) AS low_alerts,
        count(if(alert_type = 'silent_churn', 1, NULL)) AS silent_churn,
        count(if(alert_type = 'incident', 1, NULL)) AS incidents,

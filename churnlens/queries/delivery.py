@@ -76,11 +76,10 @@ def event_publish(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT
     """Every event of a customer as a JSON message, and whether it went to the topic or to the retry buffer."""
     store = Store.trial(spark)
     delivery.publish_events(store, *read_tables(spark, data_dir, CUSTOMER_EVENTS, DELIVERY_REPORTS), as_of)
-    published = store.read(PUBLISHED_MESSAGES).selectExpr("event_id", "msg_key", "wire_time", "payload", "'topic' AS route")
+    published = store.read(PUBLISHED_MESSAGES).select("event_id", "msg_key", "wire_time", "payload")
     wire_time = F.get_json_object("event_json", f"$.{messages.TIME_MEMBER}")
-    return published.union(
-        store.read(EVENT_BUFFER).select("event_id", "customer_id", wire_time, "event_json", F.lit("buffer"))
-    )
+    buffered = store.read(EVENT_BUFFER).select("event_id", "customer_id", wire_time, "event_json")
+    return published.withColumn("route", F.lit("topic")).union(buffered.withColumn("route", F.lit("buffer")))
 
 
 def retry_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def retry_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = store.read(EVENT_BUFFER).select("id")
     delivery.capture_failed_sends(store, store.read(CUSTOMER_EVENTS), store.read(DELIVERY_REPORTS))
     added = store.read(EVENT_BUFFER).where("event_id IS NOT NULL").join(earlier, "id", "left_anti")
-    return added.select("id", "event_id", "customer_id", "event_json", "buffered_at", "attempts", "status", "last_error")
+    state = ("buffered_at", "attempts", "status", "last_error")
+    return added.select("id", "event_id", "customer_id", "event_json", *state)
 
 
 def retry_batch(spark: SparkSession, data_dir: str, size: int = retries.RESEND_BATCH_SIZE) -> DataFrame:
@@ -140,6 +140,23 @@ FROM event_buffer b LEFT JOIN results USING (id)
 """
 
 
+def broker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the broker was down, judged by the sends that failed, and how many events each outage cost."""
+    return retries.outages(read_table(spark, data_dir, EVENT_BUFFER))
+
+
+BROKER_OUTAGES_SQL = """
+WITH marked AS (
+    SELECT *, date_diff('minute', lag(buffered_at) OVER (ORDER BY buffered_at), buffered_at) > 5 AS opens
+    FROM event_buffer
+)
+SELECT min(buffered_at) AS first_failure, max(buffered_at) AS last_failure, count(*) AS failed_sends,
+       count(*) FILTER (status = 'failed_permanent') AS given_up
+FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY buffered_at) AS outage FROM marked)
+GROUP BY outage HAVING failed_sends >= 5
+"""
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and type, how many events came later than the live job allows and may have been dropped."""
     return signals.lateness_by_day(read_table(spark, data_dir, CUSTOMER_EVENTS))

@@ -30,7 +30,8 @@ FROM (
               + to_seconds((floor(epoch_us(event_ts) / 1e6 / slide)::BIGINT - unnest(range(slides))) * slide)
               AS window_start
     FROM source JOIN (
-        VALUES ('incident', 'error', 600, 6), ('support', 'support_ticket', 3600, 24), ('silent_churn', 'login', 86400, 7)
+        VALUES ('incident', 'error', 600, 6), ('support', 'support_ticket', 3600, 24),
+               ('silent_churn', 'login', 86400, 7)
     ) rules(alert_type, event_type, slide, slides) USING (event_type)
     WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL
 )
@@ -113,7 +114,9 @@ def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("alert_type", *ACCOUNT_WINDOW, "event_count", "risk_score", "severity")
 
 
-ALL_ALERTS_SQL = f"SELECT alert_type, {ACCOUNT_WINDOW_SQL}, event_count, risk_score, severity FROM ({FLAGGED_HISTORY_SQL})"
+ALL_ALERTS_SQL = f"""
+SELECT alert_type, {ACCOUNT_WINDOW_SQL}, event_count, risk_score, severity FROM ({FLAGGED_HISTORY_SQL})
+"""
 
 
 def alert_backfill(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -186,7 +189,8 @@ WITH source AS (FROM customer_events), settings AS (
 SELECT s.alert_type, threshold, count(customer_id) AS flagged_windows,
        count(DISTINCT customer_id) AS flagged_customers, threshold = live_threshold AS is_current
 FROM settings s LEFT JOIN ({WINDOW_TOTALS_SQL}) w
-  ON w.alert_type = s.alert_type AND if(s.alert_type = 'silent_churn', event_count <= threshold, event_count >= threshold)
+  ON w.alert_type = s.alert_type
+ AND if(s.alert_type = 'silent_churn', event_count <= threshold, event_count >= threshold)
 GROUP BY ALL
 """
 
@@ -203,7 +207,8 @@ def outage_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSED_INCIDENTS_SQL = f"""
 WITH raw AS (SELECT payload, false AS stuck FROM event_messages UNION ALL SELECT event_json, true FROM event_buffer),
      source AS (FROM ({DECODED_PAYLOADS_SQL}) WHERE reason IS NULL AND event_type = 'error')
-SELECT {ACCOUNT_WINDOW_SQL}, count(*) FILTER (NOT stuck) AS delivered_errors, count(*) FILTER (stuck) AS buffered_errors,
+SELECT {ACCOUNT_WINDOW_SQL},
+       count(*) FILTER (NOT stuck) AS delivered_errors, count(*) FILTER (stuck) AS buffered_errors,
        least(100, 12 * count(*))::INT AS risk_score, if(delivered_errors < 5, 'missed', 'undercounted') AS finding
 FROM ({EVENTS_IN_WINDOWS_SQL}) GROUP BY {ACCOUNT_WINDOW_SQL} HAVING buffered_errors > 0 AND count(*) >= 5
 """

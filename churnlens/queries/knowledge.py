@@ -35,7 +35,10 @@ from churnlens.tables import (
 
 
 def text_embed(
-    spark: SparkSession, data_dir: str, model: EmbeddingModel = STAND_IN_EMBEDDER, batch_size: int = EMBEDDING_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    model: EmbeddingModel = STAND_IN_EMBEDDER,
+    batch_size: int = EMBEDDING_BATCH_SIZE,
 ) -> DataFrame:
     """The model's unit vector for the text of every search request."""
     embedding = embed(F.col("query_text"), model, batch_size)

@@ -54,7 +54,9 @@ def _watch(spark: SparkSession, data_dir: str, rule: Rule, order_by: Column, min
     store = Store.trial(spark)
     table = CUSTOMER_EVENTS.only(*fields_read_by([rule]), "event_type", "event_ts", "received_at")
     job = partial(detection.watch_rule, store=store, rule=rule)
-    _replay(spark, data_dir, table, job, order_by=order_by, min_batches=min_batches)
+    # Other events matter only where they close a window.
+    relevant = None if rule.flags_too_few else F.col("event_type") == rule.event_type
+    _replay(spark, data_dir, table, job, where=relevant, order_by=order_by, min_batches=min_batches)
     return store.read(detection.windows_table(rule))
 
 
@@ -82,7 +84,8 @@ def incident_alerts_late_stream(spark: SparkSession, data_dir: str, min_batches:
 def support_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket bursts, raised at the third ticket of a day and updated as more follow."""
     flagged = _watch(spark, data_dir, SUPPORT, F.col("event_ts"))
-    return flagged.selectExpr(*ACCOUNT_WINDOW, "event_count AS ticket_count", "max_open_hours", "risk_score", "severity")
+    counts = ("event_count AS ticket_count", "max_open_hours")
+    return flagged.selectExpr(*ACCOUNT_WINDOW, *counts, "risk_score", "severity")
 
 
 LIVE_SUPPORT_ALERTS_SQL = f"SELECT * EXCLUDE (max_severity, worst_severity) FROM ({SUPPORT_ALERTS_SQL})"
@@ -168,7 +171,8 @@ def intervention_stream(spark: SparkSession, data_dir: str, as_of: datetime = SN
     job = partial(upkeep.answer_new_alerts, store=store, drafters=stand_in_drafters(store), clock=lambda: as_of)
     _replay(spark, data_dir, ALERTS, job)
     created = responses(store).where("error IS NULL")
-    return created.select("alert_id", "route", "action", "approved_by", "intervention_status", "alert_status", "doc_ids")
+    intervention = ("action", "approved_by", "intervention_status")
+    return created.select("alert_id", "route", *intervention, "alert_status", "doc_ids")
 
 
 def review_actions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ Only one application may write to a table at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -65,7 +66,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, table: Table) -> bool:
-        return bool(self._current_writes(table) or self._origin_path(table) or self._is_streamed(table))
+        return bool(self._finished_writes(table.name) or self._origin_path(table) or self._is_streamed(table))
 
     def read(self, table: Table, *, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it does not exist.
@@ -91,14 +92,14 @@ class Store:
         if not revisions:
             return rows
         revised = narrowed(self._scan(table, revisions))
-        if len(revisions) > 1:
-            revised = latest_per_key(revised, table.key, ["write"])
-        return _overlay(table, rows, revised)
+        latest = revised if len(revisions) == 1 else latest_per_key(revised, table.key, ["write"])
+        return _without_keys(table, rows, revised).union(latest.select(*table.columns))
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists(table):
-            self.replace(table, table.empty(self.spark))
+            # Without partitioning, Spark writes one file that carries the schema even though there are no rows.
+            self._write(dataclasses.replace(table, partition_by=()), table.empty(self.spark), "create")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "replace")
@@ -120,7 +121,8 @@ class Store:
         if self._current_writes(table):
             self._write(table, rows, "upsert")
         elif self._origin_path(table):
-            self.replace(table, _overlay(table, self.read(table), scratch.materialize(table.conform(rows))))
+            revised = scratch.materialize(table.conform(rows))
+            self.replace(table, _without_keys(table, self.read(table), revised).union(revised))
         else:
             self.replace(table, rows)
 
@@ -176,7 +178,7 @@ class Store:
         return writes
 
     def _current_writes(self, table: Table) -> list[_Write]:
-        writes = self._finished_writes(table.name)
+        writes = [write for write in self._finished_writes(table.name) if write.kind != "create"]
         start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
         return writes[start:]
 
@@ -194,8 +196,8 @@ class Store:
         writer.parquet(self._next_path(table.name, kind, token), partitionBy=list(table.partition_by) or None)
 
 
-def _overlay(table: Table, rows: DataFrame, revised: DataFrame) -> DataFrame:
-    """``rows`` with ``revised`` in place of those that have the same key."""
+def _without_keys(table: Table, rows: DataFrame, revised: DataFrame) -> DataFrame:
+    """The rows whose key is not among the revised ones. A null in a key is a value like any other."""
     revised_keys = revised.selectExpr(*(f"{name} AS _revised_{name}" for name in table.key))
     same_key = F.expr(" AND ".join(f"{name} <=> _revised_{name}" for name in table.key))
-    return rows.join(revised_keys, same_key, "left_anti").unionByName(revised.select(*table.columns))
+    return rows.join(revised_keys, same_key, "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.scoring import HIGH_VALUE_MRR, SEVERE
-from churnlens.functions.times import from_instant, month_label
+from churnlens.functions.times import month_label
 from churnlens.operators.messages import accepted_events, decode_messages, events_mentioning
 from churnlens.operators.signals import WEEK, urgent_signals
 from churnlens.sources.store import Store

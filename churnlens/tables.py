@@ -272,6 +272,14 @@ INTERVENTIONS = Table(
 DATABASE_INTERVENTIONS = INTERVENTIONS.only(
     *(name for name in INTERVENTIONS.columns if name not in ("route", "edited_at", "unreviewed_action"))
 )
+PROPOSED_INTERVENTIONS = Table(
+    "proposed_interventions", INTERVENTIONS.only("alert_id", "action", "ai_reasoning", "approved_by").columns
+)
+REJECTED_INTERVENTIONS = Table(
+    "rejected_interventions",
+    {**PROPOSED_INTERVENTIONS.columns, "reasons": "string"},
+    key=tuple(PROPOSED_INTERVENTIONS.columns),
+)
 DRAFTS = Table(
     "drafts",
     {

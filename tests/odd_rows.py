@@ -173,7 +173,7 @@ class _Maker:
         return self.with_copies(rows)
 
     def alerts(self):
-        return [
+        rows = [
             {
                 "id": number,
                 "customer_id": self.customer_id(),
@@ -187,6 +187,7 @@ class _Maker:
             }
             for number in [-(2**63), 2**63 - 1, *range(200)]
         ]
+        return rows + [{**row, "id": 1000 + place} for place, row in enumerate(rows[:6])]
 
     def interventions(self):
         # No outcome falls in January, so one month has no predecessor.

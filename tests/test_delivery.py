@@ -44,7 +44,8 @@ def test_every_event_is_published_or_buffered_with_its_exact_values(spark, odd,
         (e["event_id"], e["customer_id"], wire_time(e), members(e), "buffer" if e["event_id"] in failed else "topic")
         for e in addressed(odd)
     )
-    assert bag({**row, "payload": decoded(row["payload"])} for row in rows_of(event_publish(spark, odd_dir))) == expected
+    published = rows_of(event_publish(spark, odd_dir))
+    assert bag({**row, "payload": decoded(row["payload"])} for row in published) == expected
 
 
 def test_a_customers_messages_lie_together(odd, odd_store):

@@ -50,7 +50,8 @@ def test_rows_are_counted_per_account_as_the_events_describe_it(spark):
 
 
 def test_evidence_has_both_the_greatest_and_the_worst_severity(spark):
-    events = burst(4, "error", severity="critical", error_type="b") + burst(1, "error", severity="medium", error_type="a")
+    events = burst(4, "error", severity="critical", error_type="b")
+    events += burst(1, "error", severity="medium", error_type="a")
     row = flagged(spark, events)[0]
     assert (row["max_severity"], row["worst_severity"], row["error_types"]) == ("medium", "critical", ["a", "b"])
 
@@ -83,8 +84,9 @@ def test_any_window_shape_agrees_with_counting_every_window(spark, raw_events, s
     events = [burst(1, kind, who, EPOCH + timedelta(seconds=half / 2))[0] for kind, who, half in raw_events]
     expected = Counter()
     for rule in rules:
+        counted = [event for event in events if event["event_type"] == rule.event_type]
         for start in (EPOCH + number * rule.slide for number in range(-50, 50)):
-            inside = [e for e in events if e["event_type"] == rule.event_type and start <= e["event_ts"] < start + rule.length]
+            inside = [event for event in counted if start <= event["event_ts"] < start + rule.length]
             for who, count in Counter(event["customer_id"] for event in inside).items():
                 expected[rule.alert_type, who, start, count] = int(count <= 2 if rule.flags_too_few else count >= 2)
     assert bag(flagged(spark, events, rules), "alert_type", "customer_id", "window_start", "event_count") == +expected
@@ -136,4 +138,5 @@ def test_error_reach_is_close_to_the_exact_count(spark, odd, odd_dir):
     outage = spark.range(300_000).selectExpr(
         "string(id % 100000) AS customer_id", "'error' AS event_type", "TIMESTAMP_NTZ '2025-01-01' AS event_ts"
     )
-    assert signals.error_reach(CUSTOMER_EVENTS.conform(outage)).first()[2:] == (300_000, pytest.approx(100_000, rel=0.05))
+    reach = signals.error_reach(CUSTOMER_EVENTS.conform(outage)).first()
+    assert (reach["error_events"], reach["affected_customers"]) == (300_000, pytest.approx(100_000, rel=0.05))

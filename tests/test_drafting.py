@@ -30,6 +30,8 @@ from churnlens.tables import (
 from tests import brute_force
 from tests.helpers import NOW, Feed, assert_matches_sql, bag, by, in_thirds, rows_of, run_sql, stop_before_writing
 
+ANSWER_COLUMNS = ("action", "approved_by", "intervention_status", "alert_status", "confidence")
+
 
 @dataclass
 class Echo(LanguageModel):
@@ -62,7 +64,7 @@ def expected(odd, odd_dir):
         nearest = brute_force.nearest(brute_force.hashed_words(search_texts[alert["id"]]["query_text"]), documents)
         by_route[alert["route"]][alert["id"]] = {
             **alert,
-            **dict(zip(("action", "approved_by", "intervention_status", "alert_status", "confidence"), answer, strict=True)),
+            **dict(zip(ANSWER_COLUMNS, answer, strict=True)),
             "alert_id": alert["id"],
             "doc_ids": ",".join(str(doc_id) for _, doc_id in nearest) if alert["route"] == "reactive" else None,
         }

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.functions.times import moment
 from churnlens.plans import predictions
 from churnlens.queries.interventions import INTERVENTIONS_WITH_FACTS_SQL, response_time_quantiles
 from churnlens.queries.predictions import RETENTION_CUTOFF, SILENCE_CUTOFF, retention_model, silence_risk_model
@@ -53,10 +54,11 @@ def test_the_retention_model_beats_the_risk_score_on_later_outcomes(spark, large
 
 def test_later_outcomes_do_not_reach_the_retention_model(spark, odd_dir, odd_store):
     scored = by("intervention_id", retention_model(spark, odd_dir))
-    newer = [row for row in run_sql(odd_dir, INTERVENTIONS_WITH_FACTS_SQL).to_pylist() if row["created_at"] >= RETENTION_CUTOFF]
-    assert bag(scored.values(), "intervention_id", "outcome") == bag(newer, "id", "outcome")
+    newer = run_sql(odd_dir, f"FROM ({INTERVENTIONS_WITH_FACTS_SQL}) WHERE created_at >= '{RETENTION_CUTOFF}'")
+    assert bag(scored.values(), "intervention_id", "outcome") == bag(newer.to_pylist(), "id", "outcome")
 
-    rewritten = F.expr(f"IF(greatest(created_at, outcome_at) >= TIMESTAMP_NTZ '{RETENTION_CUTOFF}', 'churned', outcome)")
+    is_later = F.greatest("created_at", "outcome_at") >= moment(RETENTION_CUTOFF)
+    rewritten = F.when(is_later, "churned").otherwise(F.col("outcome"))
     odd_store.replace(INTERVENTIONS, odd_store.read(INTERVENTIONS).withColumn("outcome", rewritten).repartition(3))
     again = predictions.train_retention_model(odd_store, RETENTION_CUTOFF)
     assert bag(again, "id", "p_retained") == bag(scored.values(), "intervention_id", "p_retained")
@@ -79,7 +81,8 @@ def test_the_silence_model_beats_counting_logins_on_the_next_week(spark, large_d
     silent = [row["went_silent"] for row in scored]
     area = area_under_curve([row["p_silent"] for row in scored], silent)
     assert area > area_under_curve([-row["prior_logins"] for row in scored], silent)
-    assert store.latest_release(predictions.SILENCE_MODEL).read(MODEL_QUALITY).first()["auc"] == pytest.approx(area, abs=1e-3)
+    reported = store.latest_release(predictions.SILENCE_MODEL).read(MODEL_QUALITY).first()
+    assert reported["auc"] == pytest.approx(area, abs=1e-3)
     rescored = predictions.score_silence(store, events, SILENCE_CUTOFF)
     assert bag(rescored, "customer_id", "p_silent") == bag(scored, "customer_id", "p_silent")
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnlens.functions.json_text import is_json
-from churnlens.operators.messages import decode_messages, encode_event, events_mentioning
+from churnlens.operators.messages import decode_messages, encode_event, event_time_of, events_mentioning
 from churnlens.sources.topics import messages_from_records
 from churnlens.tables import CUSTOMER_EVENTS, EVENT_FIELDS, EVENT_MESSAGES
 from tests.helpers import bag, by, frame, rows_of
@@ -42,7 +42,7 @@ def test_the_first_fault_that_applies_is_reported(spark):
         '{"customer_id": "C", "event_type": "x", "timestamp": 1735689600}': "bad_time",
     }
     broken = [" ", "null", f"[{GOOD}]", GOOD[:-1], GOOD + "}", GOOD + GOOD, GOOD + " x", GOOD.replace('"', "'")]
-    broken += [with_members(text) for text in ('"mrr": NaN', '"a": 01', '"a": "raw\nbreak"', "", '"plan": "\\q, "a": 1')]
+    broken += map(with_members, ('"mrr": NaN', '"a": 01', '"a": "raw\nbreak"', "", '"plan": "\\q, "a": 1'))
     expected |= dict.fromkeys(broken, "malformed")
     assert {row["payload"]: row["fault"] for row in decode(spark, expected)} == expected
 
@@ -100,6 +100,15 @@ def test_skipping_by_word_sees_through_escapes(spark):
     assert sorted(by("message_id", events_mentioning(messages(spark, payloads), ["error"], ()))) == [0, 1]
 
 
+def test_the_ordering_time_is_the_decoded_time(spark):
+    other = '"2030-01-01T00:00:00"'
+    decoys = (f'"timestamp": {other}', f'"time\\u0073tamp": {other}', f'"client": {{"timestamp": {other}}}')
+    nested_first = f'{{"client": {{"timestamp": {other}}}, {GOOD[1:]}'
+    payloads = [GOOD, GOOD.replace(": ", " :\n"), nested_first, *map(with_members, decoys)]
+    decoded = decode_messages(messages(spark, payloads))
+    assert bag(decoded.select(event_time_of(F.col("payload")) == F.col("event_ts"))) == {(True,): len(payloads)}
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = spark.sql(
         "SELECT *, TIMESTAMP '2025-01-01 00:00:00Z' AS timestamp "

@@ -39,7 +39,8 @@ class Moody(LanguageModel):
     def reply(self, system_prompt, prompt, facts):
         if prompt == "1":
             raise TimeoutError
-        return None if prompt == "2" else f" \n{system_prompt} {prompt} {facts} task {TaskContext.get().partitionId()}\t"
+        task = TaskContext.get().partitionId()
+        return None if prompt == "2" else f" \n{system_prompt} {prompt} {facts} task {task}\t"
 
 
 @pytest.mark.parametrize(("dimension", "batch_size"), [(384, 32), (7, 1)])
@@ -80,6 +81,14 @@ def test_vectors_of_the_wrong_length_are_never_stored(spark, store):
     assert not store.exists(KNOWLEDGE_BASE)
 
 
+def test_vectors_made_elsewhere_are_checked_and_stored_as_given(spark, store):
+    corpus = spark.sql("SELECT 1L AS doc_id, 'text' AS text, array(3F, 4F) AS embedding")
+    with pytest.raises(Exception, match="must have 3 finite numbers"):
+        jobs.load_embedded(store, corpus, "playbook", NOW, dimension=3)
+    jobs.load_embedded(store, corpus, "playbook", NOW, dimension=2)
+    assert [row["embedding"] for row in rows_of(store.read(KNOWLEDGE_BASE))] == [[3, 4]]
+
+
 def test_reembedding_replaces_every_vector(spark, odd, odd_dir):
     stored = by("doc_id", knowledge_reembed(spark, odd_dir))
     assert len(stored) == len(odd["knowledge_base"])
@@ -130,7 +139,8 @@ def endpoint(monkeypatch):
 def test_a_chat_endpoint_is_tried_again_while_it_is_busy(endpoint, monkeypatch):
     monkeypatch.setenv("TEST_KEY", "not-a-real-key")
     endpoint.codes = [429, 503]
-    assert ChatEndpoint("http://models.invalid/v1/", "small", "TEST_KEY", retry_delays=(0, 0)).reply("s", "p", {}) == "Hi"
+    model = ChatEndpoint("http://models.invalid/v1/", "small", "TEST_KEY", retry_delays=(0, 0))
+    assert model.reply("s", "p", {}) == "Hi"
     request = endpoint.requests[-1]
     assert request.full_url == "http://models.invalid/v1/chat/completions"
     assert request.get_header("Authorization") == "Bearer not-a-real-key"

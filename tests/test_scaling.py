@@ -14,6 +14,9 @@ from churnlens.queries import delivery, detection
 from churnlens.queries.interventions import REVIEW_QUEUE_SQL, review_queue
 from tests.helpers import assert_matches_sql, bag, by, final_plan
 
+# Text that does not compress, so that a partition's size follows its row count.
+NOISE = "sha2(string(row), 256)"
+
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 # Makes a few thousand rows behave like a table too large to broadcast, with partitions large enough to split.
@@ -67,14 +70,13 @@ def skewed(spark, table, **columns):
 
 def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, settings):
     settings(AS_IF_LARGE)
-    noise = "sha2(string(row), 256)"
     customers = skewed(spark, tables.CUSTOMERS, id="row", mrr="1")
-    stored = skewed(spark, tables.ALERTS, id="row", customer_id="hot", status="'open'", details=noise)
-    drafts = skewed(spark, tables.INTERVENTIONS, id="row", alert_id="hot", status="'pending'", action=noise)
-    requests = skewed(spark, tables.ALERT_REQUESTS, request_id="row", customer_id="hot", alert_type=noise)
-    events = skewed(spark, tables.CUSTOMER_EVENTS, event_id="hot", ticket_subject=noise)
+    stored = skewed(spark, tables.ALERTS, id="row", customer_id="hot", status="'open'", details=NOISE)
+    drafts = skewed(spark, tables.INTERVENTIONS, id="row", alert_id="hot", status="'pending'", action=NOISE)
+    requests = skewed(spark, tables.ALERT_REQUESTS, request_id="row", customer_id="hot", alert_type=NOISE)
+    events = skewed(spark, tables.CUSTOMER_EVENTS, event_id="hot", ticket_subject=NOISE)
     reports = skewed(spark, tables.DELIVERY_REPORTS, report_id="row", event_id="row", delivered="false")
-    edits = {"kind": "IF(row % 100 = 1, 'approve', 'edit')", "edited_text": noise}
+    edits = {"kind": "IF(row % 100 = 1, 'approve', 'edit')", "edited_text": NOISE}
     actions = skewed(spark, tables.REVIEW_ACTIONS, action_id="row", intervention_id="hot", **edits)
     errors = {"event_type": "'error'", "severity": "'critical'"}
     urgent = skewed(spark, tables.UNIQUE_EVENTS, message_id="xxhash64(row)", customer_id="hot", **errors)
@@ -93,7 +95,7 @@ def test_a_hot_key_is_split_against_a_table_with_pending_upserts(spark, settings
     settings(AS_IF_LARGE)
     for _ in range(3):
         store.upsert(tables.CUSTOMERS, skewed(spark, tables.CUSTOMERS, id="row", mrr="1"))
-    stored = skewed(spark, tables.ALERTS, id="row", customer_id="hot", status="'open'", details="sha2(string(row), 256)")
+    stored = skewed(spark, tables.ALERTS, id="row", customer_id="hot", status="'open'", details=NOISE)
     assert "skew=true" in final_plan(alerts.prioritized(stored, store.read(tables.CUSTOMERS)))
 
 

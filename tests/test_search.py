@@ -35,7 +35,7 @@ def assert_exact(hits, queries, documents):
 
 
 def matrices(rows):
-    numbers = st.one_of(st.sampled_from([0.0, 1.0, 1.0 + 2**-23]), st.floats(width=32, allow_nan=False, allow_infinity=False))
+    numbers = st.sampled_from([0.0, 1.0, 1.0 + 2**-23]) | st.floats(width=32, allow_nan=False, allow_infinity=False)
     return arrays(np.float64, st.tuples(st.integers(1, rows), st.just(3)), elements=numbers)
 
 

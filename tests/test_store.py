@@ -94,8 +94,9 @@ def test_a_release_replaces_the_last_one_whole_or_not_at_all(spark, store):
 
 
 def test_scratch_space_follows_the_session_setting(spark):
-    with_setting = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "s3a://bucket/shared/"}, sparkContext=spark.sparkContext)
-    assert scratch.new_folder(with_setting, "rows").startswith("s3a://bucket/shared/rows-")
+    conf = {scratch.CHECKPOINT_SETTING: "hdfs:///shared/"}
+    with_setting = SimpleNamespace(conf=conf, sparkContext=spark.sparkContext)
+    assert scratch.new_folder(with_setting, "rows").startswith("hdfs:///shared/rows-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

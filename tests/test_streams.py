@@ -20,7 +20,15 @@ from churnlens.queries.delivery import DECODED_MESSAGES_SQL, QUARANTINED_MESSAGE
 from churnlens.sources.files import table_path
 from churnlens.streaming import detection, events, upkeep
 from churnlens.streaming.replay import replay
-from churnlens.tables import ALERTS, CUSTOMER_EVENTS, CUSTOMER_FEED, CUSTOMERS, EVENT_MESSAGES, INTERVENTIONS, REVIEW_ACTIONS
+from churnlens.tables import (
+    ALERTS,
+    CUSTOMER_EVENTS,
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    EVENT_MESSAGES,
+    INTERVENTIONS,
+    REVIEW_ACTIONS,
+)
 from tests.helpers import NOW, Feed, assert_matches_sql, bag, by, frame, in_thirds, rows_of, run_sql
 
 TICK = timedelta(microseconds=1)
@@ -154,7 +162,8 @@ def test_message_logs_hold_each_row_once(odd_dir, odd_store, timely_messages, jo
 
 
 def test_a_copy_in_a_later_batch_is_removed_but_events_without_an_id_stay(store):
-    Feed(store, EVENT_MESSAGES, events.remove_copies).send(errors(2, 0, '"a"') + errors(1, 2), errors(1, 3, '"a"') + errors(1, 4))
+    feed = Feed(store, EVENT_MESSAGES, events.remove_copies)
+    feed.send(errors(2, 0, '"a"') + errors(1, 2), errors(1, 3, '"a"') + errors(1, 4))
     assert bag(store.read(tables.UNIQUE_EVENTS), "message_id", "event_id") == {(0, "a"): 1, (2, None): 1, (4, None): 1}
 
 

@@ -15,7 +15,15 @@ from churnlens.queries.detection import BACKFILLED_ALERTS_SQL, alert_backfill
 from churnlens.queries.interventions import REVIEW_QUEUE_SQL
 from churnlens.queries.streams import REVIEWED_INTERVENTIONS_SQL
 from churnlens.sources.store import Store
-from churnlens.tables import ALERT_REQUESTS, ALERTS, CUSTOMER_EVENTS, CUSTOMER_FEED, CUSTOMERS, INTERVENTIONS, REVIEW_ACTIONS
+from churnlens.tables import (
+    ALERT_REQUESTS,
+    ALERTS,
+    CUSTOMER_EVENTS,
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    INTERVENTIONS,
+    REVIEW_ACTIONS,
+)
 from tests.helpers import NOW, assert_matches_sql, bag, by, frame, rows_of, run_sql, stop_before_writing
 
 
@@ -83,7 +91,8 @@ def test_backfill_revises_a_grown_window_without_reopening_its_alert(spark, odd_
     error = {"customer_id": "C-1", "event_type": "error", "event_ts": NOW, "error_type": "timeout", "severity": "high"}
     unusable = [{**error, "event_ts": None}, {**error, "customer_id": None}, {**error, "customer_id": "nobody"}]
     alerts.backfill_alerts(store, frame(spark, CUSTOMER_EVENTS, [error] * 5 + unusable * 5), NOW)
-    assert bag(store.read(tables.SKIPPED_EVENTS), "reason") == {("no_time",): 5, ("no_customer",): 5, ("unknown_customer",): 5}
+    reasons = bag(store.read(tables.SKIPPED_EVENTS), "reason")
+    assert reasons == {("no_time",): 5, ("no_customer",): 5, ("unknown_customer",): 5}
 
     before = by("id", store.read(ALERTS))
     resolve = {"action_id": 1, "kind": "resolve", "alert_id": min(before), "acted_at": NOW}
@@ -114,3 +123,18 @@ def test_a_failed_refresh_leaves_the_whole_previous_dashboard(odd_dir, odd_store
 def test_an_empty_filter_list_filters_nothing(spark, odd_dir):
     feed = rows_of(alert_feed_filter(spark, odd_dir, severities=(), alert_types=()))
     assert sorted(row["priority_rank"] for row in feed) == list(range(1, alert_operators.FEED_SIZE + 1))
+
+
+def test_proposed_interventions_are_checked_and_stored_once_as_pending(spark, odd, odd_store):
+    good = [{"alert_id": 7, "action": "Call"}, {"alert_id": 7, "action": "Write", "approved_by": "sam"}]
+    bad = [{"action": "Call"}, {"alert_id": 999, "approved_by": "x" * 51}]
+    for _ in range(2):
+        reviews.create_interventions(odd_store, frame(spark, tables.PROPOSED_INTERVENTIONS, good * 2 + bad), NOW)
+    stored = by("id", odd_store.read(INTERVENTIONS))
+    added = [stored[key] for key in stored.keys() - by("id", odd["interventions"]).keys()]
+    states = bag(added, "action", "approved_by", "status")
+    assert states == {("Call", "auto", "pending"): 1, ("Write", "sam", "pending"): 1}
+    assert bag(odd_store.read(tables.REJECTED_INTERVENTIONS), "reasons") == {
+        ("alert_missing",): 1,
+        ("alert_unknown,action_missing,approver_too_long",): 1,
+    }
