@@ -11,7 +11,7 @@ from churnlens.functions.text import preview
 from churnlens.functions.times import moment
 from churnlens.operators.accounts import with_customer
 from churnlens.operators.alerts import PROACTIVE
-from churnlens.operators.keys import join_summary, with_new_ids
+from churnlens.operators.keys import with_new_ids
 from churnlens.operators.ordering import with_position
 
 # The approver recorded for automatic messages, for drafts that await a person, and for a nameless approval.
@@ -101,10 +101,11 @@ def apply_edits(interventions: DataFrame, actions: DataFrame) -> DataFrame:
     """
     by_target = actions.withColumnRenamed("intervention_id", "id")
     decided = by_target.where("kind IN ('approve', 'reject')").groupBy("id").agg(F.min(_sequence()).alias("decided"))
+    # Spark splits a hot key only in a join that shares no partitioning with the steps around it.
     effects = (
-        join_summary(by_target.where("kind = 'edit' AND edited_text IS NOT NULL"), decided, "id", "left")
+        by_target.where("kind = 'edit' AND edited_text IS NOT NULL")
+        .join(decided.hint("rebalance"), "id", "left")
         .where(F.isnull("decided") | (_sequence() < F.col("decided")))
-        # Spark won't split a hot key in a join whose partitioning the next step relies on.
         .hint("rebalance")
         .groupBy("id")
         .agg(F.max_by(F.expr("struct(edited_text AS action, acted_at AS edited_at)"), _sequence()).alias("edit"))

@@ -42,8 +42,8 @@ def publish_events(
 
     def publish() -> None:
         if topic is None:
-            timed = delivered.withColumn("wire_time", format_iso(F.col("event_ts")))
-            _append_messages(store, timed, encode_event(), as_of, partitions)
+            content = {"payload": encode_event(), "wire_time": format_iso(F.col("event_ts"))}
+            _append_messages(store, delivered, content, as_of, partitions)
         else:
             topic.send(delivered.select(F.col("customer_id").alias("msg_key"), encode_event().alias("payload")))
 
@@ -76,7 +76,7 @@ def drain_buffer(
     is_delivered = F.col("status").eqNullSafe("delivered")
     written = store.read(PUBLISHED_MESSAGES).select("buffer_id")
     unwritten = settled.where(is_delivered).withColumnRenamed("id", "buffer_id").join(written, "buffer_id", "left_anti")
-    _append_messages(store, unwritten, F.col("event_json"), as_of, partitions)
+    _append_messages(store, unwritten, {"payload": F.col("event_json")}, as_of, partitions)
     store.replace(EVENT_BUFFER, settled.where(~is_delivered))
     return settled
 
@@ -89,7 +89,9 @@ def _buffer_failures(store: Store, sent: DataFrame) -> None:
     store.append(EVENT_BUFFER, retries.buffer_rows(fresh, after_id))
 
 
-def _append_messages(store: Store, rows: DataFrame, payload: Column, as_of: datetime, partitions: int) -> None:
+def _append_messages(
+    store: Store, rows: DataFrame, content: dict[str, Column], as_of: datetime, partitions: int
+) -> None:
     """Write each customer's messages side by side in one partition folder.
 
     Rebalancing, unlike repartitioning, lets a very busy customer fill several files in parallel.
@@ -97,7 +99,7 @@ def _append_messages(store: Store, rows: DataFrame, payload: Column, as_of: date
     message = {
         "message_id": F.monotonically_increasing_id() + (store.highest_id(PUBLISHED_MESSAGES, "message_id") + 1),
         "msg_key": F.col("customer_id"),
-        "payload": payload,
+        **content,
         "received_at": moment(as_of),
     }
     grouped = (
