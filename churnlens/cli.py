@@ -27,6 +27,7 @@ from churnlens.sources.files import read_path
 from churnlens.sources.store import Store
 from churnlens.sources.topics import KafkaTopic, stream_files
 from churnlens.streaming import detection, events, upkeep
+from churnlens.streaming.full_run import detect_and_answer
 from churnlens.streaming.running import LIVE, StreamOptions, await_all
 from churnlens.tables import Table
 
@@ -336,6 +337,12 @@ def stream_alerts(run: Run) -> None:
     run.follow(tables.EVENT_MESSAGES, detection.detect_alerts, bands=run.bands())
 
 
+@command(STORE, MESSAGE_STREAM, BANDS, MODELS)
+def stream_all(run: Run) -> None:
+    """The live job together with drafting, in one application."""
+    run.follow(tables.EVENT_MESSAGES, detect_and_answer, drafters=run.drafters(), bands=run.bands())
+
+
 @command(STORE, MESSAGE_STREAM)
 def stream_archive(run: Run) -> None:
     """Keep the raw messages in a log partitioned by month."""

@@ -73,7 +73,7 @@ def drain_buffer(
     stop between the two writes neither loses nor doubles one.
     """
     settled = materialize(retries.settle(store.read(EVENT_BUFFER), reports, max_attempts))
-    is_delivered = F.col("status").eqNullSafe("delivered")
+    is_delivered = F.col("status").eqNullSafe("delivered") & F.isnotnull("last_report_id")
     written = store.read(PUBLISHED_MESSAGES).select("buffer_id")
     unwritten = settled.where(is_delivered).withColumnRenamed("id", "buffer_id").join(written, "buffer_id", "left_anti")
     _append_messages(store, unwritten, {"payload": F.col("event_json")}, as_of, partitions)

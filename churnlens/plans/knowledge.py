@@ -73,7 +73,7 @@ def group_into_cells(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Stor
 
 def build_search_index(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:
     """Publish the index for ``search_index``. Its cells need not settle, as a search visits several."""
-    return _publish_cells(store, SEARCH_INDEX, dimension, unit=True, max_passes=3)
+    return _publish_cells(store, SEARCH_INDEX, dimension, unit=True, unsettled_share=None, max_passes=2)
 
 
 def search_index(

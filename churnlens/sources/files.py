@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a pattern, in name order."""
+def glob(spark: SparkSession, folder: str, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The paths under a folder that match a pattern, in name order. Each is fetched from the JVM when needed."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    matches = file_system.globStatus(location) or ()
+    return (status.getPath().toString() for status in (reversed(matches) if reverse else matches))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -27,6 +27,9 @@ from churnlens.operators.keys import latest_per_key
 from churnlens.sources import files, scratch
 from churnlens.tables import Table
 
+# A table that a stream keeps revising is compacted when it has this many writes to reconcile.
+MAX_PENDING_WRITES = 500
+
 # Stored ids from here up are left out of the sequence, so that one stray huge id can't exhaust it.
 _ID_CEILING = 1 << 62
 
@@ -34,7 +37,6 @@ _ID_CEILING = 1 << 62
 class _Write(NamedTuple):
     number: int
     kind: str
-    token: str
     path: str
 
 
@@ -66,7 +68,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, table: Table) -> bool:
-        return bool(self._finished_writes(table.name) or self._origin_path(table) or self._is_streamed(table))
+        return bool(self._last_write(table.name) or self._origin_path(table) or self._is_streamed(table))
 
     def read(self, table: Table, *, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it does not exist.
@@ -114,12 +116,12 @@ class Store:
             self._write(table, rows, "replace", token)
 
     def was_written(self, table: Table, token: str) -> bool:
-        return any(write.token == token for write in self._finished_writes(table.name))
+        return self._last_write(table.name, token) is not None
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add or overwrite rows, one per key. Doing so twice equals doing it once."""
         if self._current_writes(table):
-            self._write(table, rows, "upsert")
+            self._revise(table, rows)
         elif self._origin_path(table):
             revised = scratch.materialize(table.conform(rows))
             self.replace(table, _without_keys(table, self.read(table), revised).union(revised))
@@ -129,7 +131,7 @@ class Store:
     def update(self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a table-to-table function that changes or adds only rows with the given keys."""
         if self._current_writes(table):
-            self._write(table, revise(self.read(table, keys=keys.distinct())), "upsert")
+            self._revise(table, revise(self.read(table, keys=keys.distinct())))
         else:
             self.replace(table, revise(self.read(table)))
 
@@ -156,8 +158,8 @@ class Store:
         files.touch(self.spark, release.path("_SUCCESS"))
 
     def latest_release(self, name: str) -> Store | None:
-        writes = self._finished_writes(name)
-        return Store(self.spark, writes[-1].path) if writes else None
+        last = self._last_write(name)
+        return Store(self.spark, last.path) if last else None
 
     def _origin_path(self, table: Table) -> str | None:
         if self.origin is None or (self.only is not None and table not in self.only):
@@ -169,28 +171,40 @@ class Store:
         """Whether Spark's streaming file sink owns the table's folder."""
         return files.exists(self.spark, self.path(f"{table.name}/_spark_metadata"))
 
-    def _finished_writes(self, name: str) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self.spark, self.path(name), "write=*/_SUCCESS"):
+    def _finished_writes(self, name: str, token: str = "*") -> Iterator[_Write]:
+        """Newest first."""
+        for marker in files.glob(self.spark, self.path(name), f"write=*-{token}/_SUCCESS", reverse=True):
             path = marker.removesuffix("/_SUCCESS")
-            number, kind, _, token = path.rpartition("write=")[2].split("-", 3)
-            writes.append(_Write(int(number), kind, token, path))
-        return writes
+            number, kind, _ = path.rpartition("write=")[2].split("-", 2)
+            yield _Write(int(number), kind, path)
+
+    def _last_write(self, name: str, token: str = "*") -> _Write | None:
+        return next(self._finished_writes(name, token), None)
 
     def _current_writes(self, table: Table) -> list[_Write]:
-        writes = [write for write in self._finished_writes(table.name) if write.kind != "create"]
-        start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+        """The last ``replace`` and the writes after it, oldest first."""
+        writes = []
+        for write in self._finished_writes(table.name):
+            writes.append(write)
+            if write.kind == "replace":
+                return writes[::-1]
+        return []
 
     def _next_path(self, name: str, kind: str, token: str | None = None) -> str:
         """The random part keeps a retry clear of what a failed attempt left behind."""
-        number = max((write.number for write in self._finished_writes(name)), default=0) + 1
+        last = self._last_write(name)
+        number = last.number + 1 if last else 1
         return self.path(f"{name}/write={number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{token or 'job'}")
 
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", self.path(table.name))
         return reader.parquet(*(write.path for write in writes))
 
+    def _revise(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, rows, "upsert")
+        if len(self._current_writes(table)) > MAX_PENDING_WRITES:
+            self.compact(table)
+
     def _write(self, table: Table, rows: DataFrame, kind: str, token: str | None = None) -> None:
         writer = table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._next_path(table.name, kind, token), partitionBy=list(table.partition_by) or None)

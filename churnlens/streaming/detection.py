@@ -85,7 +85,7 @@ def _start_rules(
 ) -> list[StreamingQuery]:
     """Rules that share an output mode share a query."""
     queries = []
-    for too_few, output_mode, settings in ((False, "update", NO_EMPTY_BATCHES), (True, "append", None)):
+    for too_few, output_mode, settings in ((True, "append", None), (False, "update", NO_EMPTY_BATCHES)):
         if group := {rule: events for rule, events in events_by_rule.items() if rule.flags_too_few == too_few}:
             query_name = "-".join([name, *(rule.alert_type for rule in group)])
             flagged = flag_live_windows(group, bands)

@@ -46,8 +46,7 @@ def test_single_precision_screening_never_loses_a_neighbour(queries, values, k):
     matches = targets.nearest(queries)
     for row, query in enumerate(queries):
         expected = sorted((np.sqrt(np.square(query - value).sum()), -place) for place, value in enumerate(values))[:k]
-        own = matches.query == row
-        assert list(zip(matches.distance[own], targets.ids[matches.target[own]], strict=True)) == expected
+        assert list(zip(matches.distances[row], targets.ids[matches.targets[row]], strict=True)) == expected
 
 
 @pytest.mark.parametrize("rows_that_fit", [1000, 40, 0], ids=["documents broadcast", "queries broadcast", "cells"])

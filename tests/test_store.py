@@ -38,6 +38,14 @@ def test_the_latest_write_of_each_key_wins(spark, store):
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
 
 
+def test_a_table_is_compacted_when_its_writes_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("churnlens.sources.store.MAX_PENDING_WRITES", 2)
+    for key in range(3):
+        store.upsert(NOTES, notes(spark, {key: "new", key + 1: "old"}))
+    assert contents(store.read(NOTES)) == {0: "new", 1: "new", 2: "new", 3: "old"}
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.replace(NOTES, notes(spark, {1: "a"}))
     failing = spark.range(0, 4, 1, 4).selectExpr("id", "IF(id = 3, raise_error('made-up failure'), 'x') AS text")
