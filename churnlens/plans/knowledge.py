@@ -16,7 +16,7 @@ from churnlens.models.embedding import EmbeddingModel
 from churnlens.operators import interventions, knowledge, neighbours
 from churnlens.operators.cells import Cells, assign_cells, fit_cells
 from churnlens.operators.inference import embed
-from churnlens.session import run_together
+from churnlens.session import run_together, task_count
 from churnlens.sources.store import Store
 from churnlens.tables import (
     ALERTS,
@@ -63,7 +63,9 @@ def feed_back_outcomes(store: Store, model: EmbeddingModel, as_of: datetime) ->
 
 def reembed_knowledge(store: Store, model: EmbeddingModel) -> None:
     """Replace every vector after a change of model. Readers never see vectors of two models together."""
-    store.replace(KNOWLEDGE_BASE, store.read(KNOWLEDGE_BASE).withColumn("embedding", embed(F.col("content"), model)))
+    documents = store.read(KNOWLEDGE_BASE).drop("embedding")
+    spread = documents.repartition(task_count(documents), "id")
+    store.replace(KNOWLEDGE_BASE, spread.withColumn("embedding", embed(F.col("content"), model)))
 
 
 def group_into_cells(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:

@@ -53,7 +53,7 @@ def knowledge_seed(
 ) -> DataFrame:
     """A new knowledge table that holds each distinct corpus document once, with its vector."""
     store = Store.trial(spark)
-    jobs.seed_knowledge(store, read_table(spark, data_dir, DOCUMENTS, spread=True), category, model, as_of)
+    jobs.seed_knowledge(store, read_table(spark, data_dir, DOCUMENTS), category, model, as_of)
     return store.read(KNOWLEDGE_BASE).selectExpr(
         "source_id AS doc_id", "category", "bigint(length(content)) AS content_chars", "embedding"
     )

@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and running independent actions side by side."""
+"""Spark sessions for the command line, and keeping all of a session's cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -30,6 +30,15 @@ def build_session(name: str = "churnlens") -> SparkSession:
     return spark
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give a step that costs far more than the size of its rows suggests, such as a model call.
+
+    Left alone, adaptive execution would merge a million such rows into one task.
+    """
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run Spark actions that don't depend on each other at once, so that one's tail leaves no cores idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

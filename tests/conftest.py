@@ -10,9 +10,9 @@ from tests.helpers import write_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that retries a failed task once. No result may depend on its zone, which has daylight saving time."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4, 2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

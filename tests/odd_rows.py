@@ -24,8 +24,8 @@ WORDS = "invoice export login ticket error plan credit seats outage renewal Cust
 NOT_OBJECTS = [None, "", " ", "[]", "null", "7", "PING", '{"customer_id": "C-1", "event_ty', "{'customer_id': 'C-1'}"]
 
 
-def build():
-    maker = _Maker(random.Random(7))
+def build(seed=7):
+    maker = _Maker(seed)
     events, knowledge = maker.events(), maker.knowledge()
     return {
         "customers": maker.customers(),
@@ -45,12 +45,14 @@ def build():
 
 
 class _Maker:
-    def __init__(self, generator):
-        self.random = generator
-        self.pick = lambda *options: generator.choice(options)
-        self.numbers = np.random.default_rng(7)
+    def __init__(self, seed):
+        self.random = random.Random(seed)
+        self.numbers = np.random.default_rng(seed)
         self.subjects = self.numbers.normal(size=(4, 384))
 
+    def pick(self, *options):
+        return self.random.choice(options)
+
     def time(self, days, step=timedelta(hours=12)):
         """A time on a coarse grid, or a microsecond off it, so that ties and window edges are common."""
         steps = self.random.randrange(-1, int(timedelta(days) / step))
@@ -195,7 +197,7 @@ class _Maker:
         return [
             {
                 "id": number,
-                "alert_id": self.pick(5, *[self.random.randrange(100, 205)] * 2),
+                "alert_id": self.pick(5, *[self.random.randrange(100, 225)] * 2),
                 "action": self.pick(*DRAFTS),
                 "ai_reasoning": self.pick(None, "", "😀" * 501),
                 "approved_by": self.pick("auto", "pending_human_review", "sam"),

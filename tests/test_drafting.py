@@ -1,9 +1,11 @@
 """Every model reply here is made up for the test."""
 
+import os
 from collections import defaultdict
 from dataclasses import dataclass
 
 import pytest
+from pyspark import TaskContext
 
 from churnlens.functions import prompts
 from churnlens.models.embedding import STAND_IN_EMBEDDER
@@ -46,6 +48,15 @@ class Unreachable(Echo):
         raise ConnectionError("no route to the model")
 
 
+class DiesOnce(Echo):
+    """Takes its whole process down in the first attempt of every task, as a lost executor would."""
+
+    def reply(self, system_prompt, prompt, facts):
+        if (task := TaskContext.get()) and task.attemptNumber() == 0:
+            os._exit(1)
+        return STAND_IN_OUTREACH.reply(system_prompt, prompt, facts)
+
+
 @pytest.fixture(scope="module")
 def expected(odd, odd_dir):
     """What the stand-in models make of each waiting alert, by route and alert id."""
@@ -139,6 +150,12 @@ def test_a_rerun_finishes_stored_drafts_and_retries_only_failures(odd, odd_store
     assert dict(bag(odd_store.read(ALERTS), "id", "status").keys()) == statuses
 
 
+def test_lost_tasks_neither_lose_nor_double_an_intervention(odd_store, expected):
+    respond_to_alerts(odd_store, [OutreachDrafter(DiesOnce())], NOW)
+    answered = drafting.responses(odd_store).select("alert_id", "action", "alert_status")
+    assert_answers(answered, expected["proactive"].values())
+
+
 def test_nothing_starts_unless_the_model_answers(odd_store):
     with pytest.raises(ConnectionError):
         respond_to_alerts(odd_store, [OutreachDrafter(Unreachable())], NOW)
