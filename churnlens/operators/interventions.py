@@ -94,30 +94,34 @@ def apply_decisions(interventions: DataFrame, actions: DataFrame) -> DataFrame:
     return _overwrite(interventions, effects)
 
 
+def _edits(actions: DataFrame) -> DataFrame:
+    return actions.where("kind = 'edit' AND edited_text IS NOT NULL")
+
+
 def apply_edits(interventions: DataFrame, actions: DataFrame) -> DataFrame:
-    """Give each pending intervention the last edit made before anyone approved or rejected it.
+    """Give each pending intervention the text of its last ``edit`` action. ``edited_at`` records when that was."""
+    last_edit = F.max_by(F.expr("struct(edited_text AS action, acted_at AS edited_at)"), _sequence())
+    effects = _edits(actions).groupBy(F.col("intervention_id").alias("id")).agg(last_edit.alias("edit"))
+    applies = F.expr("status = 'pending' AND edit IS NOT NULL")
+    changes = {name: F.when(applies, F.col(f"edit.{name}")).otherwise(F.col(name)) for name in ("action", "edited_at")}
+    return interventions.join(effects, "id", "left").withColumns(changes).drop("edit")
 
-    ``edited_at`` records when that was. The decisions themselves are not applied.
-    """
-    by_target = actions.withColumnRenamed("intervention_id", "id")
-    decided = by_target.where("kind IN ('approve', 'reject')").groupBy("id").agg(F.min(_sequence()).alias("decided"))
+
+def _edits_before_any_decision(actions: DataFrame) -> DataFrame:
+    decisions = actions.where("kind IN ('approve', 'reject')")
+    decided = decisions.groupBy("intervention_id").agg(F.min(_sequence()).alias("decided"))
     # Spark splits a hot key only in a join that shares no partitioning with the steps around it.
-    effects = (
-        by_target.where("kind = 'edit' AND edited_text IS NOT NULL")
-        .join(decided.hint("rebalance"), "id", "left")
+    return (
+        _edits(actions)
+        .join(decided.hint("rebalance"), "intervention_id", "left")
         .where(F.isnull("decided") | (_sequence() < F.col("decided")))
         .hint("rebalance")
-        .groupBy("id")
-        .agg(F.max_by(F.expr("struct(edited_text AS action, acted_at AS edited_at)"), _sequence()).alias("edit"))
     )
-    applies = F.expr("status = 'pending' AND edit IS NOT NULL")
-    changes = {name: F.when(applies, F.col(f"edit.{name}")).otherwise(F.col(name)) for name in ("action", "edited_at")}
-    return interventions.join(effects, "id", "left").withColumns(changes).drop("edit")
 
 
 def apply_actions(interventions: DataFrame, actions: DataFrame) -> DataFrame:
     """The interventions after all actions, as if applied in order of ``acted_at``, then ``action_id``."""
-    return apply_decisions(apply_edits(interventions, actions), actions)
+    return apply_decisions(apply_edits(interventions, _edits_before_any_decision(actions)), actions)
 
 
 def replay_actions(interventions: DataFrame, history: DataFrame) -> DataFrame:

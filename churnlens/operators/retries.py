@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.times import epoch_seconds
 from churnlens.operators.messages import encode_event
-from churnlens.operators.ordering import number_rows, top_ranked
+from churnlens.operators.ordering import top_ranked
 from churnlens.sources.scratch import measured
 
 # A row is resent this often, and then left in the buffer with this status.
@@ -25,27 +25,26 @@ def is_resendable(max_attempts: int = MAX_ATTEMPTS) -> Column:
     return (F.col("status") == "pending") & (F.col("attempts") < max_attempts)
 
 
-def with_first_failure(events: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``failure``: the earliest report that the event's first send failed, or null if there is none."""
-    failures = (
+def first_failures(reports: DataFrame) -> DataFrame:
+    """Per ``event_id`` whose first send failed, the earliest report of it as the struct ``failure``."""
+    return (
         reports.where("NOT delivered AND event_id IS NOT NULL")
         .groupBy("event_id")
         .agg(F.min(F.struct("reported_at", "report_id", "error")).alias("failure"))
     )
-    return events.join(measured(failures), "event_id", "left")
 
 
-def buffer_rows(sent: DataFrame, after_id: int) -> DataFrame:
-    """A new pending buffer row for every event row that ``with_first_failure`` found a failure for."""
-    rows = sent.where("failure IS NOT NULL").select(
+def buffer_rows(events: DataFrame, failures: DataFrame) -> DataFrame:
+    """A new pending buffer row, without an id yet, for every event row that is among the ``first_failures``."""
+    return events.join(measured(failures), "event_id").select(
         "event_id",
         "customer_id",
         encode_event().alias("event_json"),
         F.col("failure.reported_at").alias("buffered_at"),
+        F.lit(0).alias("attempts"),
+        F.lit("pending").alias("status"),
         F.coalesce("failure.error", F.lit("")).alias("last_error"),
     )
-    initial_state = {"id": F.col("id") + after_id, "attempts": F.lit(0), "status": F.lit("pending")}
-    return number_rows(rows, "id").withColumns(initial_state)
 
 
 def next_batch(buffer: DataFrame, size: int = RESEND_BATCH_SIZE, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -86,17 +85,20 @@ def outages(
     )
 
 
-def _unapplied_sends(buffer: DataFrame, reports: DataFrame, most: int) -> DataFrame:
-    """Per buffer ``id``, the reports not applied yet as an ordered array ``sends``.
+def _unapplied(reports: DataFrame, buffer: DataFrame) -> DataFrame:
+    applied = buffer.where("last_report_id IS NOT NULL").select("id", "last_reported_at", "last_report_id")
+    was_applied = F.expr("buffer_id = id AND (reported_at, report_id) <= (last_reported_at, last_report_id)")
+    return reports.join(applied, was_applied, "left_anti")
+
+
+def _first_sends(reports: DataFrame, most: int) -> DataFrame:
+    """Per buffer ``id``, its reports as an ordered array ``sends``.
 
     No row can use more than ``most`` of them, so each task passes on only that many per row.
     """
-    applied = buffer.where("last_report_id IS NOT NULL").select("id", "last_reported_at", "last_report_id")
-    was_applied = F.expr("buffer_id = id AND (reported_at, report_id) <= (last_reported_at, last_report_id)")
     send = F.struct("reported_at", "report_id", "delivered", "error")
     return (
         reports.where("buffer_id IS NOT NULL")
-        .join(applied, was_applied, "left_anti")
         .dropDuplicates(["report_id"])
         .withColumn("place", F.row_number().over(Window.partitionBy("buffer_id").orderBy("reported_at", "report_id")))
         .where(F.col("place") <= most)
@@ -112,8 +114,8 @@ def settle(buffer: DataFrame, reports: DataFrame, max_attempts: int = MAX_ATTEMP
     row. A row remembers the last report that it took, so no report is ever applied twice.
     """
     resendable = is_resendable(max_attempts)
-    fewest_attempts = buffer.where(resendable).agg(F.min("attempts")).first()[0] or 0
-    sends = _unapplied_sends(buffer, reports, max_attempts - fewest_attempts)
+    fewest_attempts, resumed = buffer.where(resendable).agg(F.min("attempts"), F.count("last_report_id")).first()
+    sends = _first_sends(_unapplied(reports, buffer) if resumed else reports, max_attempts - (fewest_attempts or 0))
 
     failures, attempts_left = F.col("failures"), max_attempts - F.col("attempts").cast("bigint")
     first_success = F.nullif(F.array_position("sends.delivered", True), F.lit(0))

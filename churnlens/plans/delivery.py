@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from churnlens.functions.times import format_iso, moment
 from churnlens.operators import retries
 from churnlens.operators.messages import decode_messages, encode_event, rejected_messages
+from churnlens.operators.ordering import number_rows
 from churnlens.session import run_together
-from churnlens.sources.scratch import materialize
+from churnlens.sources.scratch import materialize, measured
 from churnlens.sources.store import Store
 from churnlens.sources.topics import KafkaTopic
 from churnlens.tables import EVENT_BUFFER, PUBLISHED_MESSAGES, QUARANTINED_MESSAGES, UNADDRESSED_EVENTS
@@ -37,10 +38,10 @@ def publish_events(
     An event whose send is reported as failed goes to the retry buffer instead, and one without a
     customer is set aside.
     """
-    sent = retries.with_first_failure(events.where("customer_id IS NOT NULL"), reports)
-    delivered = sent.where("failure IS NULL").drop("failure")
 
     def publish() -> None:
+        failed_ids = measured(retries.first_failures(reports).select("event_id"))
+        delivered = events.where("customer_id IS NOT NULL").join(failed_ids, "event_id", "left_anti")
         if topic is None:
             content = {"payload": encode_event(), "wire_time": format_iso(F.col("event_ts"))}
             _append_messages(store, delivered, content, as_of, partitions)
@@ -50,14 +51,19 @@ def publish_events(
     run_together(
         store.spark,
         publish,
-        lambda: _buffer_failures(store, sent),
+        lambda: capture_failed_sends(store, events, reports),
         lambda: store.append(UNADDRESSED_EVENTS, events.where("customer_id IS NULL")),
     )
 
 
 def capture_failed_sends(store: Store, events: DataFrame, reports: DataFrame) -> None:
     """Add the events whose first send failed to the retry buffer, unless they wait there already."""
-    _buffer_failures(store, retries.with_first_failure(events.where("customer_id IS NOT NULL"), reports))
+    waiting = store.read(EVENT_BUFFER).select("event_id").distinct()
+    failures = retries.first_failures(reports).join(waiting, "event_id", "left_anti")
+    numbered = number_rows(retries.buffer_rows(events.where("customer_id IS NOT NULL"), failures), "number")
+    # Reports name buffer rows by id, so the id of a delivered row must never be used again.
+    after_id = max(store.highest_id(EVENT_BUFFER), store.highest_id(PUBLISHED_MESSAGES, "buffer_id"))
+    store.append(EVENT_BUFFER, numbered.withColumn("id", F.col("number") + after_id))
 
 
 def drain_buffer(
@@ -81,14 +87,6 @@ def drain_buffer(
     return settled
 
 
-def _buffer_failures(store: Store, sent: DataFrame) -> None:
-    # Reports name buffer rows by id, so the id of a delivered row must never be used again.
-    after_id = max(store.highest_id(EVENT_BUFFER), store.highest_id(PUBLISHED_MESSAGES, "buffer_id"))
-    waiting = store.read(EVENT_BUFFER).select("event_id").distinct()
-    fresh = sent.where("failure IS NOT NULL").join(waiting, "event_id", "left_anti")
-    store.append(EVENT_BUFFER, retries.buffer_rows(fresh, after_id))
-
-
 def _append_messages(
     store: Store, rows: DataFrame, content: dict[str, Column], as_of: datetime, partitions: int
 ) -> None:

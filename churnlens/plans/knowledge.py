@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.vectors import is_usable, required_usable
 from churnlens.models.embedding import EmbeddingModel
 from churnlens.operators import interventions, knowledge, neighbours
-from churnlens.operators.cells import Cells, assign_cells, fit_cells
+from churnlens.operators.cells import Cells, assign_cells, first_copies, fit_cells
 from churnlens.operators.inference import embed
 from churnlens.session import run_together, task_count
 from churnlens.sources.store import Store
@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 SUBJECT_CELLS = "knowledge_cells"
 SEARCH_INDEX = "knowledge_index"
 TARGET_RECALL = 0.97
+MAX_INDEX_HITS = 100
 
 
 def add_documents(store: Store, texts: DataFrame, category: str, embedding: Column, as_of: datetime) -> None:
@@ -70,12 +71,14 @@ def reembed_knowledge(store: Store, model: EmbeddingModel) -> None:
 
 def group_into_cells(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:
     """Publish well-settled cells of similar documents, for working on one subject at a time."""
-    return _publish_cells(store, SUBJECT_CELLS, dimension)
+    cells, members = _cluster(store, dimension)
+    return _publish_cells(store, SUBJECT_CELLS, cells, members)
 
 
 def build_search_index(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:
     """Publish the index for ``search_index``. Its cells need not settle, as a search visits several."""
-    return _publish_cells(store, SEARCH_INDEX, dimension, unit=True, unsettled_share=None, max_passes=2)
+    cells, members = _cluster(store, dimension, unit=True, unsettled_share=None, max_passes=2)
+    return _publish_cells(store, SEARCH_INDEX, cells, first_copies(members, MAX_INDEX_HITS))
 
 
 def search_index(
@@ -89,6 +92,8 @@ def search_index(
 
     The last index is reused, and one is built if there is none. Documents added since are not found.
     """
+    if k > MAX_INDEX_HITS:
+        raise ValueError(f"the index serves at most {MAX_INDEX_HITS} hits per query")
     index = store.latest_release(SEARCH_INDEX) or build_search_index(store, dimension)
     cells, members = _read_cells(index, dimension), index.read(CELL_MEMBERS)
     visits = neighbours.cells_needed(queries, members, cells, k, recall)
@@ -96,10 +101,15 @@ def search_index(
     return neighbours.approximate_nearest(queries, members, cells, visits, k)
 
 
-def _publish_cells(store: Store, name: str, dimension: int, **fitting) -> Store:
+def _cluster(store: Store, dimension: int, **fitting) -> tuple[Cells, DataFrame]:
+    """As many cells as each has documents on average, and their members."""
     documents = store.read(KNOWLEDGE_BASE).select("id", "category", "embedding")
     usable = documents.where(is_usable(F.col("embedding"), dimension)).count()
     cells = fit_cells(documents, math.ceil(math.sqrt(usable)), dimension, **fitting)
+    return cells, assign_cells(documents, cells)
+
+
+def _publish_cells(store: Store, name: str, cells: Cells, members: DataFrame) -> Store:
     points = pa.list_(pa.float64())
     centres = pa.table(
         {
@@ -111,7 +121,7 @@ def _publish_cells(store: Store, name: str, dimension: int, **fitting) -> Store:
     with store.new_release(name) as release:
         run_together(
             store.spark,
-            lambda: release.replace(CELL_MEMBERS, assign_cells(documents, cells)),
+            lambda: release.replace(CELL_MEMBERS, members),
             lambda: release.replace(CELL_CENTRES, store.spark.createDataFrame(centres)),
         )
     return release

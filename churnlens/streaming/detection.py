@@ -6,7 +6,7 @@ whenever it grows. A window with too few may yet fill up, so it is emitted once,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -18,10 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlens.functions import scoring
 from churnlens.functions.scoring import DEFAULT_BANDS, SeverityBands
 from churnlens.functions.times import from_instant, utc_now
-from churnlens.operators.messages import accepted_events, decode_messages, events_mentioning
+from churnlens.operators.messages import accepted_events, decode_messages, rejected_messages, without_usable_payloads
 from churnlens.operators.rules import ACCOUNT, ALL_RULES, Rule, evidence_column, fields_read_by, flag_and_score
 from churnlens.plans.alerts import record_flagged_windows
-from churnlens.plans.delivery import quarantine_messages
 from churnlens.sources.store import Store
 from churnlens.streaming.running import (
     LIVE,
@@ -29,10 +28,11 @@ from churnlens.streaming.running import (
     BatchSink,
     StreamOptions,
     cached,
+    following,
     start_stream,
     with_watermark,
 )
-from churnlens.tables import FLAGGED_WINDOWS, Table
+from churnlens.tables import DECODED_MESSAGES, FLAGGED_WINDOWS, QUARANTINED_MESSAGES, Table
 
 
 def _in_windows(events: DataFrame, rule: Rule) -> DataFrame:
@@ -55,10 +55,10 @@ def _in_windows(events: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def flag_live_windows(events_by_rule: Mapping[Rule, DataFrame], bands: SeverityBands = DEFAULT_BANDS) -> DataFrame:
-    """The windows that each rule flags in its stream. The state is a few numbers per open window, combined map-side."""
+def flag_live_windows(events: DataFrame, rules: Sequence[Rule], bands: SeverityBands = DEFAULT_BANDS) -> DataFrame:
+    """The flagged windows of a stream. Its state is a few numbers per open window, combined map-side."""
     totals = (
-        reduce(DataFrame.union, (_in_windows(events, rule) for rule, events in events_by_rule.items()))
+        reduce(DataFrame.union, (_in_windows(events, rule) for rule in rules))
         .groupBy("window", "alert_type", *ACCOUNT)
         .agg(
             F.count("*").alias("event_count"),
@@ -72,11 +72,12 @@ def flag_live_windows(events_by_rule: Mapping[Rule, DataFrame], bands: SeverityB
         "window_end": from_instant(F.col("window.end")),
         "avg_features_used": scoring.rounded(F.col("avg_features_used")),
     }
-    return flag_and_score(totals, list(events_by_rule), bands).withColumns(finished).drop("window")
+    return flag_and_score(totals, rules, bands).withColumns(finished).drop("window")
 
 
 def _start_rules(
-    events_by_rule: Mapping[Rule, DataFrame],
+    events: DataFrame,
+    rules: Sequence[Rule],
     bands: SeverityBands,
     sink: Table | BatchSink,
     store: Store,
@@ -86,9 +87,9 @@ def _start_rules(
     """Rules that share an output mode share a query."""
     queries = []
     for too_few, output_mode, settings in ((True, "append", None), (False, "update", NO_EMPTY_BATCHES)):
-        if group := {rule: events for rule, events in events_by_rule.items() if rule.flags_too_few == too_few}:
+        if group := [rule for rule in rules if rule.flags_too_few == too_few]:
             query_name = "-".join([name, *(rule.alert_type for rule in group)])
-            flagged = flag_live_windows(group, bands)
+            flagged = flag_live_windows(events, group, bands)
             queries.append(start_stream(flagged, sink, store, query_name, options, output_mode, settings))
     return queries
 
@@ -103,7 +104,7 @@ def watch_rule(
     """Keep one rule's ``windows_table`` current from typed events, without raising alerts."""
     table = windows_table(rule)
     sink = table if rule.flags_too_few else lambda changed, _: store.upsert(table, changed)
-    return _start_rules({rule: events}, bands, sink, store, "windows", options)
+    return _start_rules(events, [rule], bands, sink, store, "windows", options)
 
 
 def detect_alerts(
@@ -115,19 +116,25 @@ def detect_alerts(
     bands: SeverityBands = DEFAULT_BANDS,
     clock: Callable[[], datetime] = utc_now,
 ) -> list[StreamingQuery]:
-    """The live job: turn raw messages into stored alerts, and quarantine those that can't be used."""
+    """The live job: turn raw messages into stored alerts, and quarantine those that can't be used.
+
+    One query reads and parses the topic. The others follow its narrow, exactly-once output.
+    """
 
     def record(batch: DataFrame, _: int) -> None:
         with cached(batch) as flagged:
             if earliest_end := flagged.agg(F.min("window_end")).first()[0]:
                 record_flagged_windows(store, flagged, clock(), earliest_end)
 
-    def events_for(rule: Rule) -> DataFrame:
-        if rule.flags_too_few:
-            return accepted_events(decode_messages(messages, fields_read_by([rule])))
-        return events_mentioning(messages, [rule.event_type], fields_read_by([rule]))
+    def quarantine(batch: DataFrame, _: int) -> None:
+        store.upsert(QUARANTINED_MESSAGES, batch)
 
+    parsed = without_usable_payloads(decode_messages(messages, fields_read_by(rules)))
+    decoding = start_stream(parsed, DECODED_MESSAGES, store, "decoding", options)
+    options = following([decoding], options)
+    decoded = store.spark.readStream.schema(DECODED_MESSAGES.ddl).parquet(store.path(DECODED_MESSAGES.name))
     return [
-        *_start_rules({rule: events_for(rule) for rule in rules}, bands, record, store, "alerts", options),
-        start_stream(messages, lambda batch, _: quarantine_messages(store, batch), store, "quarantine", options),
+        decoding,
+        *_start_rules(accepted_events(decoded), rules, bands, record, store, "alerts", options),
+        start_stream(rejected_messages(decoded), quarantine, store, "quarantine", options),
     ]

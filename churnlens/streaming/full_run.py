@@ -12,7 +12,7 @@ from churnlens.plans.drafting import Drafter, check_models
 from churnlens.sources.store import Store
 from churnlens.sources.topics import stream_files
 from churnlens.streaming.detection import detect_alerts
-from churnlens.streaming.running import LIVE, StreamOptions, await_all
+from churnlens.streaming.running import LIVE, StreamOptions, following
 from churnlens.streaming.upkeep import answer_new_alerts
 from churnlens.tables import ALERTS
 
@@ -28,7 +28,6 @@ def detect_and_answer(
     """Raise alerts from raw messages and answer each as it is stored. A slow model never holds up detection."""
     check_models(drafters)
     detecting = detect_alerts(messages, options, store=store, bands=bands)
-    if options.trigger_seconds is None:
-        await_all(detecting)
+    options = following(detecting, options)
     new_alerts = stream_files(store.spark, store.path(ALERTS.name), ALERTS)
     return [*detecting, *answer_new_alerts(new_alerts, options, store=store, drafters=drafters)]

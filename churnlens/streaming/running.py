@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def start_stream(
     if options.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{options.trigger_seconds:.3f} seconds")
 
     settings = dict(settings or {})
     if options.state_partitions is not None:
@@ -95,6 +95,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def following(upstream: Sequence[StreamingQuery], options: StreamOptions) -> StreamOptions:
+    """The options for a query that reads what others write.
+
+    A finite run first waits for them. A live one looks for their output more often than they write
+    it, so that it adds little delay.
+    """
+    if options.trigger_seconds is None:
+        await_all(upstream)
+        return options
+    return replace(options, trigger_seconds=options.trigger_seconds / 6)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch while several actions use it. Its lineage stays, so a lost executor costs only time."""

@@ -75,6 +75,7 @@ EVENT_MESSAGES = Table(
     {"message_id": "bigint", "topic_partition": "int", "msg_key": "string", "payload": "string", "received_at": TIME},
     key=("message_id",),
 )
+DECODED_MESSAGES = Table("decoded_messages", {**EVENT_MESSAGES.columns, **EVENT_FIELDS, "fault": "string"})
 PUBLISHED_MESSAGES = Table(
     "published_messages",
     {**EVENT_MESSAGES.columns, "event_id": "string", "wire_time": "string", "buffer_id": "bigint"},

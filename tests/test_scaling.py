@@ -84,8 +84,8 @@ def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, settings):
         "alerts of one customer": alerts.prioritized(stored, customers),
         "interventions of one alert": interventions.with_alert(drafts, stored),
         "requests of one customer": validation.check_alert_requests(requests, customers),
-        "copies of one event": retries.with_first_failure(events, reports),
-        "edits of one intervention": interventions.apply_edits(drafts, actions),
+        "copies of one event": retries.buffer_rows(events, retries.first_failures(reports)),
+        "edits of one intervention": interventions.apply_actions(drafts, actions),
         "signals of one customer": signals.urgent_signals(urgent, customers),
     }
     assert [name for name, result in joins.items() if "skew=true" not in final_plan(result)] == []

@@ -58,7 +58,7 @@ def test_every_strategy_finds_the_exact_neighbours(odd, odd_store, rows_that_fit
     assert_exact(hits, brute_force.usable_vectors(odd["search_requests"], "search_id"), documents)
 
 
-def test_cells_skip_distant_documents_and_split_a_mass_of_copies(spark, monkeypatch):
+def test_cells_skip_distant_documents_and_surplus_copies(spark, monkeypatch):
     generator = np.random.default_rng(1)
     subjects = generator.normal(0, 10, (12, 6))
 
@@ -71,6 +71,7 @@ def test_cells_skip_distant_documents_and_split_a_mass_of_copies(spark, monkeypa
 
     def count_visits(routed, members, cells, *rest):
         visits.append(routed.selectExpr("sum(size(visits))").first()[0] / len(queries) / len(cells.anchors))
+        assert members.count() == 400 + 5
         return search_cells(routed, members, cells, *rest)
 
     monkeypatch.setattr(neighbours, "_search_cells", count_visits)
