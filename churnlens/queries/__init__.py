@@ -4,8 +4,8 @@
 query that changes tables runs its job on a new store in the shared checkpoint folder and returns
 what that store holds afterwards.
 
-A constant ending in ``_SQL`` states the result of the query above it in DuckDB's SQL, as an
-independent definition that the tests compare with.
+The constants ending in ``_SQL`` state a query's result, or a part that several share, in DuckDB's
+SQL. They are independent definitions that the tests compare with; no query runs them.
 """
 
 from datetime import datetime
