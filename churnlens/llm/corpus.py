@@ -16,7 +16,7 @@ LABELS = Table("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "big
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_BROADCAST_ROWS = 500_000
 
 

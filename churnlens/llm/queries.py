@@ -1,8 +1,4 @@
-"""Ready-made ``query(spark, data_dir)`` functions that run each operator over a whole export with its usual settings.
-
-The constants ending in ``_SQL`` state, in DuckDB's SQL, the columns of a query that no trained model decides. The
-tests compare with them; no query runs them.
-"""
+"""Ready-made ``query(spark, data_dir)`` functions: each operator over a whole export, with its usual settings."""
 
 from __future__ import annotations
 
@@ -12,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import bpe
-from churnlens.llm.corpus import LABELS, PAGES, in_fold, read_documents
+from churnlens.llm.context_mixing import fit_mixing_model
+from churnlens.llm.corpus import BENCHMARK, LABELS, PAGES, in_fold, read_documents
+from churnlens.llm.decontamination import flag_leaks
+from churnlens.llm.kneser_ney import fit_kneser_ney, judge_perplexity, trusted_texts
+from churnlens.llm.language_scores import count_tokens, score_language
 from churnlens.llm.line_crf import LineCrf
+from churnlens.llm.near_duplicates import MinHash, group_near_duplicates
 from churnlens.llm.quality_rules import fit_line_model, judge_quality
+from churnlens.llm.repeated_passages import remove_repeated_passages
 from churnlens.llm.secret_scan import find_secrets
 from churnlens.llm.toxicity import fit_toxicity, score_toxicity
 from churnlens.llm.url_filter import UrlRule, domains_named_with, judge_urls
@@ -43,6 +45,13 @@ def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, LABELS).select("doc_id", F.col(name).alias("label"))
 
 
+def read_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark of an export. An item is stored as one text; its last sentence is taken for the answer."""
+    question = F.regexp_extract("text", r"(?s)\A(.*[.?!]\s+(?=\S)|.*)", 1)
+    answer = F.substr(F.col("text"), F.length(question) + 1)
+    return read_table(spark, data_dir, BENCHMARK).select("item_id", question.alias("question"), answer.alias("answer"))
+
+
 def line_model(spark: SparkSession, data_dir: str) -> LineCrf:
     """The line labeller that an export's quality labels teach."""
     return fit_line_model(read_documents(spark, data_dir), read_labels(spark, data_dir, "quality"))
@@ -79,6 +88,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, under models learned from six sevenths of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    training = docs.where(~held_out)
+    scores = score_language(docs, fit_mixing_model(training), count_tokens(training))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, its share of content, and whether it stays."""
     return judge_quality(read_documents(spark, data_dir), line_model(spark, data_dir)).drop("boilerplate_lines")
@@ -90,6 +107,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, domains_named_with(pages, BLOCKED_DOMAIN_WORDS), URL_RULES)
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good, and whether it is low for its language."""
+    docs = read_documents(spark, data_dir)
+    return judge_perplexity(docs, fit_kneser_ney(trusted_texts(docs, read_labels(spark, data_dir, "quality"))))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text that they decode to."""
     encoded = bpe.encode(read_documents(spark, data_dir), usual_vocabulary(tokenizer_dir), round_trip=True)
@@ -99,3 +122,24 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by pairs of words, and whether it is the one that stays."""
+    return group_near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages of 400 bytes that occur twice, and a digest of what remains."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark, and how much of its question and answer."""
+    return flag_leaks(read_documents(spark, data_dir), read_test_items(spark, data_dir))

@@ -15,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.arrays import byte_strings, chunks, flatten, sorted_distinct
+from churnlens.llm.arrays import byte_strings, chunks, flatten, is_blank, sorted_distinct
 from churnlens.llm.corpus import labelled_texts, whole_text
 from churnlens.llm.fitting import minimize, sigmoid
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _CHUNK_BYTES = 1 << 17
+# Chance gives about three n-grams in a million this statistic. It can't exceed the number of examples, so a small
+# sample asks for a share of that instead.
+_MIN_CHI_SQUARED = 22
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,10 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    orders: tuple[int, ...] = (3, 4, 5),
+    orders: tuple[int, ...] = (3, 4, 5, 6, 7, 8),
     max_examples: int = 30_000,
     max_features: int = 2048,
-    penalty: float = 4.0,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` rows of ``labels(doc_id, label)``, where 1 means toxic.
 
@@ -87,18 +90,25 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
 
 
 def _present(texts: pa.Array, orders: tuple[int, ...], numbers: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The distinct (text, bucket) pairs of lower-cased n-grams, or (text, feature) pairs if buckets are numbered."""
+    """The distinct (text, bucket) pairs, or (text, feature) pairs if buckets are numbered.
+
+    An n-gram lies within one lower-cased word and the blanks on either side of it.
+    """
     texts = pc.utf8_lower(texts)
-    points = np.frombuffer(flatten(texts, b" ", b" ")[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    data = flatten(texts, b" ", b" ")[0]
+    points = np.frombuffer(np.where(is_blank(data), 32, data).tobytes().decode().encode("utf-32-le"), np.uint32)
     row = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(texts).to_numpy() + 2)
-    state, pairs = np.ones(len(points) + 1, np.uint32), []
+    state, unbroken, pairs = np.ones(len(points) + 1, np.uint32), np.ones(len(points) + 1, bool), []
     for order in range(1, max(orders) + 1):
         state = ((state ^ (state >> 15))[:-1] + points[order - 1 :]) * np.uint32(0x9E3779B1)
+        unbroken = unbroken[:-1] & (points[order - 2 : -1] != 32 if order > 2 else row[: len(state)] == row[order - 1 :])
         if order in orders:
-            found = state >> (32 - _BUCKET_BITS)
-            found = found if numbers is None else numbers.take(found)
-            at = np.flatnonzero((found >= 0) & (row[: len(found)] == row[order - 1 :]))
-            pairs.append(row[at].astype(np.int64) << _BUCKET_BITS | found[at])
+            at = np.flatnonzero(unbroken)
+            found = state[at] >> (32 - _BUCKET_BITS)
+            if numbers is not None:
+                found = numbers.take(found)
+                at, found = at[found >= 0], found[found >= 0]
+            pairs.append(row[at].astype(np.int64) << _BUCKET_BITS | found)
     distinct = sorted_distinct(np.concatenate(pairs))
     return distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1)
 
@@ -124,8 +134,7 @@ def _telling_buckets(examples: DataFrame, orders: tuple[int, ...], limit: int) -
             F.try_divide(total * (toxic * n_clean - clean * n_toxic) ** 2, spread).alias("chi_squared"),
             F.log((toxic + 1) / (n_toxic + 2) / ((clean + 1) / (n_clean + 2))).alias("ratio"),
         )
-        # Chance alone takes the largest of n such statistics to about 2 ln n.
-        .where(F.col("chi_squared") > min(2 * np.log(_BUCKETS), total / 5))
+        .where(F.col("chi_squared") > min(_MIN_CHI_SQUARED, total / 5))
         .orderBy(F.desc("chi_squared"), "bucket")
         .limit(limit)
         .toArrow()
