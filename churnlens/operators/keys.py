@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# New ids are drawn from this many interleaved sequences, which are numbered in parallel.
-ID_LANES = 1 << 16
+# New ids are drawn from this many interleaved sequences, which are numbered in parallel. A small batch leaves about
+# as many ids unused.
+ID_LANES = 1 << 10
+
+# Used ids are summarised per band of 2^56, and a stretch of half a band is enough for any job.
+_BAND_BITS = 56
+_AMPLE_IDS = 1 << 55
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,8 +23,29 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(latest.alias("_latest")).select(*key, "_latest.*")
 
 
-def with_new_ids(rows: DataFrame, unique_by: Sequence[str], after: int, column: str = "id") -> DataFrame:
-    """Give rows distinct ids above ``after`` that depend only on the set of ``unique_by`` values.
+def used_spans(ids: DataFrame) -> list[tuple[int, int]]:
+    """At most 128 (lowest, highest) pairs that cover all positive values of a one-column table."""
+    positive = ids.toDF("id").where("id > 0")
+    bands = positive.groupBy(F.shiftright("id", _BAND_BITS)).agg(F.min("id"), F.max("id"))
+    return [band[1:] for band in bands.collect()]
+
+
+def unused_range(spans: Sequence[tuple[int, int]]) -> range:
+    """Positive 64-bit ids outside all spans: the highest ample stretch, as a rule that above them, else the widest."""
+    gaps, start = [], 1
+    for lowest, highest in [*sorted(spans), (2**63, 2**63)]:
+        gaps.append(range(start, lowest))
+        start = max(start, highest + 1)
+    return max(reversed(gaps), key=lambda gap: min(len(gap), _AMPLE_IDS))
+
+
+def nth_id(free: range, place: Column) -> Column:
+    """The free id at a place counted from 0. The job fails rather than go past the last one."""
+    return F.when(place < len(free), place + free.start).otherwise(F.raise_error(f"no unused id is left in {free}"))
+
+
+def with_new_ids(rows: DataFrame, unique_by: Sequence[str], free: range, column: str = "id") -> DataFrame:
+    """Give rows distinct ``free`` ids that depend only on the set of ``unique_by`` values.
 
     A 64-bit hash would start to collide at a few billion rows. Here the hash only picks a lane, and
     the rows of each lane are counted off in order.
@@ -27,6 +53,6 @@ def with_new_ids(rows: DataFrame, unique_by: Sequence[str], after: int, column:
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique_by)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*unique_by), F.lit(ID_LANES)))
-        .withColumn(column, place * ID_LANES + F.col("_lane") + (after + 1))
+        .withColumn(column, nth_id(free, place * ID_LANES + F.col("_lane")))
         .drop("_lane")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.vectors import is_usable, required_usable
 from churnlens.models.embedding import EmbeddingModel
 from churnlens.operators import interventions, knowledge, neighbours
-from churnlens.operators.cells import Cells, assign_cells, first_copies, fit_cells
+from churnlens.operators.cells import Cells, assign_cells, fit_cells, max_cells
 from churnlens.operators.inference import embed
 from churnlens.session import run_together, task_count
 from churnlens.sources.store import Store
@@ -24,6 +25,7 @@ from churnlens.tables import (
     CELL_MEMBERS,
     CUSTOMERS,
     EMBEDDING_DIMENSION,
+    INDEX_STATE,
     INTERVENTIONS,
     KNOWLEDGE_BASE,
 )
@@ -32,14 +34,28 @@ logger = logging.getLogger(__name__)
 
 SUBJECT_CELLS = "knowledge_cells"
 SEARCH_INDEX = "knowledge_index"
-TARGET_RECALL = 0.97
-MAX_INDEX_HITS = 100
+
+
+@dataclass(frozen=True)
+class IndexSettings:
+    """How the index for approximate search is built.
+
+    Its cells take ``passes`` of k-means; they need not settle, as a search visits several. It visits as many as gave
+    ``recall`` in an exact search for the neighbours of ``trial_documents``, and at least ``min_visits``. The index is
+    built anew when the table has grown to ``max_growth`` times the size that it was fitted on.
+    """
+
+    passes: int = 2
+    recall: float = 0.98
+    trial_documents: int = 512
+    min_visits: int = 8
+    max_growth: float = 2.0
 
 
 def add_documents(store: Store, texts: DataFrame, category: str, embedding: Column, as_of: datetime) -> None:
     """Store the ``texts`` (``source_id``, ``content``) that the category does not hold yet, each with its vector."""
-    stored, after_id = store.read(KNOWLEDGE_BASE), store.highest_id(KNOWLEDGE_BASE)
-    store.append(KNOWLEDGE_BASE, knowledge.new_documents(stored, texts, category, embedding, after_id, as_of))
+    stored, free_ids = store.read(KNOWLEDGE_BASE), store.free_ids(KNOWLEDGE_BASE)
+    store.append(KNOWLEDGE_BASE, knowledge.new_documents(stored, texts, category, embedding, free_ids, as_of))
 
 
 def seed_knowledge(store: Store, corpus: DataFrame, category: str, model: EmbeddingModel, as_of: datetime) -> None:
@@ -71,45 +87,82 @@ def reembed_knowledge(store: Store, model: EmbeddingModel) -> None:
 
 def group_into_cells(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:
     """Publish well-settled cells of similar documents, for working on one subject at a time."""
-    cells, members = _cluster(store, dimension)
-    return _publish_cells(store, SUBJECT_CELLS, cells, members)
+    documents = _vectors(store)
+    cells = fit_cells(documents, _cell_count(documents, dimension), dimension)
+    with store.new_release(SUBJECT_CELLS) as release:
+        _write_cells(release, cells, documents)
+    return release
 
 
-def build_search_index(store: Store, dimension: int = EMBEDDING_DIMENSION) -> Store:
-    """Publish the index for ``search_index``. Its cells need not settle, as a search visits several."""
-    cells, members = _cluster(store, dimension, unit=True, unsettled_share=None, max_passes=2)
-    return _publish_cells(store, SEARCH_INDEX, cells, first_copies(members, MAX_INDEX_HITS))
+def build_search_index(
+    store: Store, dimension: int = EMBEDDING_DIMENSION, settings: IndexSettings = IndexSettings()
+) -> Store:
+    """Publish an index of every usable document for ``search_index``, with the number of cells to visit."""
+    version, documents = store.version(KNOWLEDGE_BASE), _vectors(store)
+    count = min(_cell_count(documents, dimension), max_cells(dimension))
+    cells = fit_cells(documents, count, dimension, unit=True, passes=settings.passes)
+    with store.new_release(SEARCH_INDEX) as index:
+        _write_cells(index, cells, documents)
+        trial = (neighbours.NEAREST_DOCUMENTS, settings.recall, settings.trial_documents)
+        visits = max(neighbours.cells_needed(index.read(CELL_MEMBERS), cells, *trial), settings.min_visits)
+        _write_state(index, version, documents.count(), visits)
+    logger.info("each search will visit up to %d of %d cells", visits, len(cells.anchors))
+    return index
+
+
+def current_index(
+    store: Store, dimension: int = EMBEDDING_DIMENSION, settings: IndexSettings = IndexSettings()
+) -> Store:
+    """The last index, brought in step with the knowledge base.
+
+    Documents added since join their nearest cells. If a vector has changed or gone, the index is built anew.
+    """
+    index, version = store.latest_release(SEARCH_INDEX), store.version(KNOWLEDGE_BASE)
+    state = index and index.read(INDEX_STATE).first()
+    if not state:
+        return build_search_index(store, dimension, settings)
+    if state.table_version == version:
+        return index
+    documents, members = _vectors(store), index.read(CELL_MEMBERS)
+    indexed, stored = (rows.select("id", F.xxhash64("embedding")) for rows in (members, documents))
+    outgrown = members.isEmpty() or documents.count() > settings.max_growth * state.fitted_documents
+    if outgrown or not indexed.subtract(stored).isEmpty():
+        return build_search_index(store, dimension, settings)
+    index.append(CELL_MEMBERS, assign_cells(documents.join(members, "id", "left_anti"), _read_cells(index, dimension)))
+    _write_state(index, version, state.fitted_documents, state.visits)
+    return index
 
 
 def search_index(
     store: Store,
     queries: DataFrame,
     k: int = neighbours.NEAREST_DOCUMENTS,
-    recall: float = TARGET_RECALL,
     dimension: int = EMBEDDING_DIMENSION,
+    settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
-    """About the ``k`` documents of highest cosine for each query (``id``, ``embedding``).
+    """About the ``k`` documents of highest cosine for each query (``id``, ``embedding``), by the `current_index`.
 
-    The last index is reused, and one is built if there is none. Documents added since are not found.
+    A query's hits depend on the index alone, not on the other queries.
     """
-    if k > MAX_INDEX_HITS:
-        raise ValueError(f"the index serves at most {MAX_INDEX_HITS} hits per query")
-    index = store.latest_release(SEARCH_INDEX) or build_search_index(store, dimension)
-    cells, members = _read_cells(index, dimension), index.read(CELL_MEMBERS)
-    visits = neighbours.cells_needed(queries, members, cells, k, recall)
-    logger.info("each search visits %d of %d cells", visits, len(cells.anchors))
-    return neighbours.approximate_nearest(queries, members, cells, visits, k)
+    index = current_index(store, dimension, settings)
+    visits = index.read(INDEX_STATE).first().visits
+    return neighbours.approximate_nearest(queries, index.read(CELL_MEMBERS), _read_cells(index, dimension), visits, k)
 
 
-def _cluster(store: Store, dimension: int, **fitting) -> tuple[Cells, DataFrame]:
-    """As many cells as each has documents on average, and their members."""
-    documents = store.read(KNOWLEDGE_BASE).select("id", "category", "embedding")
-    usable = documents.where(is_usable(F.col("embedding"), dimension)).count()
-    cells = fit_cells(documents, math.ceil(math.sqrt(usable)), dimension, **fitting)
-    return cells, assign_cells(documents, cells)
+def _vectors(store: Store) -> DataFrame:
+    return store.read(KNOWLEDGE_BASE).select("id", "category", "embedding")
 
 
-def _publish_cells(store: Store, name: str, cells: Cells, members: DataFrame) -> Store:
+def _cell_count(documents: DataFrame, dimension: int) -> int:
+    """As many cells as each has documents on average."""
+    return math.ceil(math.sqrt(documents.where(is_usable(F.col("embedding"), dimension)).count()))
+
+
+def _write_state(index: Store, *values: str | int | None) -> None:
+    index.replace(INDEX_STATE, index.spark.range(0, 1, 1, 1).select(*map(F.lit, values)).toDF(*INDEX_STATE.columns))
+
+
+def _write_cells(release: Store, cells: Cells, documents: DataFrame) -> None:
     points = pa.list_(pa.float64())
     centres = pa.table(
         {
@@ -118,13 +171,11 @@ def _publish_cells(store: Store, name: str, cells: Cells, members: DataFrame) ->
             "anchor": pa.array(list(cells.anchors), points),
         }
     )
-    with store.new_release(name) as release:
-        run_together(
-            store.spark,
-            lambda: release.replace(CELL_MEMBERS, members),
-            lambda: release.replace(CELL_CENTRES, store.spark.createDataFrame(centres)),
-        )
-    return release
+    run_together(
+        release.spark,
+        lambda: release.replace(CELL_MEMBERS, assign_cells(documents, cells)),
+        lambda: release.replace(CELL_CENTRES, release.spark.createDataFrame(centres)),
+    )
 
 
 def _read_cells(index: Store, dimension: int) -> Cells:

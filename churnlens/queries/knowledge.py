@@ -149,7 +149,8 @@ def _searched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, SEARCH_REQUESTS, ALERTS, CUSTOMERS, KNOWLEDGE_BASE
     )
     searches = with_customer(with_alert(requests.drop("embedding"), alerts), customers)
-    return knowledge.with_hits(searches, _hits(spark, data_dir), documents, "search_id")
+    asked = _queries(spark, data_dir).join(searches.selectExpr("search_id AS id"), "id", "left_semi")
+    return knowledge.with_hits(searches, ExactSearch(documents).nearest(asked), documents, "search_id")
 
 
 def retrieval_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.keys import latest_per_key
+from churnlens.operators.keys import latest_per_key, unused_range, used_spans
 from churnlens.sources import files, scratch
 from churnlens.tables import Table
 
-# A table that a stream keeps revising is compacted when it has this many writes to reconcile.
-MAX_PENDING_WRITES = 500
+# Once a stream has made more writes to a table than this, they are folded into one. Older rows are not rewritten.
+MAX_PENDING_WRITES = 100
 
-# Stored ids from here up are left out of the sequence, so that one stray huge id can't exhaust it.
-_ID_CEILING = 1 << 62
+_FOLDED = "folded_"
 
 
 class _Write(NamedTuple):
@@ -39,6 +38,14 @@ class _Write(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def revises(self) -> bool:
+        return self.kind.endswith("upsert")
+
+    @property
+    def is_pending(self) -> bool:
+        return self.kind in ("append", "upsert")
+
 
 class Store:
     """Tables under ``root``.
@@ -57,7 +64,7 @@ class Store:
         self.only = only
         # Held by streams that share a table, from reading it until they have written it.
         self.lock = threading.Lock()
-        self._highest: dict[tuple[str, str], tuple[set[str], int]] = {}
+        self._used_ids: dict[tuple[str, str], tuple[set[str], list[tuple[int, int]]]] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession, origin: str | None = None, only: Sequence[Table] | None = None) -> Store:
@@ -74,26 +81,27 @@ class Store:
         """The table's current rows; none if it does not exist.
 
         ``where`` and ``keys`` (matched by column name) narrow the rows before old and new versions
-        are reconciled, so they may only use columns that never change for a row.
+        are reconciled, so they may only use columns that never change for a row. Only the table's
+        ``folders`` that hold one of the keys are read; ``where`` may name folders itself.
         """
 
         def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows if where is None else rows.where(where)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-        if self._is_streamed(table):
-            return narrowed(files.read_path(self.spark, self.path(table.name), table))
         writes = self._current_writes(table)
         if not writes:
-            origin = self._origin_path(table)
-            return narrowed(files.read_path(self.spark, origin, table) if origin else table.empty(self.spark))
+            path = self.path(table.name) if self._is_streamed(table) else self._origin_path(table)
+            rows = files.read_path(self.spark, path, table) if path else table.empty(self.spark)
+            return narrowed(table.with_folders(rows)).select(*table.columns)
 
-        settled = list(takewhile(lambda write: write.kind != "upsert", writes))
+        in_folders = _folders_of(table, keys)
+        settled = list(takewhile(lambda write: not write.revises, writes))
         revisions = writes[len(settled) :]
-        rows = narrowed(self._scan(table, settled)).select(*table.columns)
+        rows = narrowed(self._scan(table, settled).where(in_folders)).select(*table.columns)
         if not revisions:
             return rows
-        revised = narrowed(self._scan(table, revisions))
+        revised = narrowed(self._scan(table, revisions).where(in_folders))
         latest = revised if len(revisions) == 1 else latest_per_key(revised, table.key, ["write"])
         return _without_keys(table, rows, revised).union(latest.select(*table.columns))
 
@@ -101,10 +109,15 @@ class Store:
         """Create the table, empty, unless it exists."""
         if not self.exists(table):
             # Without partitioning, Spark writes one file that carries the schema even though there are no rows.
-            self._write(dataclasses.replace(table, partition_by=()), table.empty(self.spark), "create")
+            self._write(dataclasses.replace(table, partition_by=(), folders=()), table.empty(self.spark), "create")
+
+    def version(self, table: Table) -> str | None:
+        """A text that changes with every write to the table."""
+        last = self._last_write(table.name)
+        return last.path if last else self._origin_path(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "replace")
+    def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
+        self._write(table, rows, "replace", token)
 
     def append(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
         """Add rows whose keys the table does not hold yet. ``was_written`` later recognises the ``token``."""
@@ -140,15 +153,24 @@ class Store:
         if len(self._current_writes(table)) > 1:
             self.replace(table, self.read(table).hint("rebalance"))
 
-    def highest_id(self, table: Table, column: str = "id") -> int:
-        """The id after which new ones are free. Only files that this object has not looked at are read."""
-        seen, highest = self._highest.get((table.name, column), (set(), 0))
+    def fold(self, table: Table) -> None:
+        """Merge the latest writes into one if they have piled up. A stream that follows the folder would see it."""
+        pending = [write for write in self._current_writes(table) if write.is_pending]
+        if len(pending) > MAX_PENDING_WRITES:
+            rows, kind = self._scan(table, pending), "append"
+            if any(write.revises for write in pending):
+                rows, kind = latest_per_key(rows, table.key, ["write"]), "upsert"
+            self._write(table, rows.hint("rebalance"), _FOLDED + kind)
+
+    def free_ids(self, table: Table, column: str = "id", avoiding: DataFrame | None = None) -> range:
+        """Ids that neither the table nor ``avoiding`` holds. Only files that this object has not seen are read."""
+        seen, spans = self._used_ids.get((table.name, column), (set(), []))
         paths = {write.path for write in self._current_writes(table)} or {self._origin_path(table)}
         if unseen := paths - seen - {None}:
             ids = self.spark.read.schema(f"{column} bigint").option("recursiveFileLookup", True).parquet(*unseen)
-            highest = max(highest, ids.where(F.col(column) < _ID_CEILING).agg(F.max(column)).first()[0] or 0)
-            self._highest[table.name, column] = (paths, highest)
-        return highest
+            spans = spans + used_spans(ids)
+            self._used_ids[table.name, column] = (paths, spans)
+        return unused_range(spans if avoiding is None else spans + used_spans(avoiding))
 
     @contextmanager
     def new_release(self, name: str) -> Iterator[Store]:
@@ -182,10 +204,12 @@ class Store:
         return next(self._finished_writes(name, token), None)
 
     def _current_writes(self, table: Table) -> list[_Write]:
-        """The last ``replace`` and the writes after it, oldest first."""
-        writes = []
+        """The last ``replace`` and the writes after it that no later one has folded in, oldest first."""
+        writes, folded = [], False
         for write in self._finished_writes(table.name):
-            writes.append(write)
+            folded |= write.kind.startswith(_FOLDED)
+            if not (folded and write.is_pending):
+                writes.append(write)
             if write.kind == "replace":
                 return writes[::-1]
         return []
@@ -197,17 +221,28 @@ class Store:
         return self.path(f"{name}/write={number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{token or 'job'}")
 
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", self.path(table.name))
+        schema = ", ".join([table.ddl, "write string", *(f"{folder.name} int" for folder in table.folders)])
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table.name))
         return reader.parquet(*(write.path for write in writes))
 
     def _revise(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "upsert")
-        if len(self._current_writes(table)) > MAX_PENDING_WRITES:
-            self.compact(table)
+        self.fold(table)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, token: str | None = None) -> None:
-        writer = table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._next_path(table.name, kind, token), partitionBy=list(table.partition_by) or None)
+        writer = table.with_folders(table.conform(rows)).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        partitions = [*table.partition_by, *(folder.name for folder in table.folders)]
+        writer.parquet(self._next_path(table.name, kind, token), partitionBy=partitions or None)
+
+
+def _folders_of(table: Table, keys: DataFrame | None) -> Column:
+    """A filter for the folders that the keys lie in. A table has a bounded number of each kind."""
+    wanted = F.lit(True)
+    for folder in table.folders:
+        if keys is not None and folder.column in keys.columns:
+            wanted &= F.col(folder.name).isin(keys.agg(F.collect_set(folder.of(F.col(folder.column)))).first()[0])
+    return wanted
 
 
 def _without_keys(table: Table, rows: DataFrame, revised: DataFrame) -> DataFrame:

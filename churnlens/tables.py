@@ -6,10 +6,12 @@ file lacks reads as null, so exports from other systems need not carry the bookk
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TIME = "timestamp_ntz"
 MONEY = "decimal(10,2)"
@@ -17,6 +19,26 @@ MONEY_TOTAL = "decimal(20,2)"
 EMBEDDING_DIMENSION = 384
 
 
+def id_range(number: Column) -> Column:
+    """Which million an id lies in. The count starts again after 256, so that scattered ids make no more folders."""
+    return F.pmod(F.shiftright(number, 20), F.lit(256)).cast("int")
+
+
+def week(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / 7).cast("int")
+
+
+class Folder(NamedTuple):
+    """A partition column that is derived from a column that never changes, and is seen only on disk."""
+
+    column: str
+    of: Callable[[Column], Column]
+
+    @property
+    def name(self) -> str:
+        return f"{self.of.__name__}_of_{self.column}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its column types, the columns that identify a row and its folder partitioning."""
@@ -25,6 +47,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    folders: tuple[Folder, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -34,6 +57,11 @@ class Table:
         """The same table, narrowed to some of its columns."""
         return replace(self, columns={name: self.columns[name] for name in names})
 
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """Add the derived partition columns. They are null where the table was narrowed to lack their source."""
+        sources = {name: F.col(name) for name in self.columns}
+        return rows.withColumns({part.name: part.of(sources.get(part.column, F.lit(None))) for part in self.folders})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the declared columns and types; absent columns become null."""
         present = set(rows.columns)
@@ -170,6 +198,8 @@ REJECTED_CUSTOMER_RECORDS = Table(
 
 # Alerts.
 
+WINDOW_WEEK = Folder("window_end", week)
+
 ALERTS = Table(
     "alerts",
     {
@@ -193,7 +223,10 @@ ALERTS = Table(
         "seen_plan": "string",
     },
     key=("id",),
+    folders=(Folder("id", id_range), WINDOW_WEEK),
 )
+RAISED_ALERTS = Table("raised_alerts", {"id": "bigint", "status": "string"})
+ALERT_REPAIRS = Table("alert_repairs", {"id": "bigint", "repair": "string", "previous_count": "bigint"}, key=("id",))
 DATABASE_ALERTS = ALERTS.only(
     "id", "customer_id", "alert_type", "severity", "risk_score", "details", "status", "created_at", "updated_at"
 )
@@ -263,23 +296,31 @@ INTERVENTIONS = Table(
         "approved_at": TIME,
         "outcome_at": TIME,
         "created_at": TIME,
-        # Bookkeeping: the drafting job that made the row, its last edit and its text before any edit.
+        # Bookkeeping: the drafting job or request that made the row, its last edit and its text before any edit.
         "route": "string",
+        "request_id": "bigint",
         "edited_at": TIME,
         "unreviewed_action": "string",
     },
     key=("id",),
+    folders=(Folder("id", id_range), Folder("alert_id", id_range)),
 )
 DATABASE_INTERVENTIONS = INTERVENTIONS.only(
-    *(name for name in INTERVENTIONS.columns if name not in ("route", "edited_at", "unreviewed_action"))
+    *(name for name in INTERVENTIONS.columns if name not in ("route", "request_id", "edited_at", "unreviewed_action"))
 )
-PROPOSED_INTERVENTIONS = Table(
-    "proposed_interventions", INTERVENTIONS.only("alert_id", "action", "ai_reasoning", "approved_by").columns
+INTERVENTION_REQUESTS = Table(
+    "intervention_requests",
+    {
+        **INTERVENTIONS.only("request_id", "alert_id", "action", "ai_reasoning", "approved_by").columns,
+        "requested_at": TIME,
+    },
 )
 REJECTED_INTERVENTIONS = Table(
-    "rejected_interventions",
-    {**PROPOSED_INTERVENTIONS.columns, "reasons": "string"},
-    key=tuple(PROPOSED_INTERVENTIONS.columns),
+    "rejected_interventions", {**INTERVENTION_REQUESTS.columns, "reasons": "string"}, key=("request_id",)
+)
+REENGAGEMENT_SHARES = Table(
+    "reengagement_shares",
+    {"alert_type": "string", "within_24h": "boolean", "interventions": "bigint", "reengaged_share": "double"},
 )
 DRAFTS = Table(
     "drafts",
@@ -294,6 +335,7 @@ DRAFTS = Table(
         "drafted_at": TIME,
     },
     key=("alert_id",),
+    folders=(Folder("alert_id", id_range),),
 )
 REPLIES = Table("replies", {"prompt_id": "bigint", "response": "string", "error": "string"}, key=("prompt_id",))
 REVIEW_ACTIONS = Table(
@@ -309,7 +351,7 @@ REVIEW_ACTIONS = Table(
         "acted_at": TIME,
     },
 )
-REVIEW_LOG = Table("review_log", REVIEW_ACTIONS.columns)
+REVIEW_LOG = Table("review_log", REVIEW_ACTIONS.columns, folders=(Folder("intervention_id", id_range),))
 
 # Knowledge.
 
@@ -342,8 +384,16 @@ SEARCH_REQUESTS = Table(
 CELL_CENTRES = Table("cell_centres", {"cell_id": "int", "centre": "array<double>", "anchor": "array<double>"})
 CELL_MEMBERS = Table(
     "cell_members",
-    {"id": "bigint", "category": "string", "embedding": "array<float>", "cell_id": "int", "centre_distance": "double"},
+    {
+        "id": "bigint",
+        "category": "string",
+        "embedding": "array<float>",
+        "cell_id": "int",
+        "centre_distance": "double",
+        "digest": "binary",
+    },
 )
+INDEX_STATE = Table("index_state", {"table_version": "string", "fitted_documents": "bigint", "visits": "int"})
 
 # What the dashboard shows.
 

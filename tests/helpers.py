@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -32,6 +33,7 @@ EXPORTED = (
     tables.DATABASE_ALERTS,
     tables.ALERT_REQUESTS,
     tables.DATABASE_INTERVENTIONS,
+    tables.INTERVENTION_REQUESTS,
     tables.REVIEW_ACTIONS,
     tables.KNOWLEDGE_BASE.only("id", "content", "category", "embedding", "metadata", "created_at"),
     tables.SEARCH_REQUESTS,
@@ -94,17 +96,24 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def files_read(result):
+    """How many files the scans of a plan open."""
+    scans = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    leaves = (scans.apply(place) for place in range(scans.size()))
+    return sum(leaf.selectedPartitions().totalNumberOfFiles() for leaf in leaves if "Scan parquet" in leaf.nodeName())
+
+
 class Stopped(Exception):
     pass
 
 
 @contextmanager
-def stop_before_writing(table):
-    """Make the job inside the block die just as it is about to write a table."""
-    write = Store._write
+def stop_before_writing(table, after=0):
+    """Make the job inside the block die just as it is about to write a table, ``after`` so many writes to it."""
+    write, writes = Store._write, count()
 
     def write_or_stop(store, target, *arguments):
-        if target.name == table.name:
+        if target.name == table.name and next(writes) >= after:
             raise Stopped
         write(store, target, *arguments)
 

@@ -41,6 +41,7 @@ def build(seed=7):
         "knowledge_base": knowledge,
         "search_requests": maker.searches(knowledge),
         "documents": [{"doc_id": 30 - number, "text": text} for number, text in enumerate([None, *maker.texts(40)])],
+        "intervention_requests": maker.intervention_requests(),
     }
 
 
@@ -226,6 +227,20 @@ class _Maker:
         ]
         return self.with_copies(rows)
 
+    def intervention_requests(self):
+        rows = [
+            {
+                "request_id": number,
+                "alert_id": self.pick(5, 5, 2**63 - 1, None, 999, self.random.randrange(200)),
+                "action": self.pick(*DRAFTS, None),
+                "ai_reasoning": self.pick(None, "", " note "),
+                "approved_by": self.pick(None, "auto", "", " Sam ", "😀" * 50, "s" * 50 + " "),
+                "requested_at": self.time(3),
+            }
+            for number in range(60)
+        ]
+        return self.with_copies(rows + [{**row, "request_id": -row["request_id"]} for row in rows[1:9]])
+
     def review_actions(self):
         rows = [
             {

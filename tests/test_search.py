@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from churnlens.models.embedding import STAND_IN_EMBEDDER
 from churnlens.operators import neighbours
 from churnlens.operators.cells import assign_cells, fit_cells
 from churnlens.operators.matrices import Targets, Vectors
@@ -15,9 +16,9 @@ from churnlens.operators.neighbours import ExactSearch, SearchLimits
 from churnlens.plans import knowledge as jobs
 from churnlens.queries.knowledge import knowledge_ann, knowledge_index_cells
 from churnlens.sources.files import read_table
-from churnlens.tables import CELL_CENTRES, KNOWLEDGE_BASE, SEARCH_REQUESTS
+from churnlens.tables import CELL_CENTRES, DOCUMENTS, KNOWLEDGE_BASE, SEARCH_REQUESTS
 from tests import brute_force
-from tests.helpers import bag, by, rows_of, stop_before_writing
+from tests.helpers import NOW, bag, by, rows_of, stop_before_writing
 
 
 def vector_frame(spark, vectors):
@@ -49,7 +50,7 @@ def test_single_precision_screening_never_loses_a_neighbour(queries, values, k):
         assert list(zip(matches.distances[row], targets.ids[matches.targets[row]], strict=True)) == expected
 
 
-@pytest.mark.parametrize("rows_that_fit", [1000, 40, 0], ids=["documents broadcast", "queries broadcast", "cells"])
+@pytest.mark.parametrize("rows_that_fit", [1000, 40, 0], ids=["documents broadcast", "queries broadcast", "blocks"])
 def test_every_strategy_finds_the_exact_neighbours(odd, odd_store, rows_that_fit):
     limits = SearchLimits(broadcast_bytes=rows_that_fit * 384 * 8, block_rows=7)
     queries = odd_store.read(SEARCH_REQUESTS).withColumnRenamed("search_id", "id")
@@ -58,7 +59,7 @@ def test_every_strategy_finds_the_exact_neighbours(odd, odd_store, rows_that_fit
     assert_exact(hits, brute_force.usable_vectors(odd["search_requests"], "search_id"), documents)
 
 
-def test_cells_skip_distant_documents_and_surplus_copies(spark, monkeypatch):
+def test_blocks_hold_no_surplus_copies_of_either_side(spark, monkeypatch):
     generator = np.random.default_rng(1)
     subjects = generator.normal(0, 10, (12, 6))
 
@@ -67,17 +68,16 @@ def test_cells_skip_distant_documents_and_surplus_copies(spark, monkeypatch):
 
     documents = dict(enumerate([*scattered(400), *[subjects[0]] * 200]))
     queries = dict(enumerate([*scattered(100), *[subjects[0] + 0.1] * 60, *generator.normal(0, 10, (10, 6))]))
-    visits, search_cells = [], neighbours._search_cells
+    sizes, search_blocks = [], neighbours._search_blocks
 
-    def count_visits(routed, members, cells, *rest):
-        visits.append(routed.selectExpr("sum(size(visits))").first()[0] / len(queries) / len(cells.anchors))
-        assert members.count() == 400 + 5
-        return search_cells(routed, members, cells, *rest)
+    def count_sides(visitors, members, *rest):
+        sizes.extend([visitors.count(), members.count()])
+        return search_blocks(visitors, members, *rest)
 
-    monkeypatch.setattr(neighbours, "_search_cells", count_visits)
+    monkeypatch.setattr(neighbours, "_search_blocks", count_sides)
     search = ExactSearch(vector_frame(spark, documents), 6, SearchLimits(broadcast_bytes=0, block_rows=40))
     assert_exact(search.nearest(vector_frame(spark, queries)), queries, documents)
-    assert sum(visits) < 0.2
+    assert sizes == [100 + 1 + 10, 400 + 5]
 
 
 @pytest.mark.parametrize("export", ["large_dir", "odd_dir"])
@@ -110,6 +110,35 @@ def test_a_later_search_reuses_the_index(odd_store):
     with pytest.MonkeyPatch.context() as patched:
         patched.delattr(jobs, "fit_cells")
         assert bag(jobs.search_index(odd_store, queries.repartition(3))) == first
+        alone = bag(jobs.search_index(odd_store, queries.where("id = 29")))
+        assert alone and alone.keys() == {hit for hit in first if hit[0] == 29}
+
+
+def test_the_index_follows_added_documents_and_a_change_of_model(odd_store):
+    def index_after_finding_every_document():
+        documents = odd_store.read(KNOWLEDGE_BASE)
+        usable = [key for key, vector in brute_force.usable_vectors(rows_of(documents), "id").items() if vector.any()]
+        best = by("query_id", jobs.search_index(odd_store, documents).where("hit_rank = 1"))
+        assert {key: hit["cosine"] for key, hit in best.items()} == pytest.approx(dict.fromkeys(usable, 1))
+        return odd_store.latest_release(jobs.SEARCH_INDEX).root
+
+    built = index_after_finding_every_document()
+    jobs.seed_knowledge(odd_store, odd_store.read(DOCUMENTS), "product_doc", STAND_IN_EMBEDDER, NOW)
+    assert index_after_finding_every_document() == built
+    jobs.reembed_knowledge(odd_store, STAND_IN_EMBEDDER)
+    assert index_after_finding_every_document() != built
+
+
+def test_the_index_holds_every_copy_of_a_vector(spark, store):
+    copies = vector_frame(spark, dict.fromkeys(range(150), (1.0, 2.0)))
+    store.replace(KNOWLEDGE_BASE, copies)
+    hits = jobs.search_index(store, copies.limit(1), k=120, dimension=2)
+    assert sorted(by("doc_id", hits)) == list(range(120))
+
+
+def test_more_cells_than_can_be_broadcast_are_refused(odd_store):
+    with pytest.raises(ValueError, match="too many"):
+        fit_cells(odd_store.read(KNOWLEDGE_BASE), 10**6, 384)
 
 
 def test_a_half_written_index_is_never_used(odd_store):

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from churnlens.sources import scratch
 from churnlens.sources.store import Store
-from churnlens.tables import Table
-from tests.helpers import bag, frame
+from churnlens.tables import ALERTS, DRAFTS, INTERVENTIONS, REVIEW_LOG, Table
+from tests.helpers import bag, files_read, frame
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
 
@@ -38,12 +38,39 @@ def test_the_latest_write_of_each_key_wins(spark, store):
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
 
 
-def test_a_table_is_compacted_when_its_writes_pile_up(spark, store, monkeypatch):
+def test_writes_that_pile_up_are_folded_without_rewriting_older_rows(spark, store, monkeypatch):
     monkeypatch.setattr("churnlens.sources.store.MAX_PENDING_WRITES", 2)
-    for key in range(3):
+    store.replace(NOTES, notes(spark, {-1: "kept", 0: "old"}))
+    first_files = set(store.read(NOTES).inputFiles())
+    for key in range(6):
         store.upsert(NOTES, notes(spark, {key: "new", key + 1: "old"}))
-    assert contents(store.read(NOTES)) == {0: "new", 1: "new", 2: "new", 3: "old"}
-    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
+    for key in range(7, 10):
+        store.append(NOTES, notes(spark, {key: "new"}), token=f"load{key}")
+    store.fold(NOTES)
+    assert contents(store.read(NOTES)) == dict.fromkeys(range(10), "new") | {-1: "kept", 6: "old"}
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 4
+    assert first_files <= set(store.read(NOTES).inputFiles()) and store.was_written(NOTES, "load7")
+
+
+@pytest.mark.parametrize(
+    ("table", "key"),
+    [
+        (ALERTS, "id"),
+        (INTERVENTIONS, "id"),
+        (INTERVENTIONS, "alert_id"),
+        (DRAFTS, "alert_id"),
+        (REVIEW_LOG, "intervention_id"),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
+def test_the_files_read_for_a_few_keys_do_not_grow_with_history(spark, store, table, key):
+    def lookup():
+        return store.read(table, keys=spark.range(3).toDF(key))
+
+    store.append(table, spark.range(0, 100, 1, 1).toDF(key))
+    assert files_read(lookup()) == 1
+    store.append(table, spark.range(1 << 20, 9 << 20, 1 << 18).toDF(key))
+    assert (files_read(lookup()), lookup().count(), store.read(table).count()) == (1, 3, 132)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
@@ -81,14 +108,15 @@ def test_an_update_writes_only_the_rows_that_it_names(spark, store):
     assert spark.read.parquet(str(max(Path(store.path("notes")).iterdir()))).count() == 1
 
 
-def test_the_highest_id_follows_writes_and_skips_strays(spark, store):
-    assert store.highest_id(NOTES) == 0
+def test_free_ids_follow_writes_and_avoid_every_stored_id(spark, store):
+    assert store.free_ids(NOTES).start == 1
     store.append(NOTES, notes(spark, {7: "a", 2**63 - 1: "b"}))
-    assert store.highest_id(NOTES) == 7
+    assert store.free_ids(NOTES) == range(8, 2**63 - 1)
     store.upsert(NOTES, notes(spark, {3: "c"}))
-    assert store.highest_id(NOTES) == 7
-    store.append(NOTES, notes(spark, {9: "d"}))
-    assert store.highest_id(NOTES) == 9
+    assert store.free_ids(NOTES).start == 8
+    assert store.free_ids(NOTES, avoiding=spark.range(10)).start == 10
+    store.append(NOTES, notes(spark, {2**62 - 1: "d", 2**62: "e"}))
+    assert store.free_ids(NOTES) == range(2**62 + 1, 2**63 - 1)
 
 
 def test_a_release_replaces_the_last_one_whole_or_not_at_all(spark, store):
