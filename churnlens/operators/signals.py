@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.scoring import HIGH_VALUE_MRR, SEVERE, rounded
-from churnlens.functions.times import moment, seconds_between, within
+from churnlens.functions.times import epoch_seconds, moment, seconds_between, within
 from churnlens.operators.accounts import with_customer
 from churnlens.operators.ordering import with_running_max
 from churnlens.operators.rules import ALLOWED_LATENESS, attributable
+from churnlens.sources.scratch import measured
 
 WEEK = timedelta(days=7)
 SLA_HOURS = 24
 LOGIN_DROP_PERCENT = 80
 
+# The most arrivals of one minute that a single task puts in order.
+MAX_MINUTE_ROWS = 50_000_000
+
 # 2^15 buckets give the distinct-count sketch a standard error of about 0.6%.
 _SKETCH_LOG_BUCKETS = 15
 
@@ -79,19 +83,31 @@ def inactive_customers(events: DataFrame, as_of: datetime, silence: timedelta =
     )
 
 
-def lateness_by_day(events: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def lateness_by_day(
+    events: DataFrame, allowance: timedelta = ALLOWED_LATENESS, max_minute_rows: int = MAX_MINUTE_ROWS
+) -> DataFrame:
     """Per arrival day and event type, how far events lagged behind the newest one that arrived before them.
 
-    Rows that arrive together are put in event-time order, so they never make each other look late.
-    The row number then lets even a mass of identical rows be divided among tasks.
+    A table with one row per minute carries the newest time forward, so the events are shuffled once, by minute.
+    Only those of a minute with over ``max_minute_rows`` take a sort across tasks. Rows that arrive together are put
+    in event-time order, so they never make each other look late.
     """
-    timed = events.where("event_ts IS NOT NULL").select(
-        "received_at", "event_ts", "event_type", F.monotonically_increasing_id().alias("row")
-    )
-    lag = F.col("newest") - F.col("event_ts")
+    order, minute = ["received_at", "event_ts"], F.floor(epoch_seconds(F.col("received_at")) / 60).alias("minute")
+    timed = events.where("event_ts IS NOT NULL").select(minute, *order, "event_type")
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried, is_crowded = F.max(F.max("event_ts")).over(earlier), F.count("*") > max_minute_rows
+    minutes = measured(timed.groupBy("minute").agg(carried.alias("carried"), is_crowded.alias("crowded")))
+
+    so_far = Window.partitionBy("minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = timed.join(minutes.where("NOT crowded"), "minute").withColumn("newest", F.max("event_ts").over(so_far))
+    if not (crowded := minutes.where("crowded")).isEmpty():
+        # There is at most one such minute for each `max_minute_rows` events. The row number divides identical rows.
+        mass = timed.join(F.broadcast(crowded), "minute").withColumn("row", F.monotonically_increasing_id())
+        calm = ranked.join(F.broadcast(crowded.select("minute")), "minute", "left_anti")
+        ranked = calm.union(with_running_max(mass, [*order, "row"], "event_ts", "newest").drop("row"))
+    lag = F.greatest("newest", "carried") - F.col("event_ts")
     return (
-        with_running_max(timed, ["received_at", "event_ts", "row"], "event_ts", "newest")
-        .groupBy(F.col("received_at").cast("date").alias("received_date"), "event_type")
+        ranked.groupBy(F.col("received_at").cast("date").alias("received_date"), "event_type")
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(lag > F.lit(allowance)).alias("late_events"),

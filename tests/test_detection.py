@@ -10,7 +10,7 @@ from churnlens.operators import detection, signals
 from churnlens.operators.rules import ALL_RULES, INCIDENT, SILENT_CHURN, SUPPORT
 from churnlens.queries.detection import affected_customers_approx
 from churnlens.tables import CUSTOMER_EVENTS
-from tests.helpers import NOW, bag, by, frame, rows_of
+from tests.helpers import NOW, bag, by, final_plan, frame, rows_of
 
 START = datetime(2024, 1, 10, 0, 5)
 EPOCH = datetime(1970, 1, 1)
@@ -56,6 +56,24 @@ def test_evidence_has_both_the_greatest_and_the_worst_severity(spark):
     assert (row["max_severity"], row["worst_severity"], row["error_types"]) == ("medium", "critical", ["a", "b"])
 
 
+def test_an_account_with_countless_error_types_is_swept_once_per_pane(spark):
+    types = [f"timeout in request {number}" for number in range(40_000)]
+    times = [START, START + INCIDENT.slide] * 20_000
+    errors = [burst(1, "error", time=time, error_type=name)[0] for time, name in zip(times, types)]
+    result = detection.flag_windows(frame(spark, CUSTOMER_EVENTS, errors), [INCIDENT])
+    listed = [row.error_types for row in sorted(result.collect(), key=lambda row: row.window_start)]
+    assert listed == [sorted(types[::2]), *[sorted(types)] * 5, sorted(types[1::2])]
+    (sweep,) = (step for step in final_plan(result).splitlines() if "Window " in step)
+    assert "collect_set" not in sweep
+
+
+def test_a_burst_across_the_border_of_two_eras_is_counted_whole(spark):
+    border = EPOCH + 20_000 * detection.ERA_WINDOWS * INCIDENT.length
+    errors = burst(5, "error", time=border - TICK, error_type="a") + burst(1, "error", time=border, error_type="b")
+    windows = sorted(flagged(spark, errors), key=lambda row: row["window_end"])
+    assert [(row["event_count"], row["error_types"]) for row in windows] == [(5, ["a"]), *[(6, ["a", "b"])] * 5]
+
+
 def test_a_window_includes_its_start_but_not_its_end(spark):
     on_the_hour = datetime(2024, 1, 10, 1)
     starts = sorted(row["window_start"] for row in flagged(spark, burst(5, "error", time=on_the_hour)))

@@ -57,11 +57,23 @@ def test_running_max_matches_a_plain_loop(spark, settings):
 
 
 def test_new_ids_are_distinct_when_lanes_hold_many_rows(spark):
-    numbered = with_new_ids(spark.range(300_000).toDF("key"), ["key"], after=41)
+    numbered = with_new_ids(spark.range(300_000).toDF("key"), ["key"], range(42, 2**63))
     lowest, distinct = numbered.agg(F.min("id"), F.count_distinct("id")).first()
     assert lowest > 41 and distinct == 300_000
 
 
+def test_running_out_of_ids_fails_the_job(spark):
+    with pytest.raises(Exception, match="no unused id"):
+        with_new_ids(spark.range(5).toDF("key"), ["key"], range(1, 4)).collect()
+
+
+def test_the_lateness_audit_shuffles_the_events_once_and_divides_a_crowded_minute(odd_dir, odd_store):
+    events = odd_store.read(tables.CUSTOMER_EVENTS)
+    shuffles = re.findall(r"Exchange \w+partitioning\((\w+)", final_plan(signals.lateness_by_day(events)))
+    assert len(shuffles) == 2 and shuffles[-1] == "minute"
+    assert_matches_sql(signals.lateness_by_day(events, max_minute_rows=2), odd_dir, delivery.LATENESS_BY_DAY_SQL)
+
+
 def skewed(spark, table, **columns):
     """Rows of a table in which ``hot`` is 0 a third of the time and otherwise the row number."""
     rows = spark.range(0, 30_000, 1, 8).selectExpr("id AS row", "IF(id % 3 = 0, 0, id) AS hot")
