@@ -1,11 +1,14 @@
-"""The streaming jobs, each run over stored history until it has caught up."""
+"""The streaming jobs, each run over stored history until it has caught up.
+
+Jobs that need their rows in order get one batch for each ``span`` of time.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.alerts import rule_alerts
@@ -18,11 +21,11 @@ from churnlens.queries.detection import ACCOUNT_WINDOW, ACCOUNT_WINDOW_SQL, SILE
 from churnlens.queries.drafting import FLAGGED_MESSAGES_SQL, responses, stand_in_drafters
 from churnlens.queries.interventions import INTERVENTIONS_AFTER_ACTIONS_SQL
 from churnlens.sources.database import open_database
-from churnlens.sources.files import table_path
+from churnlens.sources.files import read_table, table_path
 from churnlens.sources.scratch import materialize
 from churnlens.sources.store import Store
 from churnlens.streaming import detection, events, upkeep
-from churnlens.streaming.replay import StreamingJob, replay
+from churnlens.streaming.replay import BATCH_SPAN, StreamingJob, replay, replay_in_order
 from churnlens.tables import (
     ALERTS,
     CUSTOMER_EVENTS,
@@ -50,21 +53,27 @@ def _replay(spark: SparkSession, data_dir: str, table: Table, job: StreamingJob,
     replay(spark, table_path(data_dir, table), table, job, **options)
 
 
-def _watch(spark: SparkSession, data_dir: str, rule: Rule, order_by: Column, min_batches: int = 1) -> DataFrame:
+def _replay_messages(spark: SparkSession, data_dir: str, job: StreamingJob, span: timedelta) -> None:
+    messages = read_table(spark, data_dir, EVENT_MESSAGES, spread=True)
+    replay_in_order(messages, EVENT_MESSAGES, job, event_time_of(F.col("payload")), span)
+
+
+def _watch(spark: SparkSession, data_dir: str, rule: Rule, time: str, span: timedelta) -> DataFrame:
     store = Store.trial(spark)
-    table = CUSTOMER_EVENTS.only(*fields_read_by([rule]), "event_type", "event_ts", "received_at")
-    job = partial(detection.watch_rule, store=store, rule=rule)
+    table = CUSTOMER_EVENTS.only(*fields_read_by([rule]), "event_type", "event_ts", time)
+    history = read_table(spark, data_dir, table)
     # Other events matter only where they close a window.
-    relevant = None if rule.flags_too_few else F.col("event_type") == rule.event_type
-    _replay(spark, data_dir, table, job, where=relevant, order_by=order_by, min_batches=min_batches)
+    relevant = history if rule.flags_too_few else history.where(F.col("event_type") == rule.event_type)
+    replay_in_order(relevant, table, partial(detection.watch_rule, store=store, rule=rule), F.col(time), span)
     return store.read(detection.windows_table(rule))
 
 
-def alert_detection_stream(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def alert_detection_stream(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, span: timedelta = BATCH_SPAN
+) -> DataFrame:
     """The alerts table that the live job builds from the raw messages."""
     store = Store.trial(spark)
-    job = partial(detection.detect_alerts, store=store, clock=lambda: as_of)
-    _replay(spark, data_dir, EVENT_MESSAGES, job, order_by=event_time_of(F.col("payload")), spread=True)
+    _replay_messages(spark, data_dir, partial(detection.detect_alerts, store=store, clock=lambda: as_of), span)
     alerts = rule_alerts(store.read(ALERTS))
     return alerts.select("alert_type", *ACCOUNT_WINDOW, "event_count", "risk_score", "severity", "status")
 
@@ -75,15 +84,15 @@ FROM ({FLAGGED_MESSAGES_SQL})
 """
 
 
-def incident_alerts_late_stream(spark: SparkSession, data_dir: str, min_batches: int = 3) -> DataFrame:
+def incident_alerts_late_stream(spark: SparkSession, data_dir: str, span: timedelta = BATCH_SPAN / 2) -> DataFrame:
     """Error bursts as detected live from events in arrival order, where very late events may be dropped."""
-    flagged = _watch(spark, data_dir, INCIDENT, F.col("received_at"), min_batches)
+    flagged = _watch(spark, data_dir, INCIDENT, "received_at", span)
     return flagged.selectExpr(*ACCOUNT_WINDOW, "event_count AS error_count", "risk_score", "severity")
 
 
-def support_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def support_alerts_stream(spark: SparkSession, data_dir: str, span: timedelta = BATCH_SPAN) -> DataFrame:
     """Ticket bursts, raised at the third ticket of a day and updated as more follow."""
-    flagged = _watch(spark, data_dir, SUPPORT, F.col("event_ts"))
+    flagged = _watch(spark, data_dir, SUPPORT, "event_ts", span)
     counts = ("event_count AS ticket_count", "max_open_hours")
     return flagged.selectExpr(*ACCOUNT_WINDOW, *counts, "risk_score", "severity")
 
@@ -91,9 +100,9 @@ def support_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_SUPPORT_ALERTS_SQL = f"SELECT * EXCLUDE (max_severity, worst_severity) FROM ({SUPPORT_ALERTS_SQL})"
 
 
-def silent_churn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_churn_stream(spark: SparkSession, data_dir: str, span: timedelta = BATCH_SPAN) -> DataFrame:
     """Weeks of few logins, raised only once they have ended, so that no active customer is flagged early."""
-    flagged = _watch(spark, data_dir, SILENT_CHURN, F.col("event_ts"))
+    flagged = _watch(spark, data_dir, SILENT_CHURN, "event_ts", span)
     return flagged.selectExpr(
         *ACCOUNT_WINDOW, "event_count AS login_count", "avg_features_used", "risk_score", "severity"
     )
@@ -105,11 +114,11 @@ WHERE window_end + INTERVAL 5 MINUTES <= ({NEWEST_EVENT_SQL})
 """
 
 
-def inactivity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_stream(spark: SparkSession, data_dir: str, span: timedelta = BATCH_SPAN) -> DataFrame:
     """A signal for each time that a customer was completely silent for seven days."""
-    store = Store.trial(spark)
+    store, table = Store.trial(spark), CUSTOMER_EVENTS.only("customer_id", "event_ts")
     job = partial(events.signal_silences, store=store)
-    _replay(spark, data_dir, CUSTOMER_EVENTS.only("customer_id", "event_ts"), job, order_by=F.col("event_ts"))
+    replay_in_order(read_table(spark, data_dir, table), table, job, F.col("event_ts"), span)
     return store.read(SILENCES)
 
 
@@ -121,11 +130,10 @@ QUALIFY coalesce(lead(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts
 """
 
 
-def event_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedupe_stream(spark: SparkSession, data_dir: str, span: timedelta = BATCH_SPAN) -> DataFrame:
     """The events with the copies that retries delivered removed, before they can inflate a count."""
     store = Store.trial(spark)
-    job = partial(events.remove_copies, store=store)
-    _replay(spark, data_dir, EVENT_MESSAGES, job, order_by=event_time_of(F.col("payload")), spread=True)
+    _replay_messages(spark, data_dir, partial(events.remove_copies, store=store), span)
     return store.read(UNIQUE_EVENTS).select("event_id", "customer_id", "event_type", "event_ts")
 
 

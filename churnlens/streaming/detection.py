@@ -6,9 +6,10 @@ whenever it grows. A window with too few may yet fill up, so it is emitted once,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions import scoring
 from churnlens.functions.scoring import DEFAULT_BANDS, SeverityBands
-from churnlens.functions.times import from_instant, utc_now
+from churnlens.functions.times import utc_now
 from churnlens.operators.messages import accepted_events, decode_messages, rejected_messages, without_usable_payloads
 from churnlens.operators.rules import ACCOUNT, ALL_RULES, Rule, evidence_column, fields_read_by, flag_and_score
 from churnlens.plans.alerts import record_flagged_windows
@@ -29,20 +30,21 @@ from churnlens.streaming.running import (
     StreamOptions,
     cached,
     following,
+    real_time,
     start_stream,
     with_watermark,
 )
 from churnlens.tables import DECODED_MESSAGES, FLAGGED_WINDOWS, QUARANTINED_MESSAGES, Table
 
 
-def _in_windows(events: DataFrame, rule: Rule) -> DataFrame:
+def _in_windows(events: DataFrame, rule: Rule, grid: timedelta) -> DataFrame:
     is_counted = F.col("event_type") == rule.event_type
     if rule.flags_too_few:
         # A plain filter would run ahead of the watermark, and windows would never close once the
         # counted events stop. One that mentions the event time stays behind it.
         is_counted = F.when(is_counted, F.col("event_time")).isNotNull()
     return (
-        with_watermark(events)
+        with_watermark(events, grid)
         .where(is_counted)
         .select(
             F.window("event_time", f"{rule.length_seconds} seconds", f"{rule.slide_seconds} seconds"),
@@ -57,8 +59,9 @@ def _in_windows(events: DataFrame, rule: Rule) -> DataFrame:
 
 def flag_live_windows(events: DataFrame, rules: Sequence[Rule], bands: SeverityBands = DEFAULT_BANDS) -> DataFrame:
     """The flagged windows of a stream. Its state is a few numbers per open window, combined map-side."""
+    grid = timedelta(seconds=math.lcm(*(rule.slide_seconds for rule in rules)))
     totals = (
-        reduce(DataFrame.union, (_in_windows(events, rule) for rule in rules))
+        reduce(DataFrame.union, (_in_windows(events, rule, grid) for rule in rules))
         .groupBy("window", "alert_type", *ACCOUNT)
         .agg(
             F.count("*").alias("event_count"),
@@ -68,8 +71,8 @@ def flag_live_windows(events: DataFrame, rules: Sequence[Rule], bands: SeverityB
         )
     )
     finished = {
-        "window_start": from_instant(F.col("window.start")),
-        "window_end": from_instant(F.col("window.end")),
+        "window_start": real_time(F.col("window.start"), grid),
+        "window_end": real_time(F.col("window.end"), grid),
         "avg_features_used": scoring.rounded(F.col("avg_features_used")),
     }
     return flag_and_score(totals, rules, bands).withColumns(finished).drop("window")
@@ -115,16 +118,18 @@ def detect_alerts(
     rules: Sequence[Rule] = ALL_RULES,
     bands: SeverityBands = DEFAULT_BANDS,
     clock: Callable[[], datetime] = utc_now,
+    announce: bool = False,
 ) -> list[StreamingQuery]:
     """The live job: turn raw messages into stored alerts, and quarantine those that can't be used.
 
     One query reads and parses the topic. The others follow its narrow, exactly-once output.
+    With ``announce``, the ids of new and grown alerts are also logged in ``raised_alerts``.
     """
 
     def record(batch: DataFrame, _: int) -> None:
         with cached(batch) as flagged:
             if earliest_end := flagged.agg(F.min("window_end")).first()[0]:
-                record_flagged_windows(store, flagged, clock(), earliest_end)
+                record_flagged_windows(store, flagged, clock(), earliest_end, announce)
 
     def quarantine(batch: DataFrame, _: int) -> None:
         store.upsert(QUARANTINED_MESSAGES, batch)

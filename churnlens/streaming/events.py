@@ -47,6 +47,7 @@ def without_copies(events: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would shuffle all copies of an event to one task. An aggregation merges them
     map-side, and an event is new as long as the first and last batch that saw it are the same.
+    A batch is known by the time stamp in its checkpoint, which a restart or a clock set back leaves alone.
     """
     identity = ("event_id", "customer_id", "event_type")
     copy = F.struct(*(name for name in UNIQUE_EVENTS.columns if name not in identity))

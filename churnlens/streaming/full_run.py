@@ -14,7 +14,7 @@ from churnlens.sources.topics import stream_files
 from churnlens.streaming.detection import detect_alerts
 from churnlens.streaming.running import LIVE, StreamOptions, following
 from churnlens.streaming.upkeep import answer_new_alerts
-from churnlens.tables import ALERTS
+from churnlens.tables import RAISED_ALERTS
 
 
 def detect_and_answer(
@@ -27,7 +27,7 @@ def detect_and_answer(
 ) -> list[StreamingQuery]:
     """Raise alerts from raw messages and answer each as it is stored. A slow model never holds up detection."""
     check_models(drafters)
-    detecting = detect_alerts(messages, options, store=store, bands=bands)
+    detecting = detect_alerts(messages, options, store=store, bands=bands, announce=True)
     options = following(detecting, options)
-    new_alerts = stream_files(store.spark, store.path(ALERTS.name), ALERTS)
+    new_alerts = stream_files(store.spark, store.path(RAISED_ALERTS.name), RAISED_ALERTS)
     return [*detecting, *answer_new_alerts(new_alerts, options, store=store, drafters=drafters)]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions.times import to_instant
+from churnlens.functions.times import from_instant, to_instant
 from churnlens.operators.rules import ALLOWED_LATENESS, attributable
 from churnlens.sources.store import Store
 from churnlens.tables import Table
@@ -18,6 +20,10 @@ from churnlens.tables import Table
 # For queries that emit nothing when time passes: their old state can wait for the next batch of data.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A watermark starts at 1970 and would drop all earlier events. So streams run on a clock that is at least this far
+# ahead, which puts even year 1 after that start.
+_CLOCK_LEAD = timedelta(days=2000 * 365)
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -36,12 +42,30 @@ class StreamOptions:
 LIVE = StreamOptions()
 
 
-def with_watermark(events: DataFrame) -> DataFrame:
-    """The events that name a customer and a time, with the watermarked column ``event_time``."""
-    timed = attributable(events).withColumn("event_time", to_instant(F.col("event_ts")))
+def with_watermark(events: DataFrame, grid: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """The events that name a customer and a time, with that time on the stream's clock as watermarked ``event_time``.
+
+    The clock leads by a multiple of ``grid``, so that windows that slide by it keep their edges.
+    """
+    timed = attributable(events).withColumn("event_time", to_instant(F.col("event_ts") + _lead(grid)))
     return timed.withWatermark("event_time", f"{ALLOWED_LATENESS.total_seconds()} seconds")
 
 
+def real_time(stream_time: Column, grid: timedelta) -> Column:
+    """The UTC time that a time on the clock of `with_watermark` stands for."""
+    return from_instant(stream_time) - _lead(grid)
+
+
+def _lead(grid: timedelta) -> Column:
+    return F.expr(f"INTERVAL '{(_CLOCK_LEAD // grid + 1) * grid // timedelta(seconds=1)}' SECOND")
+
+
+def first_sightings(rows: DataFrame, key: Sequence[str], salt: Column, shares: int = 16) -> DataFrame:
+    """Each key of a stream once. A busy key's rows are first thinned out in several ``shares``, chosen by ``salt``."""
+    salted = rows.select(*key, F.pmod(F.xxhash64(salt), F.lit(shares)).alias("share"))
+    return salted.dropDuplicates().drop("share").dropDuplicates()
+
+
 def start_stream(
     rows: DataFrame,
     sink: Table | BatchSink,
@@ -74,14 +98,19 @@ def start_stream(
         return writer.outputMode(output_mode).option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
 
 
-def append_once(store: Store, table: Table, rows: DataFrame, batch_number: int) -> None:
-    """Append a batch to a table that only this stream writes, unless it was appended before a restart."""
+def write_once(write: Callable, store: Store, table: Table, rows: DataFrame, batch_number: int) -> None:
+    """Apply ``Store.append`` or ``Store.replace`` to a table that only this stream writes, once for each batch."""
     token = f"batch{batch_number}"
     if store.was_written(table, token):
         # A stateful query saves its state only if the batch is computed in full.
         rows.write.format("noop").mode("append").save()
     else:
-        store.append(table, rows, token)
+        write(store, table, rows, token)
+        store.fold(table)
+
+
+append_once = partial(write_once, Store.append)
+replace_once = partial(write_once, Store.replace)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

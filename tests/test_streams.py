@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from churnlens import tables
 from churnlens.operators.alerts import rule_alerts
+from churnlens.operators.detection import flag_windows
 from churnlens.operators.messages import event_time_of
 from churnlens.operators.rules import ACCOUNT, INCIDENT, SILENT_CHURN, SUPPORT
 from churnlens.plans.customers import set_up_store
 from churnlens.plans.reviews import close_resolved_alerts
 from churnlens.queries import streams
 from churnlens.queries.delivery import DECODED_MESSAGES_SQL, QUARANTINED_MESSAGES_SQL
-from churnlens.sources.files import table_path
+from churnlens.queries.drafting import stand_in_drafters
+from churnlens.sources.files import read_table
 from churnlens.streaming import detection, events, upkeep
-from churnlens.streaming.replay import replay
+from churnlens.streaming.full_run import detect_and_answer
+from churnlens.streaming.replay import replay_in_order
 from churnlens.tables import (
     ALERTS,
     CUSTOMER_EVENTS,
@@ -129,7 +132,7 @@ def test_a_late_error_counts_only_in_windows_that_are_still_open(store):
     assert state_rows(query) == 6
 
 
-def test_arrival_order_loses_only_late_errors(spark, odd, odd_dir):
+def test_arrival_order_loses_only_late_errors(spark, settings, odd, odd_dir):
     timed = [row for row in odd["customer_events"] if row["event_ts"]]
     on_time, in_all = Counter(), Counter()
     for row in timed:
@@ -141,7 +144,9 @@ def test_arrival_order_loses_only_late_errors(spark, odd, odd_dir):
                 in_all[window] += 1
                 on_time[window] += newest - row["event_ts"] <= timedelta(minutes=5)
 
-    flagged = rows_of(streams.incident_alerts_late_stream(spark, odd_dir, min_batches=6))
+    flagged = rows_of(streams.incident_alerts_late_stream(spark, odd_dir, span=WEEK))
+    settings({"spark.sql.shuffle.partitions": 1, "spark.sql.files.maxPartitionBytes": "4k"})
+    assert bag(streams.incident_alerts_late_stream(spark, odd_dir, span=WEEK)) == bag(flagged)
     counts = {tuple(row[name] for name in (*ACCOUNT, "window_start")): row["error_count"] for row in flagged}
     assert len(counts) == len(flagged) > 0
     assert all(max(5, on_time[window]) <= count <= in_all[window] for window, count in counts.items())
@@ -221,10 +226,48 @@ def test_a_late_approval_voids_the_edit_that_followed_it(spark, store):
         assert bag(store.read(INTERVENTIONS), "status", "action") == {state: 1}
 
 
-def test_replay_cuts_history_into_ordered_batches(spark, odd_dir, store):
-    job = partial(events.remove_copies, store=store)
-    path = table_path(odd_dir, EVENT_MESSAGES)
-    replay(spark, path, EVENT_MESSAGES, job, order_by=event_time_of(F.col("payload")), min_batches=5)
-    assert len(list(Path(store.path(tables.UNIQUE_EVENTS.name)).iterdir())) == 5
+def test_replay_starts_the_job_once_and_gives_it_one_batch_per_span(spark, odd_dir, store):
+    starts = []
+
+    def job(messages, options):
+        starts.append(options)
+        return events.remove_copies(messages, options, store=store)
+
+    messages = read_table(spark, odd_dir, EVENT_MESSAGES).repartition(3)
+    replay_in_order(messages, EVENT_MESSAGES, job, event_time_of(F.col("payload")), WEEK)
+    times = run_sql(odd_dir, f"SELECT event_ts FROM ({DECODED_MESSAGES_SQL})")["event_ts"].drop_null().to_pylist()
+    weeks = {(time - datetime.min) // WEEK for time in times}
+    assert len(starts) == 1 and len(list(Path(store.path(tables.UNIQUE_EVENTS.name)).iterdir())) == len(weeks) >= 5
     assert_matches_sql(store.read(tables.UNIQUE_EVENTS), odd_dir, streams.UNIQUE_EVENTS_SQL)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+EARLY_TIMES = [datetime(1900, 1, 1), datetime(1969, 12, 1, 7, 30), datetime(1970, 1, 1)]
+
+
+@pytest.mark.parametrize("rule", [INCIDENT, SUPPORT, SILENT_CHURN], ids=lambda rule: rule.alert_type)
+def test_rules_count_events_from_1970_and_before(spark, store, rule):
+    rows = [event(rule.event_type, time) for time in EARLY_TIMES] * rule.threshold + [event("other", NOW)]
+    Feed(store, CUSTOMER_EVENTS, detection.watch_rule, rule=rule).send(rows)
+    columns = ("window_start", "window_end", "event_count")
+    expected = bag(flag_windows(frame(spark, CUSTOMER_EVENTS, rows), [rule]), *columns)
+    assert len(expected) == 3 * (rule.length // rule.slide)
+    assert bag(store.read(detection.windows_table(rule)), *columns) == expected
+
+
+def test_events_from_1970_and_before_are_kept_once(store):
+    payload = '{{"event_id": "a", "customer_id": "C", "event_type": "login", "timestamp": "{}Z"}}'
+    rows = [{"message_id": at, "payload": payload.format(time.isoformat())} for at, time in enumerate(EARLY_TIMES * 2)]
+    Feed(store, EVENT_MESSAGES, events.remove_copies).send(rows)
+    assert bag(store.read(tables.UNIQUE_EVENTS), "event_ts") == {(time,): 1 for time in EARLY_TIMES}
+
+
+def test_compacting_the_alerts_streams_none_of_them_again(spark, odd_store):
+    odd_store.replace(ALERTS, ALERTS.empty(spark))
+    odd_store.replace(INTERVENTIONS, INTERVENTIONS.empty(spark))
+    odd_store.replace(CUSTOMERS, frame(spark, CUSTOMERS, [{"id": "C", "name": "Plain Ltd", "plan": "pro", "mrr": 1}]))
+    feed = Feed(odd_store, EVENT_MESSAGES, detect_and_answer, drafters=stand_in_drafters(odd_store)[:1])
+    feed.send(errors(5, 0))
+    assert bag(odd_store.read(ALERTS), "status") == {("closed",): 6}
+    odd_store.compact(ALERTS)
+    assert not any(progress["numInputRows"] for query in feed.run() for progress in query.recentProgress)
