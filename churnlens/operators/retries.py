@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ GIVEN_UP = "failed_permanent"
 
 RESEND_BATCH_SIZE = 200
 
-# This many failed sends make an outage, and this many minutes without one end it.
+# With no stray failures around, this many failed sends make an outage and this many minutes without one end it.
 OUTAGE_FAILURES = 5
 OUTAGE_QUIET_MINUTES = 5
+# The usual rate of failures is judged over at least this many hours, so that an outage alone never sets it.
+BACKGROUND_HOURS = 7 * 24
 
 
 def is_resendable(max_attempts: int = MAX_ATTEMPTS) -> Column:
@@ -34,12 +38,19 @@ def first_failures(reports: DataFrame) -> DataFrame:
     )
 
 
-def buffer_rows(events: DataFrame, failures: DataFrame) -> DataFrame:
-    """A new pending buffer row, without an id yet, for every event row that is among the ``first_failures``."""
-    return events.join(measured(failures), "event_id").select(
+def buffer_rows(events: DataFrame, failures: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
+    """A new pending buffer row, without an id yet, for every event row that is among the ``first_failures``.
+
+    Each row of ``waiting`` cancels one copy of the very same event; sharing its id is not enough.
+    """
+    failures, event = measured(failures), encode_event().alias("event_json")
+    failed = events.join(failures, "event_id").select("event_id", "customer_id", event, "failure")
+    if waiting is not None:
+        failed = failed.exceptAll(waiting.join(failures, "event_id").select(failed.columns))
+    return failed.select(
         "event_id",
         "customer_id",
-        encode_event().alias("event_json"),
+        "event_json",
         F.col("failure.reported_at").alias("buffered_at"),
         F.lit(0).alias("attempts"),
         F.lit("pending").alias("status"),
@@ -59,7 +70,10 @@ def status_counts(buffer: DataFrame) -> DataFrame:
 def outages(
     buffer: DataFrame, min_failures: int = OUTAGE_FAILURES, quiet_minutes: int = OUTAGE_QUIET_MINUTES
 ) -> DataFrame:
-    """The stretches in which sends kept failing, each ended by ``quiet_minutes`` whole minutes without a failure.
+    """The stretches in which sends kept failing, each ended by ``quiet_minutes`` whole minutes that were not failing.
+
+    A minute is failing if it has more failures than the usual trickle could explain, and an outage has at least
+    ``min_failures`` times as many as that takes. So stray failures make no outage, however great the volume.
 
     Failures are totalled per minute first, so the rows that are put in order are bounded by the calendar.
     """
@@ -69,9 +83,11 @@ def outages(
         F.count("*").alias("failed_sends"),
         F.count_if(F.col("status") == GIVEN_UP).alias("given_up"),
     )
-    in_order = Window.orderBy("minute")
+    minutes = measured(minutes)
+    failing, in_order = _failing_level(minutes), Window.orderBy("minute")
     return (
-        minutes.withColumn("follows_quiet", F.col("minute") - F.lag("minute").over(in_order) > quiet_minutes)
+        minutes.where(F.col("failed_sends") >= failing)
+        .withColumn("follows_quiet", F.col("minute") - F.lag("minute").over(in_order) > quiet_minutes)
         .withColumn("outage", F.count_if("follows_quiet").over(in_order))
         .groupBy("outage")
         .agg(
@@ -80,11 +96,20 @@ def outages(
             F.sum("failed_sends").alias("failed_sends"),
             F.sum("given_up").alias("given_up"),
         )
-        .where(F.col("failed_sends") >= min_failures)
+        .where(F.col("failed_sends") >= min_failures * failing)
         .drop("outage")
     )
 
 
+def _failing_level(minutes: DataFrame) -> int:
+    """A number of failures that, at the rate of the median hour, chance gives under one minute in a hundred."""
+    hours = minutes.groupBy(F.floor(F.col("minute") / 60).alias("hour")).agg(F.sum("failed_sends").alias("failures"))
+    span = hours.agg(F.max("hour") - F.min("hour") + 1).first()[0] or 0
+    median = hours.orderBy(F.desc("failures")).offset(max(span, BACKGROUND_HOURS) // 2).first()
+    rate = median.failures / 60 if median else 0
+    return math.floor(rate + 4 * math.sqrt(rate) + 1.6)
+
+
 def _unapplied(reports: DataFrame, buffer: DataFrame) -> DataFrame:
     applied = buffer.where("last_report_id IS NOT NULL").select("id", "last_reported_at", "last_report_id")
     was_applied = F.expr("buffer_id = id AND (reported_at, report_id) <= (last_reported_at, last_report_id)")

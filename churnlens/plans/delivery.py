@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.times import format_iso, moment
 from churnlens.operators import retries
+from churnlens.operators.keys import nth_id
 from churnlens.operators.messages import decode_messages, encode_event, rejected_messages
 from churnlens.operators.ordering import number_rows
 from churnlens.session import run_together
@@ -32,38 +33,45 @@ def publish_events(
     as_of: datetime,
     partitions: int = TOPIC_PARTITIONS,
     topic: KafkaTopic | None = None,
+    load: str | None = None,
 ) -> None:
     """Publish events as JSON keyed by customer, to ``topic`` or else to the store's message folder.
 
     An event whose send is reported as failed goes to the retry buffer instead, and one without a
-    customer is set aside.
+    customer is set aside. Every row of every call goes to exactly one of the three, whatever the store
+    holds. Name the ``load``, in letters and digits, and a rerun skips each table that already has it.
     """
+    addressed, failures = events.where("customer_id IS NOT NULL"), retries.first_failures(reports)
 
     def publish() -> None:
-        failed_ids = measured(retries.first_failures(reports).select("event_id"))
-        delivered = events.where("customer_id IS NOT NULL").join(failed_ids, "event_id", "left_anti")
+        delivered = addressed.join(measured(failures.select("event_id")), "event_id", "left_anti")
         if topic is None:
             content = {"payload": encode_event(), "wire_time": format_iso(F.col("event_ts"))}
-            _append_messages(store, delivered, content, as_of, partitions)
+            _append_messages(store, delivered, content, as_of, partitions, load)
         else:
             topic.send(delivered.select(F.col("customer_id").alias("msg_key"), encode_event().alias("payload")))
 
-    run_together(
-        store.spark,
-        publish,
-        lambda: capture_failed_sends(store, events, reports),
-        lambda: store.append(UNADDRESSED_EVENTS, events.where("customer_id IS NULL")),
+    steps = (
+        (PUBLISHED_MESSAGES, publish),
+        (EVENT_BUFFER, lambda: _append_to_buffer(store, retries.buffer_rows(addressed, failures), load)),
+        (UNADDRESSED_EVENTS, lambda: store.append(UNADDRESSED_EVENTS, events.where("customer_id IS NULL"), load)),
     )
+    if load is not None and not load.isalnum():
+        raise ValueError("the name of a load may hold only letters and digits")
+    run_together(store.spark, *(step for table, step in steps if load is None or not store.was_written(table, load)))
 
 
 def capture_failed_sends(store: Store, events: DataFrame, reports: DataFrame) -> None:
-    """Add the events whose first send failed to the retry buffer, unless they wait there already."""
-    waiting = store.read(EVENT_BUFFER).select("event_id").distinct()
-    failures = retries.first_failures(reports).join(waiting, "event_id", "left_anti")
-    numbered = number_rows(retries.buffer_rows(events.where("customer_id IS NOT NULL"), failures), "number")
+    """Add the event rows whose first send failed to the retry buffer, but for the copies that wait there already."""
+    addressed = events.where("customer_id IS NOT NULL")
+    _append_to_buffer(store, retries.buffer_rows(addressed, retries.first_failures(reports), store.read(EVENT_BUFFER)))
+
+
+def _append_to_buffer(store: Store, rows: DataFrame, load: str | None = None) -> None:
     # Reports name buffer rows by id, so the id of a delivered row must never be used again.
-    after_id = max(store.highest_id(EVENT_BUFFER), store.highest_id(PUBLISHED_MESSAGES, "buffer_id"))
-    store.append(EVENT_BUFFER, numbered.withColumn("id", F.col("number") + after_id))
+    free_ids = store.free_ids(EVENT_BUFFER, avoiding=store.read(PUBLISHED_MESSAGES).select("buffer_id"))
+    numbered = number_rows(rows, "number")
+    store.append(EVENT_BUFFER, numbered.withColumn("id", nth_id(free_ids, F.col("number") - 1)), load)
 
 
 def drain_buffer(
@@ -72,30 +80,34 @@ def drain_buffer(
     as_of: datetime,
     max_attempts: int = retries.MAX_ATTEMPTS,
     partitions: int = TOPIC_PARTITIONS,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Apply the results of resends: delivered rows become messages and leave the buffer.
 
-    Returns every row's final state. Messages are written first and remember their buffer row, so a
-    stop between the two writes neither loses nor doubles one.
+    Returns every row's final state. Messages are sent to ``topic``, if there is one, and then written
+    to the store's message folder, where they remember their buffer row. Only then does the row leave.
+    So no stop loses a message, and only one between sending and writing can send it twice.
     """
     settled = materialize(retries.settle(store.read(EVENT_BUFFER), reports, max_attempts))
     is_delivered = F.col("status").eqNullSafe("delivered") & F.isnotnull("last_report_id")
     written = store.read(PUBLISHED_MESSAGES).select("buffer_id")
     unwritten = settled.where(is_delivered).withColumnRenamed("id", "buffer_id").join(written, "buffer_id", "left_anti")
+    if topic is not None and not unwritten.isEmpty():
+        topic.send(unwritten.selectExpr("customer_id AS msg_key", "event_json AS payload"))
     _append_messages(store, unwritten, {"payload": F.col("event_json")}, as_of, partitions)
     store.replace(EVENT_BUFFER, settled.where(~is_delivered))
     return settled
 
 
 def _append_messages(
-    store: Store, rows: DataFrame, content: dict[str, Column], as_of: datetime, partitions: int
+    store: Store, rows: DataFrame, content: dict[str, Column], as_of: datetime, partitions: int, load: str | None = None
 ) -> None:
     """Write each customer's messages side by side in one partition folder.
 
     Rebalancing, unlike repartitioning, lets a very busy customer fill several files in parallel.
     """
     message = {
-        "message_id": F.monotonically_increasing_id() + (store.highest_id(PUBLISHED_MESSAGES, "message_id") + 1),
+        "message_id": nth_id(store.free_ids(PUBLISHED_MESSAGES, "message_id"), F.col("place")),
         "msg_key": F.col("customer_id"),
         **content,
         "received_at": moment(as_of),
@@ -104,5 +116,6 @@ def _append_messages(
         rows.hint("rebalance", "customer_id")
         .withColumn("topic_partition", F.pmod(F.hash("customer_id"), F.lit(partitions)))
         .sortWithinPartitions("topic_partition", "customer_id")
+        .withColumn("place", F.monotonically_increasing_id())
     )
-    store.append(PUBLISHED_MESSAGES, grouped.withColumns(message))
+    store.append(PUBLISHED_MESSAGES, grouped.withColumns(message), load)

@@ -146,14 +146,22 @@ def broker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROKER_OUTAGES_SQL = """
-WITH marked AS (
+WITH hours AS (
+    SELECT date_trunc('hour', buffered_at) AS hour, count(*) AS failures FROM event_buffer GROUP BY ALL
+), background AS (
+    SELECT greatest(date_diff('hour', min(hour), max(hour)) + 1, 168) // 2 + 1 AS middle,
+           coalesce(list(failures ORDER BY failures DESC)[middle], 0) / 60 AS rate,
+           floor(rate + 4 * sqrt(rate) + 1.6) AS failing
+    FROM hours
+), marked AS (
     SELECT *, date_diff('minute', lag(buffered_at) OVER (ORDER BY buffered_at), buffered_at) > 5 AS opens
-    FROM event_buffer
+    FROM (FROM event_buffer, background
+          QUALIFY count(*) OVER (PARTITION BY date_trunc('minute', buffered_at)) >= failing)
 )
 SELECT min(buffered_at) AS first_failure, max(buffered_at) AS last_failure, count(*) AS failed_sends,
        count(*) FILTER (status = 'failed_permanent') AS given_up
 FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY buffered_at) AS outage FROM marked)
-GROUP BY outage HAVING failed_sends >= 5
+GROUP BY outage, failing HAVING failed_sends >= 5 * failing
 """
 
 

@@ -39,20 +39,27 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """New messages, as ``event_messages`` rows. Offsets that retention has removed are skipped."""
-        settings = {
+        return messages_from_records(spark.readStream.load(format="kafka", **self._reading(spark, "latest")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds, as ``event_messages`` rows."""
+        return messages_from_records(spark.read.load(format="kafka", **self._reading(spark, "earliest")))
+
+    def send(self, messages: DataFrame) -> None:
+        """Send (``msg_key``, ``payload``) rows, each at least once."""
+        settings = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
+        messages.selectExpr("msg_key AS key", "payload AS value").write.save(format="kafka", **settings)
+
+    def _reading(self, spark: SparkSession, start: str) -> dict:
+        return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": "latest",
+            "startingOffsets": start,
             "failOnDataLoss": "false",
             # Messages are keyed by customer, so a busy customer's partition is divided among tasks.
             "minPartitions": spark.sparkContext.defaultParallelism,
+            **self.options,
         }
-        return messages_from_records(spark.readStream.load(format="kafka", **(settings | dict(self.options))))
-
-    def send(self, messages: DataFrame) -> None:
-        """Send (``msg_key``, ``payload``) rows, each at least once."""
-        settings = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
-        messages.selectExpr("msg_key AS key", "payload AS value").write.save(format="kafka", **settings)
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 import json
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 
+from churnlens.operators import retries
 from churnlens.plans import delivery
 from churnlens.queries.delivery import SETTLED_BUFFER_SQL, event_publish, retry_capture
+from churnlens.sources.topics import KafkaTopic
 from churnlens.tables import CUSTOMER_EVENTS, DELIVERY_REPORTS, EVENT_BUFFER, PUBLISHED_MESSAGES, UNADDRESSED_EVENTS
 from tests.helpers import NOW, assert_matches_sql, bag, by, frame, in_thirds, rows_of, run_sql, stop_before_writing
 
@@ -112,3 +117,56 @@ def test_the_twentieth_failure_is_the_last(spark, store, attempts, results, expe
     ]
     settled = delivery.drain_buffer(store, frame(spark, DELIVERY_REPORTS, reports), NOW)
     assert bag(settled, "status", "attempts", "last_error") == {expected: 1}
+
+
+def failed_once(spark, customers):
+    events = [{"event_id": "shared", "customer_id": customer} for customer in customers]
+    report = {"report_id": 1, "event_id": "shared", "delivered": False, "reported_at": NOW}
+    return frame(spark, CUSTOMER_EVENTS, events), frame(spark, DELIVERY_REPORTS, [report])
+
+
+def test_loads_that_share_a_failed_id_lose_no_row_and_a_named_load_is_stored_once(spark, store):
+    for customers, load in [("A", "first"), ("AB", "second"), ("AB", "second"), ("B", None)]:
+        delivery.publish_events(store, *failed_once(spark, customers), NOW, load=load)
+    assert bag(by("id", store.read(EVENT_BUFFER)).values(), "customer_id") == {("A",): 2, ("B",): 2}
+    assert store.read(PUBLISHED_MESSAGES).isEmpty()
+
+
+def test_capturing_tells_rows_apart_by_their_content_and_gives_them_unused_ids(spark, store):
+    store.replace(EVENT_BUFFER, frame(spark, EVENT_BUFFER, [{"id": 2**62 - 1}, {"id": 2**62}]))
+    for customers in ("A", "AAB"):
+        delivery.capture_failed_sends(store, *failed_once(spark, customers))
+    assert bag(by("id", store.read(EVENT_BUFFER)).values(), "customer_id") == {("A",): 2, ("B",): 1, (None,): 2}
+
+
+def test_a_topic_receives_the_drained_rows_once(odd, odd_store):
+    topic = MagicMock()
+    with stop_before_writing(EVENT_BUFFER):
+        delivery.drain_buffer(odd_store, odd_store.read(DELIVERY_REPORTS), NOW, topic=topic)
+    delivery.drain_buffer(odd_store, odd_store.read(DELIVERY_REPORTS), NOW, topic=topic)
+    remaining = by("id", odd_store.read(EVENT_BUFFER))
+    delivered = [row for row in odd["event_buffer"] if row["id"] not in remaining]
+    (call,) = topic.send.call_args_list
+    assert bag(call.args[0], "msg_key", "payload") == bag(delivered, "customer_id", "event_json")
+
+
+def test_a_kafka_topic_is_read_and_written_with_its_options():
+    topic, session, messages = KafkaTopic("broker:9092", "events", {"failOnDataLoss": "true"}), MagicMock(), MagicMock()
+    topic.stream(session), topic.read(session), topic.send(messages)
+    shared = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "failOnDataLoss": "true"}
+    reading = {**shared, "subscribe": "events", "minPartitions": session.sparkContext.defaultParallelism}
+    session.readStream.load.assert_called_once_with(**reading, startingOffsets="latest")
+    session.read.load.assert_called_once_with(**reading, startingOffsets="earliest")
+    messages.selectExpr.assert_called_once_with("msg_key AS key", "payload AS value")
+    messages.selectExpr().write.save.assert_called_once_with(**shared, topic="events")
+
+
+@pytest.mark.parametrize("volume", [1, 10, 100, 1000])
+def test_four_outages_stay_four_however_many_stray_failures_surround_them(spark, volume):
+    rng, starts = random.Random(volume), [NOW + timedelta(days=day) for day in (3, 9, 20, 31)]
+    strays = [NOW + timedelta(days=35 * rng.random()) for _ in range(50 * volume)]
+    failures = [start + timedelta(minutes=10 * rng.random()) for start in starts for _ in range(20 * volume)]
+    found = rows_of(retries.outages(frame(spark, EVENT_BUFFER, ({"buffered_at": time} for time in strays + failures))))
+    edges = sorted((outage["first_failure"], outage["last_failure"]) for outage in found)
+    for start, (first, last) in zip(starts, edges, strict=True):
+        assert abs(first - start) < timedelta(minutes=7) and last - first < timedelta(minutes=20)
