@@ -9,7 +9,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +18,11 @@ from churnlens.functions.scoring import DEFAULT_BANDS, SeverityBands
 from churnlens.functions.times import as_utc, utc_now
 from churnlens.models.embedding import STAND_IN_EMBEDDER, EmbeddingModel, HashedWords, SentenceModel
 from churnlens.models.language import STAND_IN_ADVISER, STAND_IN_OUTREACH, ChatEndpoint, LanguageModel
+from churnlens.operators.follow_up import LOGIN_PAUSE
 from churnlens.operators.inference import CallLimits
 from churnlens.plans import alerts, customers, dashboard, delivery, drafting, imports, knowledge, predictions, reviews
 from churnlens.plans.full_run import run_once
+from churnlens.plans.recovery import recover_from_outage
 from churnlens.session import build_session
 from churnlens.sources.database import Database
 from churnlens.sources.files import read_path
@@ -79,12 +81,12 @@ MODELS = {
     "--use-stored-vectors": {"action": "store_true", "help": "the stored vectors come from --embedder"},
     **EMBEDDER,
 }
-DATABASE = {
+CONNECTION = {
     "--url": {"required": True, "help": "JDBC address"},
     "--user": {"help": f"its password is read from {PASSWORD_VARIABLE}"},
-    "--database-table": {"required": True},
     "--connections": {"type": int, "default": Database.connections},
 }
+DATABASE = {**CONNECTION, "--database-table": {"required": True}}
 TABLE = {"--table": {"required": True, "choices": sorted(TABLES), "metavar": "NAME"}}
 OUTPUT = {"--output": {"help": "new Parquet folder for the result; without it the first rows are shown"}}
 
@@ -216,24 +218,66 @@ def import_table(run: Run) -> None:
     imports.import_table(run.store, run.database(), run.options.database_table, TABLES[run.options.table])
 
 
+@command(
+    STORE,
+    AS_OF,
+    CONNECTION,
+    {
+        "--actions": _path("review actions", required=False),
+        "--requests": _path("intervention requests", required=False),
+        "--alerts-table": {"default": tables.ALERTS.name},
+        "--interventions-table": {"default": tables.INTERVENTIONS.name},
+    },
+)
+def write_back(run: Run) -> None:
+    """Apply reviews and requests, and carry every changed alert and intervention back into the database."""
+    options = run.options
+    changes = run.read(options.actions, tables.REVIEW_ACTIONS), run.read(options.requests, tables.INTERVENTION_REQUESTS)
+    names = options.alerts_table, options.interventions_table
+    imports.write_back(run.store, run.database(), *changes, run.as_of, *names)
+
+
 @command(STORE, AS_OF, {"--feed": _path("account records")})
 def load_customers(run: Run) -> None:
     """Merge account changes into the customers table."""
     customers.load_customers(run.store, run.read(run.options.feed, tables.CUSTOMER_FEED), run.as_of)
 
 
-@command(STORE, AS_OF, KAFKA, {"--events": _path("events"), "--reports": _path("delivery reports", required=False)})
+@command(
+    STORE,
+    AS_OF,
+    KAFKA,
+    {
+        "--events": _path("events"),
+        "--reports": _path("delivery reports", required=False),
+        "--load": {"help": "a name for these events, under which a rerun stores nothing twice"},
+    },
+)
 def publish(run: Run) -> None:
     """Publish events as JSON messages, buffering the sends that failed."""
     rows = run.read(run.options.events, tables.CUSTOMER_EVENTS)
     reports = run.read(run.options.reports, tables.DELIVERY_REPORTS)
-    delivery.publish_events(run.store, rows, reports, run.as_of, topic=run.topic())
+    delivery.publish_events(run.store, rows, reports, run.as_of, topic=run.topic(), load=run.options.load)
 
 
-@command(STORE, AS_OF, {"--reports": _path("delivery reports")})
+@command(STORE, AS_OF, KAFKA, {"--reports": _path("delivery reports")})
 def drain_buffer(run: Run) -> None:
-    """Settle the retry buffer with the results of its resends."""
-    delivery.drain_buffer(run.store, run.read(run.options.reports, tables.DELIVERY_REPORTS), run.as_of)
+    """Resend buffered events and settle the retry buffer."""
+    reports = run.read(run.options.reports, tables.DELIVERY_REPORTS)
+    delivery.drain_buffer(run.store, reports, run.as_of, topic=run.topic())
+
+
+@command(
+    STORE,
+    AS_OF,
+    BANDS,
+    KAFKA,
+    {"--reports": _path("delivery reports"), "--since": {"type": _time, "help": "the topic is complete from then on"}},
+)
+def recover(run: Run) -> None:
+    """Resend buffered events after an outage, and repair the alerts that were raised without them."""
+    reports = run.read(run.options.reports, tables.DELIVERY_REPORTS)
+    recover_from_outage(run.store, reports, run.as_of, run.topic(), run.options.since, bands=run.bands())
 
 
 @command(STORE, AS_OF, BANDS, {"--events": _path("events")})
@@ -294,10 +338,27 @@ def run_all(run: Run) -> None:
     run_once(run.store, messages, run.drafters(), run.as_of, bands=run.bands())
 
 
-@command(STORE, AS_OF, {"--proposals": _path("alert_id, action, ai_reasoning and approved_by")})
+@command(STORE, AS_OF, {"--requests": _path("intervention requests")})
 def create_interventions(run: Run) -> None:
     """Queue interventions that were written elsewhere for review."""
-    reviews.create_interventions(run.store, run.read(run.options.proposals, tables.PROPOSED_INTERVENTIONS), run.as_of)
+    reviews.create_interventions(run.store, run.read(run.options.requests, tables.INTERVENTION_REQUESTS), run.as_of)
+
+
+@command(
+    STORE,
+    AS_OF,
+    {"--events": _path("events"), "--pause-hours": {"type": float, "default": LOGIN_PAUSE / timedelta(hours=1)}},
+)
+def escalate(run: Run) -> None:
+    """Raise a high alert for customers who ignored an automatic message, hit an error and stopped logging in."""
+    history = run.read(run.options.events, tables.CUSTOMER_EVENTS)
+    alerts.escalate_unanswered(run.store, history, run.as_of, timedelta(hours=run.options.pause_hours))
+
+
+@command(STORE, OUTPUT, {"--events": _path("events")})
+def measure_reengagement(run: Run) -> None:
+    """Compare logins before and after each approved intervention."""
+    run.deliver(reviews.measure_reengagement(run.store, run.read(run.options.events, tables.CUSTOMER_EVENTS)))
 
 
 @command(STORE, {"--actions": _path("review actions")})
@@ -393,7 +454,7 @@ def stream_figures(run: Run) -> None:
 
 @command(STORE, TRIGGER, DATABASE, {"--source": _path("alerts")})
 def stream_to_database(run: Run) -> None:
-    """Insert each alert once into a relational database."""
+    """Keep each alert's row in a relational database current."""
     run.follow(tables.ALERTS, upkeep.deliver_alerts, database=run.database(), table_name=run.options.database_table)
 
 

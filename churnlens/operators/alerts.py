@@ -31,37 +31,59 @@ _WINDOW_KEY = ("window_start", "alert_type", "customer_id", *_SEEN_AS.values())
 _EVIDENCE = ("event_count", "worst_severity", "max_severity", "error_types", "max_open_hours", "avg_features_used")
 
 
-def alerts_from_requests(alerts: DataFrame, valid_requests: DataFrame, after_id: int, as_of: datetime) -> DataFrame:
+def alerts_from_requests(alerts: DataFrame, valid_requests: DataFrame, free_ids: range, as_of: datetime) -> DataFrame:
     """A new open alert for each request that ``alerts`` does not answer yet."""
     fresh = valid_requests.join(alerts.select("request_id"), "request_id", "left_anti")
-    numbered = with_new_ids(fresh, ["request_id"], after_id)
+    numbered = with_new_ids(fresh, ["request_id"], free_ids)
     return numbered.withColumns({"status": F.lit("open"), "created_at": moment(as_of)})
 
 
-def alerts_from_windows(alerts: DataFrame, flagged: DataFrame, after_id: int, as_of: datetime) -> DataFrame:
+def alerts_from_windows(alerts: DataFrame, flagged: DataFrame, free_ids: range, as_of: datetime) -> DataFrame:
     """The alert rows to store for flagged windows: one alert per window, however often it is flagged.
 
     A new window opens an alert. A known one is revised only if it now holds more events, and keeps
     its id, status and creation time, so a closed alert is never reopened.
     """
+    return _identified(_new_or_grown(alerts, flagged), free_ids, as_of).drop("stored")
+
+
+def repaired_alerts(alerts: DataFrame, recounted: DataFrame, free_ids: range, as_of: datetime) -> DataFrame:
+    """The alert rows to store for windows that were counted again, each with its ``repair`` and ``previous_count``.
+
+    A window that ``is_due`` is ``added`` or ``updated`` as in `alerts_from_windows`. One that has grown past being
+    due is ``withdrawn``: its alert is closed and otherwise stays as it was.
+    """
+    changed = _new_or_grown(alerts, recounted).where("is_due OR stored.status != 'closed'")
+    repair = F.when(~F.col("is_due"), "withdrawn").when(F.isnull("stored"), "added").otherwise("updated")
+    changed = changed.withColumns({"repair": repair, "previous_count": F.col("stored.event_count")})
+    withdrawn = alerts.join(changed.where("NOT is_due").select("stored.id", "repair", "previous_count"), "id")
+    closed = withdrawn.withColumns({"status": F.lit("closed"), "updated_at": moment(as_of)})
+    return closed.unionByName(_identified(changed.where("is_due"), free_ids, as_of), allowMissingColumns=True)
+
+
+def _new_or_grown(alerts: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The windows that have no alert or more events than their ``stored`` one, under the names of alert columns."""
     evidence = F.struct(*(name for name in _EVIDENCE if name in flagged.columns))
     windows = flagged.withColumn("details", F.to_json(evidence, {"ignoreNullFields": "true"}))
     stored = alerts.where("window_start IS NOT NULL").select(
         F.struct(*_WINDOW_KEY, "id", "status", "created_at", "event_count").alias("stored")
     )
     same_window = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in _WINDOW_KEY))
-    changed = (
+    return (
         windows.withColumnsRenamed(_SEEN_AS)
         .join(stored, same_window, "left")
         .where("stored IS NULL OR event_count > stored.event_count")
     )
+
+
+def _identified(changed: DataFrame, free_ids: range, as_of: datetime) -> DataFrame:
     identity = {
         "id": F.coalesce("stored.id", "id"),
         "status": F.coalesce("stored.status", F.lit("open")),
         "created_at": F.coalesce("stored.created_at", moment(as_of)),
         "updated_at": F.when(F.isnotnull("stored"), moment(as_of)),
     }
-    return with_new_ids(changed, _WINDOW_KEY, after_id).withColumns(identity).drop("stored")
+    return with_new_ids(changed, _WINDOW_KEY, free_ids).withColumns(identity)
 
 
 def rule_alerts(alerts: DataFrame) -> DataFrame:
@@ -92,12 +114,12 @@ def open_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where("status = 'open'")
 
 
-def look_alikes(alerts: DataFrame) -> DataFrame:
-    """Sets of open alerts that say the same about one customer on one day, so that all but one can be closed."""
+def look_alikes(waiting: DataFrame) -> DataFrame:
+    """Sets of alerts `awaiting_response` that say the same about one customer on one day and would each be answered."""
     day = F.col("created_at").cast("date").alias("created_date")
     return (
-        open_alerts(alerts)
-        .groupBy("customer_id", "alert_type", "severity", "risk_score", day)
+        waiting.where(F.col("route") != UNROUTED)
+        .groupBy("customer_id", "alert_type", "severity", "risk_score", "details", day)
         .agg(F.count("*").alias("alert_count"), F.min("id").alias("first_id"))
         .where("alert_count > 1")
     )

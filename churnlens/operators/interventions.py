@@ -25,7 +25,7 @@ INTERVENTION_ACTIONS = ("approve", "reject", "edit", "outcome")
 REASONING_PREVIEW_CHARACTERS = 500
 
 
-def interventions_from_drafts(drafts: DataFrame, after_id: int, as_of: datetime) -> DataFrame:
+def interventions_from_drafts(drafts: DataFrame, free_ids: range, as_of: datetime) -> DataFrame:
     """An intervention for each draft. Check-ins are approved at once; recommendations wait for a person."""
     automatic = F.col("route") == PROACTIVE
     state = {
@@ -34,16 +34,15 @@ def interventions_from_drafts(drafts: DataFrame, after_id: int, as_of: datetime)
         "approved_at": F.when(automatic, moment(as_of)),
         "created_at": moment(as_of),
     }
-    return with_new_ids(drafts, ["alert_id"], after_id).withColumns(state)
+    return with_new_ids(drafts, ["alert_id"], free_ids).withColumns(state)
 
 
-def interventions_from_proposals(
-    interventions: DataFrame, proposals: DataFrame, after_id: int, as_of: datetime
+def interventions_from_requests(
+    interventions: DataFrame, valid_requests: DataFrame, free_ids: range, as_of: datetime
 ) -> DataFrame:
-    """A pending intervention for each distinct proposal whose alert does not have that action yet."""
-    stored = interventions.select("alert_id", "action").distinct()
-    fresh = proposals.join(stored, ["alert_id", "action"], "left_anti")
-    numbered = with_new_ids(fresh, ["alert_id", "action", "ai_reasoning", "approved_by"], after_id)
+    """A pending intervention for each request that ``interventions`` does not answer yet."""
+    fresh = valid_requests.join(interventions.select("request_id"), "request_id", "left_anti")
+    numbered = with_new_ids(fresh, ["request_id"], free_ids)
     return numbered.withColumns({"status": F.lit("pending"), "created_at": moment(as_of)})
 
 

@@ -210,14 +210,14 @@ FROM ({WAITING_ALERTS_SQL}) WHERE route = 'reactive' ORDER BY priority_score DES
 
 
 def duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look-alike open alerts under different ids, which would each earn the customer a message."""
-    return alerts.look_alikes(read_table(spark, data_dir, ALERTS))
+    """Look-alike unanswered alerts under different ids, which would each earn the customer a message."""
+    return alerts.look_alikes(_waiting(spark, data_dir))
 
 
-LOOK_ALIKE_ALERTS_SQL = """
-SELECT customer_id, alert_type, severity, risk_score, created_at::DATE AS created_date, count(*) AS alert_count,
-       min(id) AS first_id
-FROM alerts WHERE status = 'open' GROUP BY ALL HAVING alert_count > 1
+LOOK_ALIKE_ALERTS_SQL = f"""
+SELECT customer_id, alert_type, severity, risk_score, details, created_at::DATE AS created_date,
+       count(*) AS alert_count, min(id) AS first_id
+FROM ({WAITING_ALERTS_SQL}) WHERE route != 'unrouted' GROUP BY ALL HAVING alert_count > 1
 """
 
 

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.text import confidence_or_default, stated_confidence
 from churnlens.operators import interventions, outcomes
 from churnlens.plans import reviews
+from churnlens.plans.alerts import escalate_unanswered
+from churnlens.queries import SNAPSHOT_TIME, SNAPSHOT_TIME_SQL
 from churnlens.queries.alerts import ALERTS_AFTER_RESOLUTIONS_SQL
 from churnlens.sources.files import read_table, read_tables
 from churnlens.sources.store import Store
-from churnlens.tables import ALERTS, CUSTOMERS, INTERVENTIONS, REVIEW_ACTIONS, REVIEW_QUEUE
+from churnlens.tables import (
+    ALERTS,
+    CUSTOMER_EVENTS,
+    CUSTOMERS,
+    INTERVENTION_REQUESTS,
+    INTERVENTIONS,
+    REVIEW_ACTIONS,
+    REVIEW_QUEUE,
+)
 
 DECISION_COLUMNS = ("id", "alert_id", "status", "approved_by", "approved_at", "outcome", "outcome_at")
 
@@ -45,6 +57,25 @@ FROM states QUALIFY step = max(step) OVER (PARTITION BY id)
 """
 
 
+def intervention_create(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The pending interventions that the valid requests of people and other tools add, with their new ids."""
+    store = Store.trial(spark, data_dir)
+    reviews.create_interventions(store, store.read(INTERVENTION_REQUESTS), as_of)
+    proposal = ("alert_id", "action", "ai_reasoning", "approved_by")
+    state = ("status", "outcome", "approved_at", "outcome_at", "created_at")
+    return store.read(INTERVENTIONS).where("request_id IS NOT NULL").select("request_id", "id", *proposal, *state)
+
+
+# All columns but the new id.
+REQUESTED_INTERVENTIONS_SQL = f"""
+SELECT DISTINCT request_id, alert_id, action, ai_reasoning, coalesce(approved_by, 'auto') AS approved_by,
+       'pending' AS status, NULL::VARCHAR AS outcome, NULL::TIMESTAMP AS approved_at, NULL::TIMESTAMP AS outcome_at,
+       {SNAPSHOT_TIME_SQL} AS created_at
+FROM intervention_requests r
+WHERE alert_id IN (SELECT id FROM alerts) AND action IS NOT NULL AND length(coalesce(r.approved_by, '')) <= 50
+"""
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pending intervention, newest first, with its alert, its customer and a preview of the reasoning."""
     queue = interventions.review_queue(*read_tables(spark, data_dir, INTERVENTIONS, ALERTS, CUSTOMERS))
@@ -215,3 +246,58 @@ SELECT least(stated::INT // 10, 9) * 10 AS band_start, count(*) AS case_count,
        round(retained / case_count, 6) AS retention_rate
 FROM ({STATED_CONFIDENCE_SQL}) WHERE outcome IN ('retained', 'churned') AND stated <= 100 GROUP BY band_start
 """
+
+
+def unanswered_outreach_escalation(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The high alerts added for customers who ignored an automatic message, hit an error and stopped logging in."""
+    store = Store.trial(spark, data_dir)
+    added = escalate_unanswered(store, store.read(CUSTOMER_EVENTS), as_of)
+    evidence = ("intervention_id", "alert_type", "errors_since", "last_login")
+    return added.select("customer_id", "id", *evidence, "severity", "risk_score", "status", "created_at")
+
+
+# All columns but the new id.
+UNANSWERED_OUTREACH_SQL = f"""
+WITH outreach AS (
+    FROM ({INTERVENTIONS_WITH_FACTS_SQL})
+    WHERE approved_by = 'auto' AND created_at < {SNAPSHOT_TIME_SQL} AND severity IN ('low', 'medium')
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, id DESC) = 1
+)
+SELECT customer_id, id AS intervention_id, alert_type, errors_since, last_login, 'high' AS severity, 75 AS risk_score,
+       'open' AS status, {SNAPSHOT_TIME_SQL} AS created_at
+FROM outreach o, LATERAL (
+    SELECT count(*) FILTER (event_type = 'error' AND event_ts > o.created_at) AS errors_since,
+           max(event_ts) FILTER (event_type = 'login') AS last_login
+    FROM customer_events e WHERE e.customer_id = o.customer_id AND event_ts < {SNAPSHOT_TIME_SQL}
+)
+WHERE coalesce(outcome, 'no_response') = 'no_response' AND errors_since > 0
+  AND coalesce(last_login < {SNAPSHOT_TIME_SQL} - INTERVAL 36 HOURS, true)
+  AND NOT EXISTS (FROM alerts a WHERE a.customer_id = o.customer_id AND a.severity IN ('high', 'critical')
+                                  AND a.created_at > o.created_at)
+"""
+
+
+def intervention_reengagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each approved intervention was followed by more logins in two weeks than came before it."""
+    store = Store.trial(spark, data_dir)
+    return reviews.measure_reengagement(store, store.read(CUSTOMER_EVENTS))
+
+
+REENGAGEMENT_SQL = """
+WITH logins AS (
+    SELECT customer_id, event_ts FROM customer_events WHERE event_type = 'login' AND customer_id IS NOT NULL
+), cases AS (
+    SELECT i.id AS intervention_id, a.customer_id, alert_type, approved_at,
+           approved_at <= a.created_at + INTERVAL 24 HOURS AS within_24h,
+           count(*) FILTER (event_ts < approved_at) AS logins_before,
+           count(*) FILTER (event_ts >= approved_at) AS logins_after,
+           min(event_ts) FILTER (event_ts >= approved_at) AS first_login_at
+    FROM interventions i JOIN alerts a ON a.id = alert_id
+    LEFT JOIN logins l ON l.customer_id = a.customer_id
+         AND event_ts >= approved_at - INTERVAL 14 DAYS AND event_ts < approved_at + INTERVAL 14 DAYS
+    WHERE i.status IN ('approved', 'sent') AND approved_at IS NOT NULL GROUP BY ALL
+)
+SELECT cases.*, CASE WHEN oldest <= approved_at - INTERVAL 14 DAYS AND newest >= approved_at + INTERVAL 14 DAYS
+                     THEN logins_after > logins_before END AS reengaged
+FROM cases, (SELECT min(event_ts) AS oldest, max(event_ts) AS newest FROM logins)
+"""

@@ -150,6 +150,17 @@ def test_a_rerun_finishes_stored_drafts_and_retries_only_failures(odd, odd_store
     assert dict(bag(odd_store.read(ALERTS), "id", "status").keys()) == statuses
 
 
+def test_a_run_stopped_midway_repeats_no_stored_call(odd_store, expected):
+    with stop_before_writing(DRAFTS, after=1):
+        respond_to_alerts(odd_store, [OutreachDrafter(Echo())], NOW, drafts_per_commit=10)
+    paid_for = by("alert_id", odd_store.read(DRAFTS))
+    assert 0 < len(paid_for) < len(expected["proactive"])
+
+    respond_to_alerts(odd_store, [OutreachDrafter(STAND_IN_OUTREACH)], NOW)
+    drafts = by("alert_id", odd_store.read(DRAFTS))
+    assert drafts.keys() == expected["proactive"].keys() and all(drafts[key] == row for key, row in paid_for.items())
+
+
 def test_lost_tasks_neither_lose_nor_double_an_intervention(odd_store, expected):
     respond_to_alerts(odd_store, [OutreachDrafter(DiesOnce())], NOW)
     answered = drafting.responses(odd_store).select("alert_id", "action", "alert_status")

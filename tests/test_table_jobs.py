@@ -12,7 +12,7 @@ from churnlens.plans.dashboard import DASHBOARD, refresh_dashboard
 from churnlens.queries.alerts import REQUEST_FAULTS_SQL, TOP_ALERTS_SQL, alert_create, alert_feed_filter
 from churnlens.queries.customers import FEED_FAULTS_SQL
 from churnlens.queries.detection import BACKFILLED_ALERTS_SQL, alert_backfill
-from churnlens.queries.interventions import REVIEW_QUEUE_SQL
+from churnlens.queries.interventions import REQUESTED_INTERVENTIONS_SQL, REVIEW_QUEUE_SQL, intervention_create
 from churnlens.queries.streams import REVIEWED_INTERVENTIONS_SQL
 from churnlens.sources.store import Store
 from churnlens.tables import (
@@ -34,6 +34,7 @@ from tests.helpers import NOW, assert_matches_sql, bag, by, frame, rows_of, run_
         (partial(customers.set_up_store, as_of=NOW), CUSTOMER_FEED, CUSTOMERS),
         (partial(alerts.create_alerts, as_of=NOW), ALERT_REQUESTS, ALERTS),
         (partial(alerts.backfill_alerts, as_of=NOW), CUSTOMER_EVENTS, ALERTS),
+        (partial(reviews.create_interventions, as_of=NOW), tables.INTERVENTION_REQUESTS, INTERVENTIONS),
         (reviews.close_resolved_alerts, REVIEW_ACTIONS, ALERTS),
         (reviews.apply_review_decisions, REVIEW_ACTIONS, INTERVENTIONS),
         (reviews.save_edits, REVIEW_ACTIONS, INTERVENTIONS),
@@ -128,8 +129,9 @@ def test_an_empty_filter_list_filters_nothing(spark, odd_dir):
 def test_proposed_interventions_are_checked_and_stored_once_as_pending(spark, odd, odd_store):
     good = [{"alert_id": 7, "action": "Call"}, {"alert_id": 7, "action": "Write", "approved_by": "sam"}]
     bad = [{"action": "Call"}, {"alert_id": 999, "approved_by": "x" * 51}]
+    requests = [{"request_id": number, **request} for number, request in enumerate(good + bad)]
     for _ in range(2):
-        reviews.create_interventions(odd_store, frame(spark, tables.PROPOSED_INTERVENTIONS, good * 2 + bad), NOW)
+        reviews.create_interventions(odd_store, frame(spark, tables.INTERVENTION_REQUESTS, requests * 2), NOW)
     stored = by("id", odd_store.read(INTERVENTIONS))
     added = [stored[key] for key in stored.keys() - by("id", odd["interventions"]).keys()]
     states = bag(added, "action", "approved_by", "status")
@@ -138,3 +140,30 @@ def test_proposed_interventions_are_checked_and_stored_once_as_pending(spark, od
         ("alert_missing",): 1,
         ("alert_unknown,action_missing,approver_too_long",): 1,
     }
+
+
+def test_each_valid_request_becomes_an_intervention_under_a_stable_unused_id(spark, odd, odd_dir):
+    created = intervention_create(spark, odd_dir)
+    assert_matches_sql(created, odd_dir, REQUESTED_INTERVENTIONS_SQL)
+    assert by("id", created) == by("id", intervention_create(spark, odd_dir))
+    assert by("id", created).keys().isdisjoint(by("id", odd["interventions"]))
+
+
+def test_only_alerts_that_would_each_be_answered_are_look_alikes(spark):
+    usual = {"customer_id": "C", "alert_type": "incident", "severity": "low", "status": "open", "created_at": NOW}
+    pairs = {
+        1: ({}, {}),
+        2: ({}, {"details": "{}"}),
+        3: ({}, {"status": "closed"}),
+        4: ({"severity": "urgent"}, {"severity": "urgent"}),
+        5: ({"customer_id": "unknown"}, {"customer_id": "unknown"}),
+        6: ({}, {}),
+    }
+    rows = [
+        {**usual, "id": 10 * score + place, "risk_score": score, **change}
+        for score, pair in pairs.items()
+        for place, change in enumerate(pair)
+    ]
+    known, handled = frame(spark, CUSTOMERS, [{"id": "C"}]), frame(spark, INTERVENTIONS, [{"alert_id": 61}])
+    waiting = alert_operators.awaiting_response(frame(spark, ALERTS, rows), known, handled)
+    assert bag(alert_operators.look_alikes(waiting), "first_id", "alert_count") == {(10, 2): 1}
