@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from churnlens.llm.arrays import byte_strings, chunks, flatten, offsets_of, run_offsets, run_sums
 from churnlens.llm.corpus import whole_text
@@ -191,11 +193,18 @@ def _encode_stretches(stretches: pa.Array, vocabulary: Vocabulary) -> pa.ListArr
 
 
 def _split_pieces(stretches: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    ordinary, special_ids = regex.compile(PIECE_PATTERN).findall, vocabulary.special_ids
+    pattern, special_ids = regex.compile(PIECE_PATTERN), vocabulary.special_ids
     special = regex.compile(r"(\L<tokens>)", tokens=list(special_ids))
 
+    def ordinary(stretch: str) -> list[str]:
+        if stretch.isprintable() or "Cn" not in map(unicodedata.category, stretch):
+            return pattern.findall(stretch)
+        # Whether the newest code points are letters depends on the Unicode version, so that of tokenizers decides.
+        return [stretch[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(stretch)]
+
     def around_specials(stretch: str) -> list[str]:
-        return [piece for part in special.split(stretch) for piece in ([part] if part in special_ids else ordinary(part))]
+        parts = ([part] if part in special_ids else ordinary(part) for part in special.split(stretch))
+        return [piece for part in parts for piece in part]
 
     has_specials = any(pc.any(pc.match_substring(stretches, token)).as_py() for token in special_ids)
     split = around_specials if has_specials else ordinary

@@ -150,7 +150,8 @@ class _Learner:
         slopes = seen.inputs * ((bits - sigmoid(seen.mixed)) * copies)
         for weights, squares, slope in zip(model.weights, self.weight_squares, slopes):
             _ascend(weights, squares, seen.gates, slope, _MIXER_RATE)
-        _ascend(model.corrections, self.correction_squares, seen.cells, (bits - sigmoid(seen.logits)) * copies, _MAP_RATE)
+        errors = (bits - sigmoid(seen.logits)) * copies
+        _ascend(model.corrections, self.correction_squares, seen.cells, errors, _MAP_RATE)
         return (2 * seen.slots + seen.bits).astype(np.uint32), copies
 
 

@@ -165,8 +165,8 @@ def _scan(texts: DataFrame, shard: pa.Table, limits: LeakLimits) -> DataFrame:
             words = _words(chunk["text"])
             hashes = words.hashes().view(np.int64)
             rows, starts, ends = _passages(words.offsets)
-            hits = []
-            for passage, at, score in index.search(*_queries(numbers.get_indexer(hashes), starts, ends), limits.min_score):
+            queries, hits = _queries(numbers.get_indexer(hashes), starts, ends), []
+            for passage, at, score in index.search(*queries, limits.min_score):
                 entry, asked, expected = (column[at].as_py() for column in entries.columns)
                 seen = _in_shared_runs(expected, hashes[starts[passage] : ends[passage]].tolist(), limits.run_words)
                 if sum(seen) >= limits.min_overlap * len(expected):

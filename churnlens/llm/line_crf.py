@@ -35,7 +35,8 @@ class LineCrf:
 
 def fit_crf(features: np.ndarray, labels: np.ndarray, penalty: float) -> LineCrf:
     """Maximize the L2-penalized likelihood of chains of equal length: ``features[chain, line]`` and their labels."""
-    observed = np.append(features[labels == 1].sum(0), np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), None, 4))
+    changes = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
+    observed = np.append(features[labels == 1].sum(0), changes)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         log_total, content, steps = _expectations(features @ parameters[:-4], parameters[-4:].reshape(2, 2))

@@ -135,13 +135,11 @@ def keep_good_documents(docs: DataFrame, model: LineCrf, limits: QualityLimits =
 def _report(texts: pa.Array, model: LineCrf, limits: QualityLimits) -> dict:
     lines = _measure_lines(texts, limits.window_words)
     content = model.decode(lines.features, lines.offsets)
-    words, chars, symbols, duplicates, repeats, content_chars = (
-        run_sums(counts, lines.offsets)
-        for counts in (lines.words, lines.chars, lines.symbols, lines.duplicate, lines.repeat_words, lines.chars * content)
-    )
+    per_line = (lines.words, lines.chars, lines.symbols, lines.duplicate, lines.repeat_words, lines.chars * content)
+    words, chars, symbols, duplicates, repeats, content_chars = (run_sums(counts, lines.offsets) for counts in per_line)
     failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
     share = content_chars / np.maximum(chars, 1)
-    boilerplate = np.flatnonzero(~content)
+    boilerplate_offsets = np.flatnonzero(~content).searchsorted(lines.offsets)
     return {
         "n_words": words,
         "word_chars": chars,
@@ -152,7 +150,7 @@ def _report(texts: pa.Array, model: LineCrf, limits: QualityLimits) -> dict:
         "kept": ~failed & (share >= limits.min_content_share),
         "content_share": share,
         "n_lines": np.diff(lines.offsets),
-        "boilerplate_lines": pa.ListArray.from_arrays(boilerplate.searchsorted(lines.offsets), lines.numbers[boilerplate]),
+        "boilerplate_lines": pa.ListArray.from_arrays(boilerplate_offsets, lines.numbers[~content]),
     }
 
 

@@ -7,6 +7,7 @@ discovery, and the Benjamini-Hochberg procedure limits the share of dismissed to
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -97,7 +98,7 @@ def _uniformity(values: Column, size: Column) -> Column:
             seen = let(F.array(low, high), lambda edges: F.filter(values, lambda v: (v >= edges[0]) & (v < edges[1])))
             return (F.size(seen) - expected) ** 2 / expected
 
-        statistic = F.aggregate(F.sequence(F.lit(0), cells - 1), F.lit(0.0), lambda total, at: total + deviation(at))
+        statistic = _sum_below(cells, deviation)
         # Wilson and Hilferty: the cube root of a chi-squared variable is close to normal.
         variance = 2 / (9 * (cells - 1))
         return _normal_tail((F.cbrt(statistic / (cells - 1)) - 1 + variance) / F.sqrt(variance))
@@ -120,12 +121,16 @@ def _neighbour_test(standardized: Column) -> Column:
 
     def test(values: Column) -> Column:
         pairs = F.size(values) - 1
-        total = F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), lambda so_far, at: so_far + values[at - 1] * values[at])
+        total = _sum_below(pairs, lambda at: values[at] * values[at + 1])
         return 2 * _normal_tail(F.abs(total) / F.sqrt(pairs))
 
     return let(standardized, test)
 
 
+def _sum_below(count: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.sequence(F.lit(0), count - 1), F.lit(0.0), lambda total, at: total + term(at))
+
+
 def _normal_tail(deviation: Column) -> Column:
     def tail(z: Column) -> Column:
         t = 1 / (1 + _TAIL_SCALE * F.abs(z))

@@ -74,7 +74,7 @@ def _occurrences() -> Column:
 
 
 def _cut_pieces(fragments: DataFrame, window: int, slack: int) -> DataFrame:
-    """The pieces of all fragments, for anchors ``slack`` bytes shorter than a window and ``lead`` bytes into a piece."""
+    """The pieces of all fragments. An anchor is ``slack`` bytes shorter than a window, ``lead`` into its piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 1 << 18):
@@ -89,7 +89,8 @@ def _cut_pieces(fragments: DataFrame, window: int, slack: int) -> DataFrame:
                 starts, ends, anchors = windows[part[:-1]], windows[part[1:] - 1] + window, picks[part[:-1]]
                 yield _describe_pieces(chunk, data, offsets, starts, ends, anchors.astype(np.int64), window - slack)
 
-    return fragments.mapInArrow(cut, "id long, tag int, start int, length int, lead int, echo int, anchor long, content long")
+    schema = "id long, tag int, start int, length int, lead int, echo int, anchor long, content long"
+    return fragments.mapInArrow(cut, schema)
 
 
 def _pick_anchors(data: np.ndarray, anchor_bytes: int, slack: int) -> np.ndarray:
@@ -186,8 +187,8 @@ def _cut_out(texts: DataFrame, found: DataFrame) -> DataFrame:
     spans, size = F.coalesce("spans", F.array()), F.length("text")
     gap_starts = F.concat(F.array(F.lit(0)), spans.getField("end"))
     gap_ends = F.concat(spans.getField("start"), F.array(size))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
-    kept = F.array_join(gaps, "").cast("binary")
+    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring("text", start + 1, end - start))
+    kept = F.array_join(gaps.cast("array<string>"), "").cast("binary")
     return texts.join(lists, _KEY, "left").select(
         "doc_id", size.cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept")
     )

@@ -67,7 +67,7 @@ def _spans(text: Column, cutoffs: dict[str, int]) -> Column:
         (HEXADECIMAL, lambda match: F.lit(True)),
         (LONG_TOKEN, lambda match: _has_letter(match) & looks_random(match, cutoffs)),
     )
-    ranked = let(text, lambda value: F.concat(*(_matches(value, rank, *search) for rank, search in enumerate(searches))))
+    ranked = let(text, lambda body: F.concat(*(_matches(body, rank, *search) for rank, search in enumerate(searches))))
     return F.transform(
         F.sort_array(ranked),
         lambda span: F.struct(
@@ -98,7 +98,8 @@ def _masked(text: Column, spans: Column, placeholder: str) -> Column:
     real_gaps = F.filter(gaps, lambda gap, at: (gap[1] > 0) | (at == 0) | (at == F.size(spans)))
 
     def piece(wide: Column, gap: Column) -> Column:
-        return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), F.substring(wide, 4 * gap[0] + 1, 4 * gap[1])), "UTF-32")
+        marked = F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), F.substring(wide, 4 * gap[0] + 1, 4 * gap[1]))
+        return F.decode(marked, "UTF-32")
 
     pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(real_gaps, lambda gap: piece(wide, gap)))
     return F.array_join(pieces, placeholder)

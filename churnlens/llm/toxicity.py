@@ -101,7 +101,8 @@ def _present(texts: pa.Array, orders: tuple[int, ...], numbers: np.ndarray | Non
     state, unbroken, pairs = np.ones(len(points) + 1, np.uint32), np.ones(len(points) + 1, bool), []
     for order in range(1, max(orders) + 1):
         state = ((state ^ (state >> 15))[:-1] + points[order - 1 :]) * np.uint32(0x9E3779B1)
-        unbroken = unbroken[:-1] & (points[order - 2 : -1] != 32 if order > 2 else row[: len(state)] == row[order - 1 :])
+        goes_on = points[order - 2 : -1] != 32 if order > 2 else row[: len(state)] == row[order - 1 :]
+        unbroken = unbroken[:-1] & goes_on
         if order in orders:
             at = np.flatnonzero(unbroken)
             found = state[at] >> (32 - _BUCKET_BITS)

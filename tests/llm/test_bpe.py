@@ -9,7 +9,7 @@ from churnlens.llm import bpe, queries
 from tests.llm.texts import bag
 
 FRAGMENTS = [
-    *"aaeeinst019 '.!-=\n\t\r\x00\x1c\x85\u00a0\u2003\u3000é€中\U0001f600²",
+    *"aaeeinst019 '.!-=\n\t\r\x00\x1c\x85\u00a0\u2003\u3000é€中\U0001f600²\u0378\u1c89\ua7ce\U000323b0",
     *["  ", " the", "'s", "'ll", "'RE", "<|endoftext|>", "<|endoftext", "=====", "0000", "\n\n\n", "ing"],
 ]
 
@@ -28,14 +28,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(frame, odd_pairs, vocabul
     rng = random.Random(0)
     pairs = odd_pairs + [(at, "".join(rng.choices(FRAGMENTS, k=at % 40))) for at in range(100, 4000)]
     rows = bpe.encode(frame(pairs), vocabulary, round_trip=True).collect()
-    expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids, text or "") for doc_id, text in pairs]
-    assert bag((a, tuple(ids), b) for a, ids, b in rows) == bag((a, tuple(ids), b) for a, ids, b in expected)
+    texts = [(doc_id, text or "") for doc_id, text in pairs]
+    expected = ((doc_id, text, *library.encode(text, add_special_tokens=False).ids) for doc_id, text in texts)
+    assert bag((row.doc_id, row.decoded, *row.ids) for row in rows) == bag(expected)
 
 
 def test_any_ids_decode_as_the_library_decodes_them(spark, vocabulary, library):
     rng = random.Random(1)
-    lists = [[rng.choice([50256, 60000, rng.randrange(256), rng.randrange(50256)]) for _ in range(n)] for n in range(200)]
-    encoded = spark.createDataFrame([*enumerate(lists), (-1, None), (-2, [None, -5, 64])], "doc_id long, ids array<long>")
+    ids = [50256, 60000] * 50 + [*range(256), *rng.sample(range(50256), 256)]
+    lists = [rng.choices(ids, k=length) for length in range(200)]
+    rows = [*enumerate(lists), (-1, None), (-2, [None, -5, 64])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<long>")
     expected = {at: library.decode(ids, skip_special_tokens=False) for at, ids in enumerate(lists)}
     assert dict(bpe.decode(encoded, vocabulary).collect()) == expected | {-1: "", -2: "a"}
 

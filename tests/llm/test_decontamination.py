@@ -77,6 +77,7 @@ def test_empty_tables_leak_nothing(spark, frame, no_docs):
 
 def test_the_query_flags_the_documents_that_contain_an_item(spark, sample_dir):
     items = [" ".join(plain_words(row.text)) for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
-    rows = queries.benchmark_leaks(spark, sample_dir).join(queries.read_documents(spark, sample_dir), "doc_id").collect()
+    docs = queries.read_documents(spark, sample_dir)
+    rows = queries.benchmark_leaks(spark, sample_dir).join(docs, "doc_id").collect()
     expected = [any(map(" ".join(plain_words(row.text)).__contains__, items)) for row in rows]
     assert any(expected) and [row.contaminated for row in rows] == expected
