@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.sources.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,6 +48,16 @@ def measured(rows: DataFrame) -> DataFrame:
 
     If they turn out small they are broadcast, and the large table is not shuffled at all.
     """
-    path = new_folder(rows.sparkSession, "rows")
+    return _saved(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `measured` for large steps of a job. What it saved is removed when the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _saved(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

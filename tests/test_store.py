@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.sources import scratch
+from churnlens.sources import files, scratch
 from churnlens.sources.store import Store
 from churnlens.tables import ALERTS, DRAFTS, INTERVENTIONS, REVIEW_LOG, Table
 from tests.helpers import bag, files_read, frame
@@ -135,6 +135,13 @@ def test_scratch_space_follows_the_session_setting(spark):
     assert scratch.new_folder(with_setting, "rows").startswith("hdfs:///shared/rows-")
 
 
+def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
+    with scratch.temporary_tables(spark) as save:
+        step = save(spark.range(3))
+        result = scratch.measured(step)
+    assert not any(files.exists(spark, path) for path in step.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
