@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from churnlens.llm.expressions import let
 
 # Each encoding's alphabet, narrowest first, and whether a token needs a digit to be taken for it. A word in one case
-# has none, so it is tested against both cases and the digits, and fails.
+# has none, so it is tested against both cases and the digits, and fails. Signs come last, next to the small letters,
+# or the hyphens between words would make up for their lack of digits.
 ENCODINGS = {
     "hex_lower": (digits + "abcdef", True),
     "hex_upper": (digits + "ABCDEF", True),
@@ -25,9 +26,9 @@ ENCODINGS = {
     "base36_lower": (digits + ascii_lowercase, True),
     "base36_upper": (digits + ascii_uppercase, True),
     "base62": (digits + ascii_uppercase + ascii_lowercase, False),
-    "base64": ("+/" + digits + ascii_uppercase + ascii_lowercase, False),
-    "base64_url": ("-_" + digits + ascii_uppercase + ascii_lowercase, False),
-    "mixed": ("+/-_" + digits + ascii_uppercase + ascii_lowercase, False),
+    "base64": (digits + ascii_uppercase + ascii_lowercase + "+/", False),
+    "base64_url": (digits + ascii_uppercase + ascii_lowercase + "-_", False),
+    "mixed": (digits + ascii_uppercase + ascii_lowercase + "+/-_", False),
 }
 
 # Evidence against randomness is -10 log10(p), rounded down, and no more than this.

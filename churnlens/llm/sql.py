@@ -22,7 +22,7 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 QUALITY_COUNTS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS.format("body")} AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts

@@ -84,7 +84,7 @@ def _site(host: Column) -> Column:
 
 
 def _last_labels(site: Column, count: Column) -> Column:
-    return F.call_function("substring_index", site, F.lit("."), count)
+    return F.call_function("substring_index", site, F.lit("."), -count)
 
 
 def _fits(rule: UrlRule) -> Column:
