@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,6 @@ from churnlens.sources.scratch import measured
 # Given the payloads of some nodes, returns a function that tells which pairs of their row numbers are linked.
 LinkTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-_EDGES_AT_ONCE = 1 << 20
 _EDGES = "node long, parent long"
 
 
@@ -54,22 +55,27 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest,
     return connected_components(_meet(second_meeting, payloads, test).union(components))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """The ``(node, component)`` of each node of ``edges(node, parent)``, where a component is its smallest node.
 
     Rounds of large-star and small-star (Kiveris et al., 2014) take logarithmically many steps, and a hub is never
-    gathered in one task. Before each round every task contracts its own edges, which often leaves nothing to do.
+    gathered in one task. Before each round the edges are dealt to one task per million, and each task contracts its
+    own, which takes the place of many rounds.
     """
     while True:
-        edges = measured(edges.distinct().hint("rebalance", "parent").mapInArrow(_contract, _EDGES))
+        edges = measured(edges)
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        dealt = edges.hint("rebalance", "parent").coalesce(tasks)
+        edges = measured(dealt.mapInArrow(partial(_contract, limit=2 * edges_per_task), _EDGES))
         ends = edges.union(edges.select("parent", "parent")).groupBy("node")
-        nodes = measured(ends.agg(F.min("parent").alias("component"), F.max("parent").alias("rival")))
+        nodes = measured(ends.agg(F.min("parent").alias("component"), F.max("parent").alias("rival")).coalesce(tasks))
         if nodes.where("component != rival").isEmpty():
             return nodes.drop("rival")
         grandparents = nodes.select(F.col("node").alias("parent"), "component")
         lifted = measured(edges.join(grandparents, "parent").select("node", F.col("component").alias("parent")))
         lowest = measured(lifted.groupBy("node").agg(F.min("parent").alias("lowest")))
         edges = lifted.join(lowest, "node").select("parent", "lowest").union(lowest).toDF("node", "parent")
+        edges = edges.where("node != parent").distinct()
 
 
 def _meet(placed: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
@@ -102,7 +108,7 @@ def _spanning_edges(rows: pa.RecordBatch, are_linked: Callable[[np.ndarray, np.n
     return _forest_edges(nodes, roots)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     def forest(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         nodes, ends = np.unique(np.stack(pa.concat_batches(held).columns), return_inverse=True)
         return _forest_edges(nodes, _unite(np.arange(len(nodes)), *ends.reshape(2, -1)))
@@ -110,7 +116,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+        if sum(map(len, held)) >= limit:
             yield forest(held)
             held = []
     if held:

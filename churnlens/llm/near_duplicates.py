@@ -139,22 +139,24 @@ def group_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     sketches = measured(_sketch(texts, method))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    firsts = measured(firsts)
     copied = saved_side(firsts.where("copies > 1").drop("copies"))
-    nodes = sketches.join(copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "doc_id"))
-    distinct = nodes.where("n_shingles > 0 AND node = doc_id")
+    # Only a copied set can be held by repeated rows, so only those are shuffled to keep one of each.
+    originals = linkable.join(copied, "fingerprint").where("node = doc_id").select(linkable.columns).distinct()
+    distinct = linkable.join(copied, "fingerprint", "left_anti").unionByName(measured(originals))
+    distinct = distinct.withColumnRenamed("doc_id", "node")
 
     seats = distinct.select(F.explode("bands").alias("group"), "node")
     shared = saved_side(seats.groupBy("group").count().where("count > 1").drop("count"))
-    candidates = measured(seats.join(shared, "group", "left_semi").distinct()).withColumn("load", F.lit(1))
-    signatures = distinct.select("node", "signature").distinct()
+    candidates = measured(seats.join(shared, "group", "left_semi")).withColumn("load", F.lit(1))
+    signatures = distinct.select("node", "signature")
     clusters = link_within_groups(candidates, signatures, method.likely, method.block_documents)
 
     clustered = saved_side(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("group")))
     sets = measured(_full_sets(texts.join(clustered, "doc_id"), method))
     members, payloads = sets.select("group", "node", "load").distinct(), sets.select("node", "signature", "shingles")
-    components = link_within_groups(members, payloads, method.confirmed, method.block_documents)
+    components = link_within_groups(measured(members), payloads, method.confirmed, method.block_documents)
 
+    nodes = sketches.join(copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
     return nodes.join(saved_side(components), "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
@@ -163,10 +165,12 @@ def group_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The first document of each group, with all its columns. Of rows that repeat an id and text, one stays."""
-    verdicts = group_near_duplicates(docs, method).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    by_id = group_near_duplicates(docs, method).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = saved_side(verdicts.where("NOT kept OR rows > 1"))
-    repeated = docs.join(affected.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(affected.select("doc_id"), "doc_id", "left_anti").union(repeated).to(docs.schema)
+    untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(affected.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return untouched.union(repeated.dropDuplicates(["doc_id", "text"])).to(docs.schema)
 
 
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -177,7 +181,8 @@ def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
             columns = [chunk["doc_id"], pa.array(map(len, sets), pa.int64()), fingerprints, *method.sketch(sets)]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "fingerprint", "bands", "signature"])
 
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, fingerprint binary, bands array<long>, signature binary")
+    schema = "doc_id long, n_shingles long, fingerprint binary, bands array<long>, signature binary"
+    return texts.mapInArrow(run, schema)
 
 
 def _full_sets(clustered: DataFrame, method: MinHash) -> DataFrame:
