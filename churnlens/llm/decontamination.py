@@ -57,8 +57,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimit
     shards = math.ceil(words / limits.shard_words)
     index = measured(entries.join(_postings(entries, count, words), "entry"))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    parts = (index.where(F.pmod(F.xxhash64("entry"), F.lit(shards)) == shard) for shard in range(shards))
-    scans = (measured(_scan(texts, part.toArrow(), limits)) for part in parts)
+    parts = (index.where(F.pmod(F.xxhash64("entry"), F.lit(shards)) == shard).toArrow() for shard in range(shards))
+    scans = (measured(_scan(texts, part, limits)) for part in parts if len(part))
     hits = reduce(DataFrame.union, scans, docs.sparkSession.createDataFrame([], _HITS).limit(0))
     best = hits.groupBy("doc_id", "entry").agg(*(F.max(name).alias(name) for name in hits.columns[2:]))
     return (

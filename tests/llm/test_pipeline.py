@@ -1,6 +1,7 @@
 import corpus_pipeline
 from churnlens.llm import bpe
-from churnlens.llm.corpus import DOCUMENTS
+from churnlens.llm.__main__ import main
+from churnlens.llm.corpus import DOCUMENTS, read_documents
 from churnlens.llm.queries import usual_vocabulary
 from tests.llm.texts import bag, edited, prose
 
@@ -28,3 +29,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, odd_docs
         assert stage(spark, no_docs, sample_dir).count() == 0
         counts[name] = len(result.collect())
     assert counts == {"quality_rules": 9, "near_duplicates": 14, "decontamination": 19, "secret_scan": 19, "bpe": 19}
+
+
+def test_a_query_is_run_by_name(spark, sample_dir, tmp_path):
+    main(["token_digests", "--data", sample_dir, "--output", f"{tmp_path}/out"], spark)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == read_documents(spark, sample_dir).count()
