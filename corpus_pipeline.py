@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the export that also holds the labels and the
 benchmark. All but the last return the columns of ``documents``; other columns are dropped. Null and empty texts are
 rejected by the first stage, and pass through any later one unchanged. No documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py EXPORT OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from churnlens.llm.near_duplicates import MinHash, drop_near_duplicates
 from churnlens.llm.quality_rules import keep_good_documents
 from churnlens.llm.queries import line_model, read_test_items, usual_vocabulary
 from churnlens.llm.secret_scan import redact_secrets
+from churnlens.session import build_session
 from churnlens.sources.scratch import measured
 
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = measured(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("export", help="folder of NAME.parquet tables")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.export).write.parquet(options.output)
