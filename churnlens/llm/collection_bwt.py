@@ -1,8 +1,8 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
 This is the construction of Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation
-Sequencing Datasets" (2012). Round j inserts each string's suffix of length j, and rewrites both arrays front to
-back. No suffix is ever compared with another.
+Sequencing Datasets" (2012). Each round inserts one symbol of every string, from the last to the first, and rewrites
+both arrays front to back. No suffix is ever compared with another.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ def build_collection(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
 
     Each string starts with the symbol 0 and has no other. Empty suffixes come first, in the order of their strings.
     """
-    strings = len(offsets) - 1
-    rows, cursors = np.arange(strings), offsets[1:] - 1
+    lengths = np.diff(offsets) - 1
+    rows = starts = np.zeros(0, np.int64)
     # One spare prefix length at the end lets the last row have a neighbour below.
-    transform, prefixes = symbols[cursors], np.zeros(strings + 1, np.min_scalar_type(np.diff(offsets).max()))
-    while (unfinished := transform[rows] != 0).any():
-        rows, cursors = rows[unfinished], cursors[unfinished] - 1
-        added = transform[rows]
+    transform = np.zeros(len(lengths), symbols.dtype)
+    prefixes = np.zeros(len(lengths) + 1, np.min_scalar_type(lengths.max()))
+    for column in range(lengths.max(), 0, -1):
+        # A string joins at its last column, so the arrays stay short for as long as they can.
+        joining = np.flatnonzero(lengths == column)
+        rows, starts = np.append(joining, rows), np.append(offsets[joining], starts)
+        added = transform[rows] = symbols[starts + column]
         by_symbol, turn = np.argsort(transform, kind="stable"), np.argsort(added, kind="stable")
         newest = np.zeros(len(transform), bool)
         newest[rows] = True
@@ -33,10 +36,10 @@ def build_collection(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
         with_above = _extended_prefix(prefixes, above, rows, transform[above] == added)
         with_below = _extended_prefix(prefixes, rows, below, transform[below] == added)
 
-        rows, cursors = ranks[turn] + len(rows), cursors[turn]
+        rows, starts = ranks[turn] + len(rows), starts[turn]
         old = np.ones(len(prefixes) + len(rows), bool)
         old[rows] = False
-        transform = _spread(transform, old[:-1], rows, symbols[cursors])
+        transform = _spread(transform, old[:-1], rows, 0)
         prefixes = _spread(prefixes, old, rows, with_above[turn])
         prefixes[rows + 1] = with_below[turn]
     return transform, prefixes[:-1]
@@ -66,7 +69,7 @@ def _extended_prefix(prefixes: np.ndarray, upper: np.ndarray, lower: np.ndarray,
     return shared
 
 
-def _spread(values: np.ndarray, old: np.ndarray, rows: np.ndarray, inserted: np.ndarray) -> np.ndarray:
+def _spread(values: np.ndarray, old: np.ndarray, rows: np.ndarray, inserted: np.ndarray | int) -> np.ndarray:
     merged = np.empty(len(old), values.dtype)
     merged[old], merged[rows] = values, inserted
     return merged
