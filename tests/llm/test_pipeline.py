@@ -28,7 +28,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, odd_docs
         assert name == "bpe" or result.columns == list(DOCUMENTS.columns)
         assert stage(spark, no_docs, sample_dir).count() == 0
         counts[name] = len(result.collect())
-    assert counts == {"quality_rules": 9, "near_duplicates": 14, "decontamination": 19, "secret_scan": 19, "bpe": 19}
+    # Of the 19 rows, ten are prose of 50 words or more, and five repeat another.
+    assert counts == {"quality_rules": 10, "near_duplicates": 14, "decontamination": 19, "secret_scan": 19, "bpe": 19}
 
 
 def test_a_query_is_run_by_name(spark, sample_dir, tmp_path):
