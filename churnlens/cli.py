@@ -392,10 +392,10 @@ def predict_silence(run: Run) -> None:
     run.deliver(job(run.store, history, run.options.cutoff).select("customer_id", "prior_logins", "p_silent"))
 
 
-@command(STORE, MESSAGE_STREAM, BANDS)
+@command(STORE, MESSAGE_STREAM, BANDS, {"--announce": {"action": "store_true", "help": "log new ids in raised_alerts"}})
 def stream_alerts(run: Run) -> None:
     """The live job: apply the risk rules to raw messages and keep the alerts table current."""
-    run.follow(tables.EVENT_MESSAGES, detection.detect_alerts, bands=run.bands())
+    run.follow(tables.EVENT_MESSAGES, detection.detect_alerts, bands=run.bands(), announce=run.options.announce)
 
 
 @command(STORE, MESSAGE_STREAM, BANDS, MODELS)
@@ -440,7 +440,7 @@ def stream_reviews(run: Run) -> None:
     run.follow(tables.REVIEW_ACTIONS, upkeep.follow_review_actions)
 
 
-@command(STORE, TRIGGER, MODELS, {"--source": _path("alerts, usually STORE/alerts")})
+@command(STORE, TRIGGER, MODELS, {"--source": _path("alerts, usually STORE/raised_alerts")})
 def stream_responses(run: Run) -> None:
     """Answer alerts as they arrive."""
     run.follow(tables.ALERTS, upkeep.answer_new_alerts, drafters=run.drafters())

@@ -16,7 +16,14 @@ from churnlens.session import run_together
 from churnlens.sources.scratch import materialize, measured
 from churnlens.sources.store import Store
 from churnlens.sources.topics import KafkaTopic
-from churnlens.tables import EVENT_BUFFER, PUBLISHED_MESSAGES, QUARANTINED_MESSAGES, UNADDRESSED_EVENTS
+from churnlens.tables import (
+    EVENT_BUFFER,
+    NO_FOLDER,
+    PUBLISHED_MESSAGES,
+    QUARANTINED_MESSAGES,
+    RESENT_FROM,
+    UNADDRESSED_EVENTS,
+)
 
 TOPIC_PARTITIONS = 3
 
@@ -69,7 +76,7 @@ def capture_failed_sends(store: Store, events: DataFrame, reports: DataFrame) ->
 
 def _append_to_buffer(store: Store, rows: DataFrame, load: str | None = None) -> None:
     # Reports name buffer rows by id, so the id of a delivered row must never be used again.
-    free_ids = store.free_ids(EVENT_BUFFER, avoiding=store.read(PUBLISHED_MESSAGES).select("buffer_id"))
+    free_ids = store.free_ids(EVENT_BUFFER, avoiding=_resent_ids(store))
     numbered = number_rows(rows, "number")
     store.append(EVENT_BUFFER, numbered.withColumn("id", nth_id(free_ids, F.col("number") - 1)), load)
 
@@ -90,7 +97,7 @@ def drain_buffer(
     """
     settled = materialize(retries.settle(store.read(EVENT_BUFFER), reports, max_attempts))
     is_delivered = F.col("status").eqNullSafe("delivered") & F.isnotnull("last_report_id")
-    written = store.read(PUBLISHED_MESSAGES).select("buffer_id")
+    written = _resent_ids(store)
     unwritten = settled.where(is_delivered).withColumnRenamed("id", "buffer_id").join(written, "buffer_id", "left_anti")
     if topic is not None and not unwritten.isEmpty():
         topic.send(unwritten.selectExpr("customer_id AS msg_key", "event_json AS payload"))
@@ -99,6 +106,11 @@ def drain_buffer(
     return settled
 
 
+def _resent_ids(store: Store) -> DataFrame:
+    """The buffer rows that have become messages. Messages that were never buffered lie in a folder that is not read."""
+    return store.read(PUBLISHED_MESSAGES, where=F.col(RESENT_FROM.name) != NO_FOLDER).select("buffer_id")
+
+
 def _append_messages(
     store: Store, rows: DataFrame, content: dict[str, Column], as_of: datetime, partitions: int, load: str | None = None
 ) -> None:

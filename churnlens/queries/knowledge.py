@@ -41,7 +41,7 @@ def text_embed(
 ) -> DataFrame:
     """The model's unit vector for the text of every search request."""
     embedding = embed(F.col("query_text"), model, batch_size)
-    return read_table(spark, data_dir, SEARCH_REQUESTS).select("search_id", embedding.alias("embedding"))
+    return read_table(spark, data_dir, SEARCH_REQUESTS, spread=True).select("search_id", embedding.alias("embedding"))
 
 
 def knowledge_seed(

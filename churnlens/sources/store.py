@@ -154,7 +154,7 @@ class Store:
             self.replace(table, self.read(table).hint("rebalance"))
 
     def fold(self, table: Table) -> None:
-        """Merge the latest writes into one if they have piled up. A stream that follows the folder would see it."""
+        """Merge the latest writes into one if they have piled up. Not for a log, whose readers would see them twice."""
         pending = [write for write in self._current_writes(table) if write.is_pending]
         if len(pending) > MAX_PENDING_WRITES:
             rows, kind = self._scan(table, pending), "append"

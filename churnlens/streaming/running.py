@@ -106,7 +106,6 @@ def write_once(write: Callable, store: Store, table: Table, rows: DataFrame, bat
         rows.write.format("noop").mode("append").save()
     else:
         write(store, table, rows, token)
-        store.fold(table)
 
 
 append_once = partial(write_once, Store.append)

@@ -18,14 +18,18 @@ MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
 EMBEDDING_DIMENSION = 384
 
+# The folder of the rows that lack the value. Other tools can't always read one named for null.
+NO_FOLDER = -1
+
 
 def id_range(number: Column) -> Column:
     """Which million an id lies in. The count starts again after 256, so that scattered ids make no more folders."""
-    return F.pmod(F.shiftright(number, 20), F.lit(256)).cast("int")
+    return F.coalesce(F.pmod(F.shiftright(number, 20), F.lit(256)).cast("int"), F.lit(NO_FOLDER))
 
 
 def week(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / 7).cast("int")
+    """Which week a time lies in, counted from year 1."""
+    return F.coalesce((F.date_diff(time.cast("date"), F.expr("DATE '0001-01-01'")) / 7).cast("int"), F.lit(NO_FOLDER))
 
 
 class Folder(NamedTuple):
@@ -104,10 +108,12 @@ EVENT_MESSAGES = Table(
     key=("message_id",),
 )
 DECODED_MESSAGES = Table("decoded_messages", {**EVENT_MESSAGES.columns, **EVENT_FIELDS, "fault": "string"})
+RESENT_FROM = Folder("buffer_id", id_range)
 PUBLISHED_MESSAGES = Table(
     "published_messages",
     {**EVENT_MESSAGES.columns, "event_id": "string", "wire_time": "string", "buffer_id": "bigint"},
     partition_by=("topic_partition",),
+    folders=(RESENT_FROM,),
 )
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages",
