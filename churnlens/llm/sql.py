@@ -7,6 +7,7 @@ _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_WORDS = _WORDS.format(_LOWER.format("coalesce(text, '')"))
 
+# DuckDB has no CRC-32, so a relation `folds(doc_id, held_out)` says which documents are not learned from.
 WORD_COUNT_SCORES_SQL = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)

@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -68,4 +69,6 @@ def test_without_training_text_a_byte_costs_eight_bits(frame, no_docs):
 
 
 def test_the_query_agrees_with_sql(spark, sample_dir):
-    assert_agrees_with_sql(queries.language_model_scores(spark, sample_dir), sample_dir, WORD_COUNT_SCORES_SQL)
+    scores = queries.language_model_scores(spark, sample_dir)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in scores.collect())
+    assert_agrees_with_sql(scores, sample_dir, WORD_COUNT_SCORES_SQL)

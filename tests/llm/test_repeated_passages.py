@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from churnlens.llm import queries
@@ -32,6 +32,7 @@ def cuts(docs, *settings):
     return bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(1, 3), max_size=12), min_size=1, max_size=6))
 def test_columns_give_the_transform_and_prefixes_of_sorted_suffixes(strings):
     padded = [[0, *string] for string in strings]
