@@ -64,6 +64,7 @@ class Store:
         self.only = only
         # Held by streams that share a table, from reading it until they have written it.
         self.lock = threading.Lock()
+        self._finished: dict[str, list[_Write]] = {}
         self._used_ids: dict[tuple[str, str], tuple[set[str], list[tuple[int, int]]]] = {}
 
     @classmethod
@@ -129,7 +130,7 @@ class Store:
             self._write(table, rows, "replace", token)
 
     def was_written(self, table: Table, token: str) -> bool:
-        return self._last_write(table.name, token) is not None
+        return any(write.path.endswith(f"-{token}") for write in self._finished_writes(table.name))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add or overwrite rows, one per key. Doing so twice equals doing it once."""
@@ -193,15 +194,19 @@ class Store:
         """Whether Spark's streaming file sink owns the table's folder."""
         return files.exists(self.spark, self.path(f"{table.name}/_spark_metadata"))
 
-    def _finished_writes(self, name: str, token: str = "*") -> Iterator[_Write]:
-        """Newest first."""
-        for marker in files.glob(self.spark, self.path(name), f"write=*-{token}/_SUCCESS", reverse=True):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = path.rpartition("write=")[2].split("-", 2)
-            yield _Write(int(number), kind, path)
-
-    def _last_write(self, name: str, token: str = "*") -> _Write | None:
-        return next(self._finished_writes(name, token), None)
+    def _finished_writes(self, name: str) -> list[_Write]:
+        """Newest first. Only folders newer than those that this object knows are looked into."""
+        known, writes = self._finished.get(name, []), []
+        folders = files.glob(self.spark, self.path(name), "write=*", reverse=True)
+        for path in takewhile(lambda folder: not known or folder != known[0].path, folders):
+            if files.exists(self.spark, f"{path}/_SUCCESS"):
+                number, kind, _ = path.rpartition("write=")[2].split("-", 2)
+                writes.append(_Write(int(number), kind, path))
+        self._finished[name] = writes = writes + known
+        return writes
+
+    def _last_write(self, name: str) -> _Write | None:
+        return next(iter(self._finished_writes(name)), None)
 
     def _current_writes(self, table: Table) -> list[_Write]:
         """The last ``replace`` and the writes after it that no later one has folded in, oldest first."""

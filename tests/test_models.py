@@ -102,6 +102,8 @@ def test_a_sentence_model_is_loaded_by_name(monkeypatch):
 
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=transformer))
     assert SentenceModel("tiny").load()(["a", "b"]) == ("tiny", ["a", "b"], 2)
+    del sys.modules["sentence_transformers"].SentenceTransformer
+    assert SentenceModel("tiny").load()(["loaded once"]) == ("tiny", ["loaded once"], 1)
     monkeypatch.setitem(sys.modules, "sentence_transformers", None)
     with pytest.raises(ImportError, match="every executor"):
         SentenceModel().load()
