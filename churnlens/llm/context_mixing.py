@@ -33,7 +33,7 @@ from churnlens.llm.arrays import (
 from churnlens.llm.corpus import whole_text
 from churnlens.llm.fitting import sigmoid
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 
 # A window holds a byte and its context in the high bytes of one number, and its text's row in the low 16 bits.
 _MAX_ORDER, _ROW_MASK = 5, 0xFFFF
@@ -42,7 +42,7 @@ _STEP_WINDOWS = 2048
 _CONFIDENCE_LEVELS = 6
 _MAP_CELLS, _MAX_LOGIT = 24, 11.99
 _MIXER_RATE, _MAP_RATE = 0.05, 0.03
-_SLAB_VALUES, _MERGE_FAN_IN = 1 << 14, 128
+_SLAB_VALUES, _MERGE_FAN_IN = 1 << 15, 128
 
 
 class _Prediction(NamedTuple):
@@ -140,7 +140,8 @@ class _Learner:
     def totals(self) -> np.ndarray:
         """All that was learned, as one vector that can be added to another learner's."""
         model, usage = self.model, np.sqrt(np.append(self.weight_squares, self.correction_squares))
-        return np.concatenate([usage, usage * np.append(model.weights, model.corrections), model.counts.ravel()])
+        weighted = usage * np.append(model.weights, model.corrections)
+        return np.concatenate([usage, weighted, model.counts.ravel()], dtype=np.float32)
 
     def _learn(self, windows: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take one gradient step. Return the counters that the windows will raise, and by how much."""
@@ -173,7 +174,8 @@ def fit_mixing_model(
         yield from pa.table({"slab": edges[:-1], "totals": byte_strings(totals, edges)}).to_batches(32)
 
     def merge(slabs: pa.Table) -> pa.Table:
-        totals = flatten(slabs["totals"].combine_chunks())[0].view(np.float64).reshape(len(slabs), -1).sum(0)
+        rows = flatten(slabs["totals"].combine_chunks())[0].view(np.float32).reshape(len(slabs), -1)
+        totals = rows.sum(0, np.float64).astype(np.float32)
         return pa.table({"slab": slabs["slab"][:1], "totals": [totals.tobytes()], "shard": slabs["shard"][:1]})
 
     model = MixingModel(orders, table_bits)
@@ -187,10 +189,10 @@ def fit_mixing_model(
         slabs = groups.applyInArrow(merge, "slab long, totals binary, shard int")
 
     learned = model.weights.size + model.corrections.size
-    totals = _Learner(model).totals().astype(np.float32)
+    totals = _Learner(model).totals()
     merged = slabs.toArrow()
     for start, values in zip(merged["slab"].to_pylist(), merged["totals"]):
-        totals[start : start + _SLAB_VALUES] = np.frombuffer(values.as_buffer(), np.float64)
+        totals[start : start + _SLAB_VALUES] = np.frombuffer(values.as_buffer(), np.float32)
     usage, weighted, counts = np.split(totals, [learned, 2 * learned])
     model.weights.flat, model.corrections = np.split(weighted / usage, [model.weights.size])
     model.counts = counts.reshape(-1, 2)

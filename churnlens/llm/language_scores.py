@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.arrays import Words, chunks, lower_words
 from churnlens.llm.context_mixing import BLOCK_BYTES, MixingModel
 from churnlens.llm.corpus import whole_text
-from churnlens.llm.weight_join import HEAD_KEYS, sum_weights
+from churnlens.llm.weight_join import sum_weights
 from churnlens.sources.scratch import measured
 
+# So many of the commonest words make up nearly all tokens of any text.
+HEAD_WORDS = 1 << 19
+
 _COUNTING_BYTES = 16 << 20
 
 
@@ -37,7 +40,7 @@ def count_tokens(training: DataFrame) -> DataFrame:
 
 
 def score_language(
-    docs: DataFrame, model: MixingModel, token_counts: DataFrame, head_keys: int = HEAD_KEYS
+    docs: DataFrame, model: MixingModel, token_counts: DataFrame, head_keys: int = HEAD_WORDS
 ) -> DataFrame:
     """Score each row's whole text in one scan.
 
