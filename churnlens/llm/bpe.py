@@ -86,6 +86,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False)
                 decoded = {"decoded": _spell(ids, vocabulary)} if round_trip else {}
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, **decoded})
                 done += len(part)
+            # Arrow would keep its freed blocks while NumPy takes new ones for the next index.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, schema)

@@ -124,12 +124,12 @@ def judge_quality(docs: DataFrame, model: LineCrf, limits: QualityLimits = Quali
 def keep_good_documents(docs: DataFrame, model: LineCrf, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged and with all their columns."""
 
-    @F.arrow_udf("boolean")
-    def is_good(texts: pa.Array) -> pa.Array:
-        verdicts = [_report(part["text"], model, limits)["kept"] for part in chunks([pa.record_batch({"text": texts})])]
-        return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = ({"text": rows["text"].fill_null(""), "row": rows.to_struct_array()} for rows in batches)
+        for chunk in chunks(map(pa.record_batch, packed)):
+            yield pa.RecordBatch.from_struct_array(chunk["row"].filter(_report(chunk["text"], model, limits)["kept"]))
 
-    return docs.where(is_good(whole_text()))
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _report(texts: pa.Array, model: LineCrf, limits: QualityLimits) -> dict:
