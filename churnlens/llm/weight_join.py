@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrays import CHUNK_BYTES, chunks
 from churnlens.sources.scratch import measured
 
-HEAD_KEYS = 1 << 20
+# About 25 MB of keys and weights.
+HEAD_KEYS = 1_600_000
 
 # Weights are added as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-34
@@ -39,7 +40,7 @@ def sum_weights(
     that join most of the keys that it would not find. Neither bound changes the result.
     """
     table = weights.select("key", F.round(F.col("weight") / _UNIT).cast("long").alias("units"), "uses")
-    in_head = F.col("uses") > _head_floor(table, head_keys)
+    in_head = _most_used(table, head_keys)
     head, tail = table.where(in_head).select("key", "units").toArrow(), table.where(~in_head).select("key", "units")
     known_keys, known_units = head["key"].to_numpy(), np.append(head["units"].to_numpy(), 0)
     tail_filter = _bloom_filter(tail)
@@ -73,14 +74,14 @@ def sum_weights(
     )
 
 
-def _head_floor(table: DataFrame, limit: int) -> int:
-    """A number of uses that at most ``limit`` keys exceed. Keys are counted per power of two."""
-    bands = table.groupBy(F.length(F.bin("uses")).alias("bits")).count().collect()
-    for bits, count in sorted(bands, reverse=True):
+def _most_used(table: DataFrame, limit: int) -> Column:
+    """A filter for at most ``limit`` keys. They are counted per power of two of their uses, ties in 64 parts."""
+    rank = F.length(F.bin("uses")) * 64 + F.shiftrightunsigned("key", 58)
+    for floor, count in sorted(table.groupBy(rank).count().collect(), reverse=True):
         limit -= count
         if limit < 0:
-            return 2**bits - 1
-    return -1
+            return rank > floor
+    return F.lit(True)
 
 
 def _bloom_filter(keys: DataFrame) -> np.ndarray:
