@@ -18,17 +18,25 @@ from churnlens.sources.scratch import measured
 
 # Given the payloads of some nodes, returns a function that tells which pairs of their row numbers are linked.
 LinkTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given some nodes, returns new ``(group, node, active)``: two that must be linked share a group where one is active.
+Regrouping = Callable[[DataFrame], DataFrame]
+
+# A group with more blocks than this outside its largest component is a crowd.
+CROWD_BLOCKS = 8
 
 _EDGES = "node long, parent long"
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest, block_load: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, test: LinkTest, block_load: int, regroup: Regrouping
+) -> DataFrame:
     """The ``(node, component)`` of each node that the test links to another member of one of its groups.
 
     ``members(group, node, load)`` and ``payloads(node, ...)`` are saved tables. A group is split into blocks of about
     ``block_load``, and a task sees two blocks at a time. It emits a spanning forest, never the pairs. First every
     block meets the group's first one, which is enough to join a mass of near copies. Then whatever lies outside the
-    group's largest component meets all the rest, so that no link between two components is missed.
+    group's largest component meets all the rest, so that no link between two components is missed. In a crowd that
+    would take quadratic work, so its nodes meet in the groups of ``regroup`` instead.
     """
     blocks = F.ceil(F.sum("load") / block_load).alias("blocks")
     large = saved_side(members.groupBy("group").agg(blocks).where("blocks > 1"))
@@ -41,15 +49,10 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest,
 
     rest = placed.where("block > 0").join(components, "node", "left")
     rest = measured(rest.select("group", "node", "load", F.coalesce("component", "node").alias("known")))
-    parts = rest.groupBy("group", "known").agg(F.sum("load").alias("load"))
-    cores = parts.groupBy("group").agg(
-        F.max(F.struct("load", "known")).getField("known").alias("core"),
-        F.ceil(F.max("load") / block_load).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("leading"),
-    )
+    rest, cores = _disperse_crowds(rest.withColumn("party", F.col("known")), block_load, regroup)
     lot = F.xxhash64("node", "group")
-    block = F.when(F.col("known") == F.col("core"), F.col("leading") + F.pmod(lot, "core_blocks"))
-    second_meeting = rest.join(saved_side(cores.where("leading > 0")), "group").withColumns(
+    block = F.when(F.col("party").eqNullSafe(F.col("core")), F.col("leading") + F.pmod(lot, "core_blocks"))
+    second_meeting = rest.join(cores, "group").withColumns(
         {"block": block.otherwise(F.pmod(lot, "leading")), "blocks": F.col("leading") + F.col("core_blocks")}
     )
     return connected_components(_meet(second_meeting, payloads, test).union(components))
@@ -78,6 +81,41 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         edges = edges.where("node != parent").distinct()
 
 
+def _cores(members: DataFrame, block_load: int) -> DataFrame:
+    """For each group of several parties: the largest, its blocks and the ``leading`` blocks of the others.
+
+    Members of one ``party`` need not be compared: they are connected already, or none of them is active.
+    """
+    parts = members.groupBy("group", "party").agg(F.sum("load").alias("load"))
+    cores = parts.groupBy("group").agg(
+        F.max(F.struct("load", "party")).getField("party").alias("core"),
+        F.ceil(F.max("load") / block_load).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("leading"),
+        F.sum("load").alias("group_load"),
+    )
+    return saved_side(cores.where("leading > 0"))
+
+
+def _traffic(cores: DataFrame) -> float:
+    """About how much load is shuffled when every member of these groups meets each of their leading blocks."""
+    return cores.agg(F.zeroifnull(F.sum(F.col("group_load").cast("double") * F.col("leading")))).first()[0]
+
+
+def _disperse_crowds(members: DataFrame, block_load: int, regroup: Regrouping) -> tuple[DataFrame, DataFrame]:
+    """The members and their `_cores`, with the nodes of all crowds regrouped unless that would shuffle even more."""
+    cores = _cores(members, block_load)
+    crowds = cores.where(F.col("leading") > CROWD_BLOCKS)
+    if crowds.isEmpty():
+        return members, cores
+    crowd = measured(members.join(crowds, "group", "left_semi").drop("group").distinct())
+    finer = regroup(crowd.select("node")).join(crowd, "node")
+    finer = measured(finer.withColumn("party", F.when(F.col("active"), F.col("known"))).drop("active"))
+    if _traffic(_cores(finer, block_load)) >= _traffic(crowds):
+        return members, cores
+    members = members.join(crowds, "group", "left_anti").unionByName(finer)
+    return members, _cores(members, block_load)
+
+
 def _meet(placed: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
     """Spanning edges of the links between each of a group's ``leading`` first blocks and all its ``blocks``."""
     block, other = F.col("block"), F.col("other")

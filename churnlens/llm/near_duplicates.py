@@ -4,6 +4,9 @@
 2. Documents with the same set are folded into the one with the smallest id.
 3. Those that share a band are compared by bit counts of their signatures. Likely pairs form clusters.
 4. The full set of each clustered document travels once, to its cluster, where the links are confirmed.
+
+Thousands of pages made from one template share bands and look alike without being duplicates. Such a crowd is not
+compared block by block: its documents meet only where they share one of their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ import hashlib
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrays import (
@@ -26,15 +30,17 @@ from churnlens.llm.arrays import (
     flatten,
     lower_words,
     offsets_of,
+    owners,
     scramble,
     sorted_distinct,
 )
 from churnlens.llm.corpus import saved_side, whole_text
 from churnlens.llm.linking import link_within_groups
-from churnlens.sources.scratch import measured
+from churnlens.sources.scratch import measured, temporary_tables
 
 # A set weighs as one more document in a block for each so many shingles, which bounds a block's bytes.
 _SHINGLES_PER_LOAD = 2048
+_BITMAP_BITS_PER_SHINGLE = 8
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -108,18 +114,24 @@ class MinHash:
         return lambda left, right: estimate(left, right) >= floor
 
     def confirmed(self, rows: pa.RecordBatch) -> PairTest:
-        """A test of the exact similarity of likely pairs."""
+        """A test of the exact similarity of likely pairs.
+
+        Each bit in which the bitmaps of two sets differ proves a shingle that one lacks, which spares most merges.
+        """
         data, offsets = flatten(rows["shingles"])
-        sets, sizes = np.split(data.copy().view(np.uint64), offsets[1:-1] // 8), np.diff(offsets) // 8
-        likely = self.likely(rows)
+        shingles, sizes = data.copy().view(np.uint64), np.diff(offsets) // 8
+        sets, bitmaps, likely = np.split(shingles, offsets[1:-1] // 8), _bitmaps(shingles, sizes), self.likely(rows)
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            shared = np.zeros(len(left), np.int64)
-            for pair in np.flatnonzero(likely(left, right)).tolist():
+            total, shared = sizes[left] + sizes[right], np.zeros(len(left), np.int64)
+            needed = -(-self.percent * total // (100 + self.percent))
+            unshared = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(1, np.int64)
+            possible = np.flatnonzero(total - unshared >= 2 * needed)
+            for pair in possible[likely(left[possible], right[possible])].tolist():
                 both = np.concatenate([sets[left[pair]], sets[right[pair]]])
                 both.sort(kind="stable")
                 shared[pair] = np.count_nonzero(both[1:] == both[:-1])
-            return 100 * shared >= self.percent * (sizes[left] + sizes[right] - shared)
+            return shared >= needed
 
         return test
 
@@ -149,12 +161,13 @@ def group_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     shared = saved_side(seats.groupBy("group").count().where("count > 1").drop("count"))
     candidates = measured(seats.join(shared, "group", "left_semi")).withColumn("load", F.lit(1))
     signatures = distinct.select("node", "signature")
-    clusters = link_within_groups(candidates, signatures, method.likely, method.block_documents)
+    regroup = partial(_by_rarest_shingles, texts, method)
+    clusters = link_within_groups(candidates, signatures, method.likely, method.block_documents, regroup)
 
     clustered = saved_side(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("group")))
     sets = measured(_full_sets(texts.join(clustered, "doc_id"), method))
     members, payloads = sets.select("group", "node", "load").distinct(), sets.select("node", "signature", "shingles")
-    components = link_within_groups(measured(members), payloads, method.confirmed, method.block_documents)
+    components = link_within_groups(measured(members), payloads, method.confirmed, method.block_documents, regroup)
 
     nodes = sketches.join(copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
@@ -173,6 +186,14 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"])).to(docs.schema)
 
 
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of packed bits for each of the sets that lie end to end in ``shingles``."""
+    width = 64 * (_BITMAP_BITS_PER_SHINGLE * len(shingles) // (64 * len(sizes)) + 1)
+    marks = np.zeros((len(sizes), width), bool)
+    marks[owners(offsets_of(sizes)), shingles % np.uint64(width)] = True
+    return np.packbits(marks, axis=1).view(np.uint64)
+
+
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -194,3 +215,31 @@ def _full_sets(clustered: DataFrame, method: MinHash) -> DataFrame:
             yield pa.record_batch(columns, names=["group", "node", "load", "signature", "shingles"])
 
     return clustered.mapInArrow(run, "group long, node long, load long, signature binary, shingles binary")
+
+
+def _by_rarest_shingles(texts: DataFrame, method: MinHash, nodes: DataFrame) -> DataFrame:
+    """The ``(group, node, active)`` of prefix filtering (Xiao, Wang, Lin and Yu, 2008) among some documents.
+
+    Rank a document's shingles from the most widely held. A linked pair shares ``percent`` of either set, so the
+    rarest shingle that it shares ranks at least that far down in both. Of the smaller set it shares even more, and
+    a document is active where it could be that one. Shingles with the same holders make one group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = method.shingle_sets(chunk["text"])
+            sizes = np.array([len(shingles) for shingles in sets])
+            columns = [np.repeat(values, sizes) for values in (chunk["doc_id"].to_numpy(), sizes)]
+            yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], names=["node", "size", "shingle"])
+
+    chosen = texts.join(saved_side(nodes.toDF("doc_id")), "doc_id", "left_semi")
+    rank = F.dense_rank().over(Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")).cast("long")
+    active = (100 + method.percent) * F.col("rank") >= 2 * method.percent * F.col("size")
+    with temporary_tables(texts.sparkSession) as save:
+        held = save(chosen.mapInArrow(run, "node long, size long, shingle long"))
+        ranked = held.join(save(held.groupBy("shingle").count().where("count > 1")), "shingle").withColumn("rank", rank)
+        rarest = ranked.where(100 * F.col("rank") >= method.percent * F.col("size"))
+        seats = save(rarest.groupBy("shingle", "node").agg(F.bool_or(active).alias("active")))
+        holders, useful = F.bit_xor(F.xxhash64("node", "active")), (F.count("*") > 1) & F.bool_or("active")
+        groups = save(seats.groupBy("shingle").agg(holders.alias("group"), useful.alias("useful")).where("useful"))
+        return measured(seats.join(groups, "shingle").select("group", "node", "active").distinct())
