@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.scoring import HIGH_VALUE_MRR, SEVERE
-from churnlens.functions.times import month_label
+from churnlens.functions.times import moment, month_label
 from churnlens.operators.messages import accepted_events, decode_messages, events_mentioning
+from churnlens.operators.rules import ALLOWED_LATENESS, attributable
 from churnlens.operators.signals import WEEK, urgent_signals
 from churnlens.sources.store import Store
-from churnlens.streaming.running import LIVE, NO_EMPTY_BATCHES, StreamOptions, append_once, start_stream, with_watermark
-from churnlens.tables import CUSTOMERS, EVENT_LOG, SILENCES, UNIQUE_EVENTS, URGENT_SIGNALS
+from churnlens.streaming.running import (
+    LIVE,
+    NO_EMPTY_BATCHES,
+    StreamOptions,
+    append_once,
+    cached,
+    replace_once,
+    start_stream,
+    with_watermark,
+)
+from churnlens.tables import CUSTOMERS, EVENT_LOG, SILENCES, TIME, UNIQUE_EVENTS, URGENT_SIGNALS, WAITING_SILENCES
 
 # The two top-level folders of the event log.
 LOGGED = "logged"
@@ -83,13 +93,31 @@ def push_urgent_events(
 def signal_silences(
     events: DataFrame, options: StreamOptions = LIVE, *, store: Store, silence: timedelta = WEEK
 ) -> list[StreamingQuery]:
-    """Store a signal each time a customer has sent nothing for ``silence``, as soon as other events show it."""
+    """Store a signal each time a customer has sent nothing for ``silence``, as soon as other events show it.
+
+    A watermark counts whole milliseconds, so sessions are closed one early, and each waits until the newest event is
+    the full lateness allowance past it. That event's time travels, and is kept, as a row without a customer.
+    """
+
+    def signal(batch: DataFrame, number: int) -> None:
+        with cached(batch) as arrived:
+            rows = arrived.union(store.read(WAITING_SILENCES))
+            newest = rows.agg(F.max("last_seen")).first()[0]
+            clock = F.lit(None).cast(TIME) if newest is None else moment(newest)
+            is_due = F.col("silent_at") + F.lit(ALLOWED_LATENESS) <= clock
+            append_once(store, SILENCES, rows.where(is_due), number)
+            waiting = rows.where(~is_due).union(SILENCES.conform(store.spark.range(1).select(clock.alias("last_seen"))))
+            replace_once(store, WAITING_SILENCES, waiting, number)
+        store.fold(SILENCES)
+
     # Spark joins sessions that touch, but a gap of exactly `silence` must end one.
     gap = f"{silence // timedelta(microseconds=1) - 1} microseconds"
     silences = (
-        with_watermark(events)
+        with_watermark(events, lateness=ALLOWED_LATENESS - timedelta(milliseconds=1))
         .groupBy("customer_id", F.session_window("event_time", gap))
         .agg(F.max("event_ts").alias("last_seen"))
         .withColumn("silent_at", F.col("last_seen") + F.lit(silence))
     )
-    return [start_stream(silences, SILENCES, store, "silences", options, settings=_MERGE_SESSIONS_MAP_SIDE)]
+    times = attributable(events).select(F.col("event_ts").alias("last_seen"))
+    both = SILENCES.conform(silences).union(SILENCES.conform(times))
+    return [start_stream(both, signal, store, "silences", options, settings=_MERGE_SESSIONS_MAP_SIDE)]

@@ -42,13 +42,15 @@ class StreamOptions:
 LIVE = StreamOptions()
 
 
-def with_watermark(events: DataFrame, grid: timedelta = timedelta(seconds=1)) -> DataFrame:
+def with_watermark(
+    events: DataFrame, grid: timedelta = timedelta(seconds=1), lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """The events that name a customer and a time, with that time on the stream's clock as watermarked ``event_time``.
 
     The clock leads by a multiple of ``grid``, so that windows that slide by it keep their edges.
     """
     timed = attributable(events).withColumn("event_time", to_instant(F.col("event_ts") + _lead(grid)))
-    return timed.withWatermark("event_time", f"{ALLOWED_LATENESS.total_seconds()} seconds")
+    return timed.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
 
 
 def real_time(stream_time: Column, grid: timedelta) -> Column:

@@ -274,6 +274,7 @@ FLAGGED_WINDOWS = Table(
 UNKNOWN_CUSTOMER_ALERTS = replace(FLAGGED_WINDOWS, name="unknown_customer_alerts")
 SKIPPED_EVENTS = Table("skipped_events", {**CUSTOMER_EVENTS.columns, "reason": "string"})
 SILENCES = Table("silences", {"customer_id": "string", "last_seen": TIME, "silent_at": TIME})
+WAITING_SILENCES = Table("waiting_silences", SILENCES.columns)
 URGENT_SIGNALS = Table(
     "urgent_signals",
     {

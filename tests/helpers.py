@@ -155,9 +155,12 @@ class Feed:
                 # The batch without data that closes windows would never have started.
                 lost.append(commit.parent.with_name("offsets") / commit.name)
                 lost.extend(Path(self.store.root).glob(f"*/_spark_metadata/{commit.name}"))
+                lost.extend(Path(self.store.root).glob(f"*/write=*-batch{commit.name}/_SUCCESS"))
             for path in lost:
                 path.unlink()
                 path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        # A new process remembers no writes.
+        self.store._finished.clear()
 
 
 def in_thirds(rows):

@@ -195,6 +195,17 @@ def test_a_gap_of_exactly_a_week_is_a_silence(store):
     assert bag(store.read(tables.SILENCES)) == {("a week later", NOW, NOW + WEEK): 1, ("never", NOW, NOW + WEEK): 1}
 
 
+@pytest.mark.parametrize("microseconds", [1, 500])
+def test_a_silence_is_due_to_the_microsecond(store, microseconds):
+    last_seen = NOW + microseconds * TICK
+    due = last_seen + WEEK + timedelta(minutes=5)
+    feed = Feed(store, CUSTOMER_EVENTS, events.signal_silences)
+    feed.send([event(None, last_seen, "quiet"), event(None, due - TICK)])
+    assert store.read(tables.SILENCES).isEmpty()
+    feed.send([event(None, due)])
+    assert bag(store.read(tables.SILENCES)) == {("quiet", last_seen, last_seen + WEEK): 1}
+
+
 @pytest.mark.parametrize(
     ("job", "source", "target", "sql"),
     [
