@@ -25,6 +25,8 @@ _CHUNK_BYTES = 1 << 17
 # Chance gives about three n-grams in a million this statistic. It can't exceed the number of examples, so a small
 # sample asks for a share of that instead.
 _MIN_CHI_SQUARED = 22
+# The statistic overrates an n-gram of fewer texts than this, if they all happen to be toxic.
+_MIN_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,9 @@ def _telling_buckets(examples: DataFrame, orders: tuple[int, ...], limit: int) -
         .agg(
             F.try_divide(total * (toxic * n_clean - clean * n_toxic) ** 2, spread).alias("chi_squared"),
             F.log((toxic + 1) / (n_toxic + 2) / ((clean + 1) / (n_clean + 2))).alias("ratio"),
+            (clean + toxic).alias("texts"),
         )
+        .where(F.col("texts") >= min(_MIN_TEXTS, n_toxic))
         .where(F.col("chi_squared") > min(_MIN_CHI_SQUARED, total / 5))
         .orderBy(F.desc("chi_squared"), "bucket")
         .limit(limit)

@@ -42,6 +42,13 @@ def test_the_model_does_not_depend_on_partitioning(frame, label_frame):
     assert (one.buckets.tolist(), one.weights.tolist()) == (other.buckets.tolist(), other.weights.tolist())
 
 
+def test_a_word_that_three_toxic_texts_happen_to_share_is_not_learned(frame, label_frame):
+    texts = [(at, f"{prose(at, 30)} {'zork' * (at < 20)} {'xylyl' * (at < 3)}") for at in range(200)]
+    model = fit_toxicity(frame(texts), label_frame((at, int(at < 20)) for at in range(200)))
+    scores = dict(score_toxicity(frame([(1, ""), (2, "xylyl"), (3, "zork")]), model).collect())
+    assert scores[1] == scores[2] < 0.1 and scores[3] > 0.7
+
+
 def test_without_examples_every_text_gets_the_prior(odd_docs, no_docs, label_frame):
     model = fit_toxicity(no_docs, label_frame([]))
     assert {round(row.score, 2) for row in score_toxicity(odd_docs, model).collect()} == {0.1}
