@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 from churnlens.models.embedding import STAND_IN_EMBEDDER
 from churnlens.operators import neighbours
 from churnlens.operators.cells import assign_cells, fit_cells
-from churnlens.operators.matrices import Targets, Vectors
+from churnlens.operators.matrices import Shortlists, Targets, Vectors
 from churnlens.operators.neighbours import ExactSearch, SearchLimits
 from churnlens.plans import knowledge as jobs
 from churnlens.queries.knowledge import knowledge_ann, knowledge_index_cells
@@ -50,6 +51,30 @@ def test_single_precision_screening_never_loses_a_neighbour(queries, values, k):
         assert list(zip(matches.distances[row], targets.ids[matches.targets[row]], strict=True)) == expected
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(matrices(4), matrices(12), st.integers(1, 5), st.integers(1, 4), st.sampled_from([None, 6]))
+def test_targets_added_piece_by_piece_give_the_same_neighbours(queries, values, k, step, decimals):
+    ids, best = -np.arange(len(values)), Shortlists(queries, k, decimals)
+    for start in range(0, len(values) + 1, step):
+        best.add(Targets(Vectors(ids[start : start + step], values[start : start + step]), k))
+    whole = Targets(Vectors(ids, values), k)
+    expected = whole.nearest(queries, decimals)
+    assert best.ids[:, : best.filled].tolist() == whole.ids[expected.targets].tolist()
+    assert best.distances[:, : best.filled].tolist() == expected.distances.tolist()
+
+
+def test_a_task_needs_less_memory_than_its_queries_however_many_documents_pass():
+    generator = np.random.default_rng(2)
+    queries = Vectors(np.arange(12_000), generator.normal(size=(12_000, 384)))
+    pieces = (Targets(Vectors(np.arange(1024) + at, generator.normal(size=(1024, 384))), 5) for at in (0, 1024, 2048))
+    tracemalloc.start()
+    try:
+        assert len(neighbours._hits(queries, pieces, 5)) == 5 * 12_000
+        assert tracemalloc.get_traced_memory()[1] < queries.values.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("rows_that_fit", [1000, 40, 0], ids=["documents broadcast", "queries broadcast", "blocks"])
 def test_every_strategy_finds_the_exact_neighbours(odd, odd_store, rows_that_fit):
     limits = SearchLimits(broadcast_bytes=rows_that_fit * 384 * 8, block_rows=7)
