@@ -11,6 +11,7 @@ from churnlens.functions import prompts
 from churnlens.models.embedding import STAND_IN_EMBEDDER
 from churnlens.models.language import STAND_IN_OUTREACH, STAND_IN_SUMMARISER, LanguageModel
 from churnlens.operators.exposure import standings
+from churnlens.operators.neighbours import ExactSearch
 from churnlens.plans.drafting import OutreachDrafter, RecommendationDrafter, generate_replies, respond_to_alerts
 from churnlens.plans.full_run import run_once
 from churnlens.queries import drafting, knowledge, streams
@@ -30,7 +31,18 @@ from churnlens.tables import (
     UNKNOWN_CUSTOMER_ALERTS,
 )
 from tests import brute_force
-from tests.helpers import NOW, Feed, assert_matches_sql, bag, by, in_thirds, rows_of, run_sql, stop_before_writing
+from tests.helpers import (
+    NOW,
+    Feed,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    by,
+    in_thirds,
+    rows_of,
+    run_sql,
+    stop_before_writing,
+)
 
 ANSWER_COLUMNS = ("action", "approved_by", "intervention_status", "alert_status", "confidence")
 
@@ -161,6 +173,25 @@ def test_a_run_stopped_midway_repeats_no_stored_call(odd_store, expected):
     assert drafts.keys() == expected["proactive"].keys() and all(drafts[key] == row for key, row in paid_for.items())
 
 
+def test_all_slices_share_one_search_in_which_equal_texts_count_once(odd, odd_store, expected, monkeypatch):
+    severe = [alert for alert in odd["alerts"] if alert["id"] in expected["reactive"]][:3]
+    odd_store.replace(INTERVENTIONS, INTERVENTIONS.empty(odd_store.spark))
+    copies = [{**severe[number % 3], "id": number} for number in range(60)]
+    odd_store.replace(ALERTS, odd_store.spark.createDataFrame(arrow_table(ALERTS, copies)))
+    searched, nearest = [], ExactSearch.nearest
+
+    def count_queries(search, queries):
+        searched.append(queries.count())
+        return nearest(search, queries)
+
+    monkeypatch.setattr(ExactSearch, "nearest", count_queries)
+    respond_to_alerts(odd_store, drafting.stand_in_drafters(odd_store), NOW, drafts_per_commit=25)
+    # Each of the three borders between partitions may cut a text in two.
+    assert len(searched) == 1 and searched[0] <= 3 + 3
+    found = {(number, expected["reactive"][severe[number % 3]["id"]]["doc_ids"]): 1 for number in range(60)}
+    assert bag(odd_store.read(DRAFTS), "alert_id", "doc_ids") == found
+
+
 def test_lost_tasks_neither_lose_nor_double_an_intervention(odd_store, expected):
     respond_to_alerts(odd_store, [OutreachDrafter(DiesOnce())], NOW)
     answered = drafting.responses(odd_store).select("alert_id", "action", "alert_status")

@@ -63,6 +63,16 @@ def test_targets_added_piece_by_piece_give_the_same_neighbours(queries, values,
     assert best.distances[:, : best.filled].tolist() == expected.distances.tolist()
 
 
+def test_sparse_queries_find_the_exact_neighbours():
+    generator = np.random.default_rng(3)
+    values, queries = generator.normal(size=(2500, 64)), np.zeros((300, 64))
+    for row, query in enumerate(queries):
+        query[row // 10 : row // 10 + 4] = generator.normal(size=4)
+    targets = Targets(Vectors(np.arange(len(values)), values), 5)
+    expected = [np.linalg.norm(values - query, axis=1).argsort()[:5].tolist() for query in queries]
+    assert targets.ids[targets.nearest(queries).targets].tolist() == expected
+
+
 def test_a_task_needs_less_memory_than_its_queries_however_many_documents_pass():
     generator = np.random.default_rng(2)
     queries = Vectors(np.arange(12_000), generator.normal(size=(12_000, 384)))
