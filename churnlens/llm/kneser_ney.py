@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrays import chunks, extend_hash, lower_words, offsets_of, ranges
-from churnlens.llm.corpus import labelled_texts, saved_side, whole_text
+from churnlens.llm.corpus import saved_side, whole_text
 from churnlens.llm.weight_join import HEAD_KEYS, sum_weights
 from churnlens.sources.scratch import measured, temporary_tables
 
@@ -37,9 +37,10 @@ class NgramModel:
     unknown: float
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> DataFrame:
-    """The distinct texts of at most ``max_examples`` rows of ``labels(doc_id, label)`` whose label is 1."""
-    return labelled_texts(docs, labels.where("label = 1"), max_examples)
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct ``(text, label)`` of all documents whose label in ``labels(doc_id, label)`` is 1."""
+    trusted = docs.join(saved_side(labels.where("label = 1").select("doc_id")), "doc_id", "left_semi")
+    return trusted.select(whole_text(), F.lit(1).alias("label")).distinct()
 
 
 def fit_kneser_ney(trusted: DataFrame, order: int = 3) -> NgramModel:

@@ -68,6 +68,15 @@ def test_perplexity_follows_the_textbook(frame, odd_docs, odd_pairs, order, head
         assert row.perplexity == pytest.approx(expected.perplexity(dict(odd_pairs)[row.doc_id]), rel=1e-7)
 
 
+def test_the_model_counts_every_trusted_text(frame, label_frame):
+    texts = [(at, f"word{at}") for at in range(3500)]
+    docs = frame([*texts, (4000, "word0"), (4001, "distrusted"), (4002, "unlabelled")])
+    labels = label_frame([*((at, 1) for at, _ in texts), (4000, 1), (4001, 0), (5000, 1), (None, 1)])
+    model = fit_kneser_ney(trusted_texts(docs, labels), order=1)
+    # Every word is used once, and the end once for each distinct text.
+    assert dict(model.weights.groupBy("uses").count().collect()) == {1: 3500, 3500: 1}
+
+
 def test_each_language_keeps_its_own_share(frame):
     docs = frame([(at, prose(1000 + at, 60) + " strange" * (at % 3 * 30)) for at in range(60)])
     rows = judge_perplexity(docs, fit_kneser_ney(frame(TRUSTED), 2), keep_share=0.75).collect()
