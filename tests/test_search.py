@@ -1,4 +1,5 @@
 import math
+import re
 import tracemalloc
 from collections import defaultdict
 
@@ -19,7 +20,7 @@ from churnlens.queries.knowledge import knowledge_ann, knowledge_index_cells
 from churnlens.sources.files import read_table
 from churnlens.tables import CELL_CENTRES, DOCUMENTS, KNOWLEDGE_BASE, SEARCH_REQUESTS
 from tests import brute_force
-from tests.helpers import NOW, bag, by, rows_of, stop_before_writing
+from tests.helpers import NOW, bag, by, final_plan, rows_of, stop_before_writing
 
 
 def vector_frame(spark, vectors):
@@ -115,6 +116,15 @@ def test_blocks_hold_no_surplus_copies_of_either_side(spark, monkeypatch):
     assert sizes == [100 + 1 + 10, 400 + 5]
 
 
+def test_equal_queries_get_their_hits_without_a_broadcast_of_vectors(spark):
+    documents = {number: np.array([number, 1.0]) for number in range(9)}
+    queries = {number: np.array([number % 3, (0.0, -0.0)[number % 2]]) for number in range(12)}
+    search = ExactSearch(vector_frame(spark, documents), 2, SearchLimits(broadcast_bytes=0))
+    hits = search.nearest(vector_frame(spark, queries))
+    assert not re.search(r"BroadcastHashJoin.*embedding", final_plan(hits))
+    assert_exact(hits, queries, documents)
+
+
 @pytest.mark.parametrize("export", ["large_dir", "odd_dir"])
 def test_approximate_search_finds_nine_in_ten(spark, request, export):
     data_dir = request.getfixturevalue(export)
