@@ -1,40 +1,87 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney model of trusted text (Chen and Goodman, 1998).
 
-The model is a table with one weight per n-gram, chosen so that a text's log probability is the sum of the weights of
-all its n-grams plus a constant per token. Scoring is then a single join of counts, with no chain of back-off lookups.
+A text's log probability is a constant per token plus the weights of all its contexts and n-grams. A context weighs the
+share of probability that it leaves to shorter ones. An n-gram weighs the factor by which its own probability exceeds
+what it would get from that share alone. So scoring needs no chain of back-off lookups.
+
+A table of all weights would be several times the size of the trusted text. Only those that no shard can work out alone
+are stored: the *shared* n-grams, which are single words and the pairs that begin with a common word. The task that
+scores a shard counts all its other n-grams from the saved text.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.arrays import chunks, extend_hash, lower_words, offsets_of, ranges
+from churnlens.llm.arrays import offsets_of, ranges, run_offsets, run_sums
 from churnlens.llm.corpus import saved_side, whole_text
+from churnlens.llm.ngram_shards import (
+    PACKETS,
+    Sharding,
+    ShardLimits,
+    arrivals,
+    meet,
+    ngram_keys,
+    packets,
+    padded_words,
+    plan_shards,
+    shard_of,
+)
 from churnlens.llm.weight_join import HEAD_KEYS, sum_weights
-from churnlens.sources.scratch import measured, temporary_tables
+from churnlens.sources.scratch import measured, short_lived_shuffles, temporary_tables
 
 # Discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Thresholds are quantiles over all documents of log10 perplexity, rounded up to this many steps per unit.
 _STEPS = 10_000
+# Weights are added as integers with this many binary places, so that no sum depends on the order of its terms.
+_PLACES = 34
+_LOW_BITS = 20
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights(key, weight, uses)`` by the hash of an n-gram, and the log10 probability of an unknown word alone."""
+    """``weights(key, weight, uses)`` by the hash of a shared n-gram, and the log10 probability of an unknown word.
+
+    The other weights follow from the saved ``texts``, the ``discounts`` of each order, and a packet for each shard with
+    the ``probabilities`` of the shared n-grams in it.
+    """
 
-    order: int
+    sharding: Sharding
     weights: DataFrame
     unknown: float
+    texts: DataFrame
+    discounts: dict[int, Sequence[float]]
+    probabilities: DataFrame
+
+    @property
+    def order(self) -> int:
+        return self.sharding.order
+
+
+class _Level(NamedTuple):
+    """A shard's distinct n-grams of one length, by key. Those not ``shared`` have ``suffixes`` in the level below.
+
+    ``counts`` are the ``uses`` at the highest order, and below it the numbers of different words that they follow.
+    """
+
+    keys: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    uses: np.ndarray
+    shared: np.ndarray
+    suffixes: np.ndarray | None
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -43,30 +90,40 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return trusted.select(whole_text(), F.lit(1).alias("label")).distinct()
 
 
-def fit_kneser_ney(trusted: DataFrame, order: int = 3) -> NgramModel:
-    """Estimate the model from every ``text``, with no pruning. Its table stays distributed, whatever its size.
+def fit_kneser_ney(trusted: DataFrame, order: int = 3, limits: ShardLimits = ShardLimits()) -> NgramModel:
+    """Estimate the model from every ``text``, with no pruning. It stays distributed, whatever its size.
 
     Tokens are words with A-Z in lower case, and the end of the text. Without any text every perplexity is 1.
     """
-    with temporary_tables(trusted.sparkSession) as save:
-        return _estimate(_adjusted_counts(trusted, order, save), save)
+    spark = trusted.sparkSession
+    with short_lived_shuffles(spark), temporary_tables(spark) as save:
+        texts = measured(trusted.select(whole_text()), "zstd")
+        sharding, tokens = plan_shards(texts, order, limits)
+        found = reduce(DataFrame.union, [save(_count_shards(texts, sharding, wave)) for wave in sharding.waves(tokens)])
+        shared = found.where("gram1 IS NOT NULL")
+        counts = _shared_counts(shared, order, save)
+        discounts = _discounts(counts, found.where("gram1 IS NULL"), order)
+        weights, probabilities, unknown = _estimate_shared(counts, discounts, save)
+        by_shard = measured(_hand_back(probabilities, shared))
+        return NgramModel(sharding, measured(weights), math.log10(unknown), texts, discounts, by_shard)
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_KEYS) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity``. A null or empty text has one token, its end."""
-    order = model.order
-
-    def describe(chunk: pa.RecordBatch) -> tuple[dict, np.ndarray, np.ndarray]:
-        grams, starts, tokens = _ngrams(chunk["text"], order)
-        # The n-grams that end just before the first token weigh only as contexts. The longest of them is no context.
-        grams[starts - 1, -1] = 0
-        columns = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_tokens": tokens}
-        return columns, grams[ranges(starts - 1, tokens + 1)].ravel(), offsets_of((tokens + 1) * order)
+    """Each row's ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity``. A null or empty text has one token, its end.
 
+    ``docs`` is read once for the shared n-grams and once for each wave of shards.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), whole_text())
-    sums = sum_weights(texts, model.weights, describe, "doc_id long, lang string, n_tokens long", head_keys=head_keys)
-    perplexity = F.pow(10, -F.col("total") / F.col("n_tokens") - model.unknown)
-    return sums.select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity"))
+    texts = texts.withColumn("tag", F.xxhash64("doc_id", "text"))
+    with short_lived_shuffles(docs.sparkSession):
+        rows = measured(_sum_shared(texts, model, head_keys))
+        waves = model.sharding.waves(rows.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0])
+        sums = [measured(_sum_shards(texts.select("tag", "text"), model, wave)) for wave in waves]
+    # Equal rows have one tag. They multiply its weights and its tokens alike, which leaves the mean as it is.
+    units = F.sum("high") * 2.0**_LOW_BITS + F.sum("low")
+    means = reduce(DataFrame.union, sums).groupBy("tag").agg((units / F.sum("tokens") / 2.0**_PLACES).alias("mean"))
+    perplexity = F.pow(10, -F.col("total") / F.col("n_tokens") - F.col("mean") - model.unknown)
+    return rows.join(means, "tag", "left").select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity"))
 
 
 def judge_perplexity(docs: DataFrame, model: NgramModel, keep_share: float = 0.9) -> DataFrame:
@@ -87,64 +144,83 @@ def judge_perplexity(docs: DataFrame, model: NgramModel, keep_share: float = 0.9
     )
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the 1- to n-grams that end at each position; each text's first token and its number of tokens.
-
-    A text is padded in front and marked at its end with bytes that UTF-8 never uses.
-    """
-    words = lower_words(texts, b"\xfe " * order, b"\xff")
-    grams = [words.hashes()]
-    while len(grams) < order:
-        grams.append(extend_hash(np.roll(grams[-1], 1), grams[0]))
-    return np.column_stack(grams).view(np.int64), words.offsets[:-1] + order, np.diff(words.offsets) - order
-
-
-def _adjusted_counts(trusted: DataFrame, order: int, save: Callable) -> dict[int, DataFrame]:
-    """For each n, the distinct n-grams with their suffixes and contexts, their ``uses``, and their ``count``.
-
-    That is the number of uses at the highest order, and below it the number of different words that they follow.
-    """
+def _distinct(words: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, words and uses of the distinct n-grams in order of key, and the place of each given one among them."""
+    keys, places = np.unique(ngram_keys(words), return_inverse=True)
+    examples = np.empty(len(keys), np.intp)
+    examples[places] = np.arange(len(places))
+    return keys, words.take(examples, axis=1), np.bincount(places, uses).astype(np.int64), places
 
-    def names(n: int) -> list[str]:
-        return [f"gram{k}" for k in range(1, n + 1)] + [f"context{k}" for k in range(2, n + 1)]
 
-    def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            grams, starts, tokens = _ngrams(chunk["text"], order)
-            at = ranges(starts, tokens)
-            yield pa.record_batch([*grams[at].T, *grams[at - 1, :-1].T], names=names(order))
+def _levels(ngrams: Iterable[np.ndarray], sharding: Sharding) -> dict[int, _Level]:
+    """Count one shard. Equal n-grams are folded as they arrive, so a mass of them takes no room."""
+    words, uses = np.empty((sharding.order, 0), np.uint64), np.empty(0)
+    for more in ngrams:
+        keys, words, uses, _ = _distinct(np.hstack([words, more]), np.append(uses, np.ones(more.shape[1])))
+    levels, counts = {}, uses
+    for n in range(sharding.order, 1, -1):
+        shared = sharding.is_common(ngram_keys(words[1:])) if n == 2 else np.zeros(len(keys), bool)
+        *lower, suffixes = _distinct(words[:-1].compress(~shared, axis=1), uses[~shared])
+        levels[n] = _Level(keys, words, counts, uses, shared, suffixes)
+        (keys, words, uses), counts = lower, np.bincount(suffixes)
+    return {**levels, 1: _Level(keys, words, counts, uses, np.ones(len(keys), bool), None)}
 
-    uses = trusted.select(whole_text()).mapInArrow(events, ", ".join(f"{name} long" for name in names(order)))
-    level, counts = uses.withColumn("uses", F.lit(1)), {}
-    for n in range(order, 0, -1):
-        totals = level.groupBy(names(n)).agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
-        level = counts[n] = save(totals)
-    return counts
 
+def _count_shards(texts: DataFrame, sharding: Sharding, wave: range) -> DataFrame:
+    """Each shard's part of the ``count`` and ``uses`` of the shared n-grams.
 
-def _discounts(counts: dict[int, DataFrame]) -> dict[int, Column]:
-    """For each n, what a row's ``count`` gives up, estimated from how many n-grams have a count of 1 to 4."""
-    rare = (level.where("count <= 4").select(F.lit(n), "count") for n, level in counts.items())
-    tallies = reduce(DataFrame.union, rare).toDF("n", "times").groupBy("n", "times").count().collect()
-    having = Counter({(n, times): grams for n, times, grams in tallies})
+    A row without ``gram1`` says in ``uses`` how many of the shard's other n-grams have that ``count``.
+    """
+    names = ("shard", "n", "gram1", "gram2", "context2", "count", "uses")
+
+    def rows(shard: int, n: int, **columns: np.ndarray) -> pa.RecordBatch:
+        size = len(columns["count"])
+        columns |= {"shard": np.full(size, shard), "n": np.full(size, n)}
+        return pa.record_batch({name: columns.get(name, pa.nulls(size, pa.int64())) for name in names})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, _, ngrams in arrivals(batches):
+            for n, (keys, words, counts, uses, shared, _) in _levels(ngrams, sharding).items():
+                pair = {"gram2": keys[shared], "context2": ngram_keys(words[1:, shared])} if n == 2 else {}
+                gram1 = ngram_keys(words[:1, shared])
+                yield rows(shard, n, gram1=gram1, **pair, count=counts[shared], uses=uses[shared])
+                having = np.bincount(counts[~shared & (counts <= 4)], minlength=5)
+                yield rows(shard, n, count=np.arange(5), uses=having)
+
+    return meet(len(wave), sharding.deal(texts, wave)).mapInArrow(count, ", ".join(f"{name} long" for name in names))
+
+
+def _shared_counts(parts: DataFrame, order: int, save: Callable) -> dict[int, DataFrame]:
+    """Add up the shards' parts. A shared pair may occur in several, so it counts for its last word only here."""
+    sums = F.sum("count").alias("count"), F.sum("uses").alias("uses")
+    words, counts = parts.where("n = 1").select("gram1", "count", "uses"), {}
+    if order > 1:
+        counts[2] = save(parts.where("n = 2").groupBy("gram2", "gram1", "context2").agg(*sums))
+        words = words.union(counts[2].select("gram1", F.lit(1), "uses"))
+    return {**counts, 1: save(words.groupBy("gram1").agg(*sums))}
+
+
+def _discounts(counts: dict[int, DataFrame], tallies: DataFrame, order: int) -> dict[int, Sequence[float]]:
+    """For each n, what a count of 1, 2 or more gives up, estimated from how many n-grams have a count of 1 to 4."""
+    rare = (level.where("count <= 4").select(F.lit(n), "count", F.lit(1)) for n, level in counts.items())
+    tallies = reduce(DataFrame.union, rare, tallies.select("n", "count", "uses")).groupBy("n", "count").sum("uses")
+    having = Counter({(n, times): grams for n, times, grams in tallies.collect()})
     discounts = {}
-    for n in counts:
+    for n in range(1, order + 1):
         amounts = FALLBACK_DISCOUNTS
         if all(having[n, times] for times in (1, 2, 3, 4)):
             scale = having[n, 1] / (having[n, 1] + 2 * having[n, 2])
             estimates = [times - (times + 1) * scale * having[n, times + 1] / having[n, times] for times in (1, 2, 3)]
             amounts = estimates if min(estimates) > 0 else amounts
-        discounts[n] = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
+        discounts[n] = amounts
     return discounts
 
 
-def _estimate(counts: dict[int, DataFrame], save: Callable) -> NgramModel:
-    """Interpolate each order with the one below.
-
-    A context weighs the share of probability that it leaves to shorter ones. An n-gram weighs the factor by which
-    its own probability exceeds what it would get from that share alone.
-    """
-    order, discounts = len(counts), _discounts(counts)
+def _estimate_shared(
+    counts: dict[int, DataFrame], amounts: dict[int, Sequence[float]], save: Callable
+) -> tuple[DataFrame, DataFrame, float]:
+    """The weights of the shared n-grams and their contexts, their probabilities ``p``, and that of an unknown word."""
+    discounts = {n: F.lit(list(amounts[n]))[F.least("count", F.lit(3)) - 1] for n in counts}
     total, freed, words = counts[1].agg(F.sum("count"), F.sum(discounts[1]), F.count("*")).first()
     unknown = freed / total / (words + 1) if words else 1.0
 
@@ -153,17 +229,109 @@ def _estimate(counts: dict[int, DataFrame], save: Callable) -> NgramModel:
 
     level = counts[1].withColumn("p", (F.col("count") - discounts[1]) / (total or 1) + unknown)
     parts = [level.select(weighted("gram1", F.col("p") / unknown, "uses"))]
-    for n in range(2, order + 1):
-        sums = F.sum("count").alias("total"), F.sum(discounts[n]).alias("freed")
-        contexts = save(counts[n].groupBy(f"context{n}").agg(*sums))
-        lower = level.select(f"gram{n - 1}", F.col("p").alias("lower"))
+    probabilities = level.selectExpr("gram1 AS key", "p")
+    if 2 in counts:
+        sums = F.sum("count").alias("total"), F.sum(discounts[2]).alias("freed")
+        contexts = saved_side(counts[2].groupBy("context2").agg(*sums))
         inherited = F.col("freed") * F.col("lower")
-        mass = F.col("count") - discounts[n] + inherited
-        joined = counts[n].join(contexts, f"context{n}").join(lower, f"gram{n - 1}")
-        level = joined.select(f"gram{n}", "uses", (mass / F.col("total")).alias("p"), (mass / inherited).alias("gain"))
-        level = save(level) if n < order else level
-        parts.append(level.select(weighted(f"gram{n}", F.col("gain"), "uses")))
-        parts.append(contexts.select(weighted(f"context{n}", F.col("freed") / F.col("total"), "total")))
+        mass = F.col("count") - discounts[2] + inherited
+        joined = counts[2].join(contexts, "context2").join(level.selectExpr("gram1", "p AS lower"), "gram1")
+        pairs = joined.select("gram2", "uses", (mass / F.col("total")).alias("p"), (mass / inherited).alias("gain"))
+        pairs = save(pairs)
+        parts.append(pairs.select(weighted("gram2", F.col("gain"), "uses")))
+        parts.append(contexts.select(weighted("context2", F.col("freed") / F.col("total"), "total")))
+        probabilities = probabilities.union(pairs.select("gram2", "p"))
     by_key = reduce(DataFrame.union, parts).groupBy("key")
-    weights = by_key.agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
-    return NgramModel(order, measured(weights), math.log10(unknown))
+    return by_key.agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses")), probabilities, unknown
+
+
+def _hand_back(probabilities: DataFrame, parts: DataFrame) -> DataFrame:
+    """A packet for each shard with the ``p`` of the shared n-grams that it reported, by length and key."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n", "ascending"), ("key", "ascending")])
+        return pa.Table.from_batches([packets(rows["shard"].to_numpy(), rows["p"].to_numpy().view(np.uint64)[None])])
+
+    asked = parts.selectExpr("int(shard) AS shard", "n", "coalesce(gram2, gram1) AS key")
+    return asked.join(probabilities, "key").groupBy("shard").applyInArrow(pack, PACKETS)
+
+
+def _sum_shared(texts: DataFrame, model: NgramModel, head_keys: int) -> DataFrame:
+    """Each row's ``n_tokens``, and the ``total`` weight of its shared n-grams and their contexts."""
+    sharding = model.sharding
+
+    def describe(chunk: pa.RecordBatch) -> tuple[dict, np.ndarray, np.ndarray]:
+        # The padding weighs only as a context. No pair ends with it, so one that spans two texts weighs nothing.
+        words, _, tokens = padded_words(chunk["text"], 1)
+        keys, offsets = ngram_keys([words]), offsets_of(tokens + 1)
+        pairs = np.flatnonzero(sharding.is_common(keys[:-1]))
+        keys = np.insert(keys, pairs, ngram_keys([words[pairs + 1], words[pairs]]))
+        columns = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "tag": chunk["tag"], "n_tokens": tokens}
+        return columns, keys, offsets + pairs.searchsorted(offsets)
+
+    schema = "doc_id long, lang string, tag long, n_tokens long"
+    return sum_weights(texts, model.weights, describe, schema, head_keys=head_keys)
+
+
+def _estimate_shard(
+    levels: dict[int, _Level], shared_probabilities: np.ndarray, discounts: dict[int, Sequence[float]]
+) -> Iterator[tuple[slice, pd.Index, np.ndarray]]:
+    """Interpolate each order with the one below, for a table of its contexts and one of its n-grams.
+
+    A table names the words that make its key. Its last weight is 0, for keys that it does not hold.
+    """
+
+    def table(words: slice, keys: np.ndarray, factors: np.ndarray) -> tuple[slice, pd.Index, np.ndarray]:
+        return words, pd.Index(keys), np.append(np.rint(np.log10(factors) * 2.0**_PLACES), 0).astype(np.int64)
+
+    lower, of_pairs = np.split(shared_probabilities, [len(levels[1].keys)])
+    for n in range(2, len(levels) + 1):
+        level, own = levels[n], ~levels[n].shared
+        context, contexts = pd.factorize(ngram_keys(level.words[1:])[own])
+        counts = level.counts[own]
+        discount = np.array(discounts[n])[np.minimum(counts, 3) - 1]
+        total, freed = np.bincount(context, counts), np.bincount(context, discount)
+        inherited = freed[context] * lower[level.suffixes]
+        mass = counts - discount + inherited
+        yield table(slice(1, n), contexts, freed / total)
+        yield table(slice(0, n), level.keys[own], mass / inherited)
+        lower = np.empty(len(own))
+        lower[own] = mass / total[context]
+        if n == 2:
+            lower[level.shared] = of_pairs
+
+
+def _sum_shards(texts: DataFrame, model: NgramModel, wave: range) -> DataFrame:
+    """For each ``tag``, its ``tokens`` in a wave's shards, and their weight there as ``high`` and ``low`` bits."""
+    sharding, discounts = model.sharding, model.discounts
+    probability_side, trusted_side = 0, 1
+
+    def weigh(columns: np.ndarray, tables: list) -> pa.RecordBatch:
+        *words, tags = columns
+        units, runs = np.zeros(len(tags), np.int64), run_offsets(tags)
+        for part, keys, weights in tables:
+            units += weights[keys.get_indexer(ngram_keys(words[part]))]
+        tags = tags[runs[:-1]].view(np.int64)
+        return packets(shard_of(tags, len(wave)), np.stack([tags, run_sums(units, runs), np.diff(runs)]))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = {}
+        for shard, side, contents in arrivals(batches):
+            if side == probability_side:
+                probabilities = next(contents)[0].view(np.float64)
+            elif side == trusted_side:
+                tables = {shard: list(_estimate_shard(_levels(contents, sharding), probabilities, discounts))}
+            else:
+                yield from (weigh(columns, tables.get(shard, [])) for columns in contents)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, contents in arrivals(batches):
+            for tags, units, tokens in (columns.view(np.int64) for columns in contents):
+                high, low = np.divmod(units, 1 << _LOW_BITS)
+                terms = pd.DataFrame({"tag": tags, "high": high, "low": low, "tokens": tokens})
+                yield pa.RecordBatch.from_pandas(terms.groupby("tag", sort=False, as_index=False).sum())
+
+    probabilities = model.probabilities.where(F.col("shard").between(wave.start, wave.stop - 1))
+    sides = meet(len(wave), probabilities, sharding.deal(model.texts, wave), sharding.deal(texts, wave))
+    answers = meet(len(wave), sides.mapInArrow(score, PACKETS))
+    return answers.mapInArrow(add_up, "tag long, high long, low long, tokens long")

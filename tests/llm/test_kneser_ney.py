@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.llm import queries
 from churnlens.llm.kneser_ney import (
@@ -11,6 +12,8 @@ from churnlens.llm.kneser_ney import (
     score_perplexity,
     trusted_texts,
 )
+from churnlens.llm.ngram_shards import ShardLimits, plan_shards
+from churnlens.sources import scratch
 from tests.llm.texts import prose, words_of
 
 TRUSTED = [(at, prose(at + 2, 150)) for at in range(40)] + [(90, None), (91, "one")]
@@ -68,6 +71,33 @@ def test_perplexity_follows_the_textbook(frame, odd_docs, odd_pairs, order, head
         assert row.perplexity == pytest.approx(expected.perplexity(dict(odd_pairs)[row.doc_id]), rel=1e-7)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_waves_and_common_words_change_no_perplexity(frame, odd_docs, odd_pairs, order):
+    extra = [(92, "la " * 900), (93, prose(7, 400).replace(" ", " ba ")), (94, "a a\0 \0a 1234567 12345678")]
+    trusted, pairs = [*TRUSTED, *extra], [*odd_pairs, *extra]
+    expected = TextbookModel([text for _, text in trusted], order)
+    model = fit_kneser_ney(frame(trusted), order, ShardLimits(shard_tokens=700, wave_tokens=1, max_waves=2))
+    assert model.sharding.common.sum() == 2
+    rows = score_perplexity(odd_docs.union(frame(extra)), model).collect()
+    assert len(rows) == len(pairs)
+    for row in rows:
+        assert row.perplexity == pytest.approx(expected.perplexity(dict(pairs)[row.doc_id]), rel=1e-7)
+
+
+def test_a_very_common_word_is_spread_over_the_shards(frame):
+    texts = frame([(at, " ".join(f"the w{at}x{word}" for word in range(200))) for at in range(40)], 1).select("text")
+    sharding, _ = plan_shards(texts, 3, ShardLimits(shard_tokens=1000))
+    sizes = [size for (size,) in sharding.deal(texts, range(sharding.shards)).select(F.length("packet")).collect()]
+    assert len(sizes) == 17 and max(sizes) < 2 * min(sizes)
+
+
+def test_the_saved_model_and_scores_are_smaller_than_the_text(frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    pairs = [(at, prose(at, 2000)) for at in range(100)]
+    assert judge_perplexity(frame(pairs), fit_kneser_ney(frame(pairs))).count() == 100
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in pairs)
+
+
 def test_the_model_counts_every_trusted_text(frame, label_frame):
     texts = [(at, f"word{at}") for at in range(3500)]
     docs = frame([*texts, (4000, "word0"), (4001, "distrusted"), (4002, "unlabelled")])
