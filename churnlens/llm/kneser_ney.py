@@ -14,8 +14,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +40,10 @@ from churnlens.llm.ngram_shards import (
     padded_words,
     plan_shards,
     shard_of,
+    unpacked,
 )
 from churnlens.llm.weight_join import HEAD_KEYS, sum_weights
+from churnlens.session import task_count
 from churnlens.sources.scratch import measured, short_lived_shuffles, temporary_tables
 
 # Discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
@@ -48,6 +53,8 @@ _STEPS = 10_000
 # Weights are added as integers with this many binary places, so that no sum depends on the order of its terms.
 _PLACES = 34
 _LOW_BITS = 20
+# A task holds the running totals of about this many texts at most.
+_GROUP_TAGS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -99,12 +106,14 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 3, limits: ShardLimits = Sha
     with short_lived_shuffles(spark), temporary_tables(spark) as save:
         texts = measured(trusted.select(whole_text()), "zstd")
         sharding, tokens = plan_shards(texts, order, limits)
-        found = reduce(DataFrame.union, [save(_count_shards(texts, sharding, wave)) for wave in sharding.waves(tokens)])
+        parts = [save(_count_shards(ngrams, sharding, shards)) for shards, (ngrams,) in sharding.deals(tokens, texts)]
+        found = reduce(DataFrame.union, parts)
         shared = found.where("gram1 IS NOT NULL")
         counts = _shared_counts(shared, order, save)
         discounts = _discounts(counts, found.where("gram1 IS NULL"), order)
         weights, probabilities, unknown = _estimate_shared(counts, discounts, save)
-        by_shard = measured(_hand_back(probabilities, shared))
+        handed = [measured(_hand_back(probabilities, _of_shards(shared, wave))) for wave in sharding.waves(tokens)]
+        by_shard = reduce(DataFrame.union, handed)
         return NgramModel(sharding, measured(weights), math.log10(unknown), texts, discounts, by_shard)
 
 
@@ -117,11 +126,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_K
     texts = texts.withColumn("tag", F.xxhash64("doc_id", "text"))
     with short_lived_shuffles(docs.sparkSession):
         rows = measured(_sum_shared(texts, model, head_keys))
-        waves = model.sharding.waves(rows.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0])
-        sums = [measured(_sum_shards(texts.select("tag", "text"), model, wave)) for wave in waves]
-    # Equal rows have one tag. They multiply its weights and its tokens alike, which leaves the mean as it is.
-    units = F.sum("high") * 2.0**_LOW_BITS + F.sum("low")
-    means = reduce(DataFrame.union, sums).groupBy("tag").agg((units / F.sum("tokens") / 2.0**_PLACES).alias("mean"))
+        count, tokens = rows.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+        means = _mean_in_shards(texts.select("tag", "text"), model, count, tokens)
     perplexity = F.pow(10, -F.col("total") / F.col("n_tokens") - F.col("mean") - model.unknown)
     return rows.join(means, "tag", "left").select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity"))
 
@@ -144,6 +150,10 @@ def judge_perplexity(docs: DataFrame, model: NgramModel, keep_share: float = 0.9
     )
 
 
+def _of_shards(rows: DataFrame, shards: range) -> DataFrame:
+    return rows.where(F.col("shard").between(shards.start, shards.stop - 1))
+
+
 def _distinct(words: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The keys, words and uses of the distinct n-grams in order of key, and the place of each given one among them."""
     keys, places = np.unique(ngram_keys(words), return_inverse=True)
@@ -166,7 +176,7 @@ def _levels(ngrams: Iterable[np.ndarray], sharding: Sharding) -> dict[int, _Leve
     return {**levels, 1: _Level(keys, words, counts, uses, np.ones(len(keys), bool), None)}
 
 
-def _count_shards(texts: DataFrame, sharding: Sharding, wave: range) -> DataFrame:
+def _count_shards(dealt: DataFrame, sharding: Sharding, shards: range) -> DataFrame:
     """Each shard's part of the ``count`` and ``uses`` of the shared n-grams.
 
     A row without ``gram1`` says in ``uses`` how many of the shard's other n-grams have that ``count``.
@@ -187,7 +197,7 @@ def _count_shards(texts: DataFrame, sharding: Sharding, wave: range) -> DataFram
                 having = np.bincount(counts[~shared & (counts <= 4)], minlength=5)
                 yield rows(shard, n, count=np.arange(5), uses=having)
 
-    return meet(len(wave), sharding.deal(texts, wave)).mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return meet(len(shards), dealt).mapInArrow(count, ", ".join(f"{name} long" for name in names))
 
 
 def _shared_counts(parts: DataFrame, order: int, save: Callable) -> dict[int, DataFrame]:
@@ -301,8 +311,8 @@ def _estimate_shard(
             lower[level.shared] = of_pairs
 
 
-def _sum_shards(texts: DataFrame, model: NgramModel, wave: range) -> DataFrame:
-    """For each ``tag``, its ``tokens`` in a wave's shards, and their weight there as ``high`` and ``low`` bits."""
+def _sum_shards(trusted: DataFrame, scored: DataFrame, model: NgramModel, shards: range, groups: int) -> DataFrame:
+    """`PACKETS` for so many ``groups`` of tags: a tag, its weight in one of the ``shards``, and its tokens there."""
     sharding, discounts = model.sharding, model.discounts
     probability_side, trusted_side = 0, 1
 
@@ -312,7 +322,7 @@ def _sum_shards(texts: DataFrame, model: NgramModel, wave: range) -> DataFrame:
         for part, keys, weights in tables:
             units += weights[keys.get_indexer(ngram_keys(words[part]))]
         tags = tags[runs[:-1]].view(np.int64)
-        return packets(shard_of(tags, len(wave)), np.stack([tags, run_sums(units, runs), np.diff(runs)]))
+        return packets(shard_of(tags, groups), np.stack([tags, run_sums(units, runs), np.diff(runs)]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {}
@@ -324,14 +334,47 @@ def _sum_shards(texts: DataFrame, model: NgramModel, wave: range) -> DataFrame:
             else:
                 yield from (weigh(columns, tables.get(shard, [])) for columns in contents)
 
+    return meet(len(shards), _of_shards(model.probabilities, shards), trusted, scored).mapInArrow(score, PACKETS)
+
+
+def _group_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group's distinct tags, the high and low bits of their weights, and their tokens.
+
+    The first side is from `_sum_shards`. The second, if any, holds such totals of the shards before.
+    """
+    for group, sides in groupby(arrivals(batches), itemgetter(0)):
+        totals = np.empty((4, 0), np.int64)
+        for _, carried, contents in sides:
+            for tags, *weight, tokens in (columns.view(np.int64) for columns in contents):
+                high, low = weight if carried else np.divmod(*weight, 1 << _LOW_BITS)
+                sums = pd.DataFrame(np.hstack([totals, [tags, high, low, tokens]]).T).groupby(0, sort=False).sum()
+                totals = sums.reset_index().to_numpy().T
+        yield group, totals
+
+
+def _mean_in_shards(texts: DataFrame, model: NgramModel, rows: int, tokens: int) -> DataFrame:
+    """One row for each ``tag``, with the ``mean`` weight that the shards give its tokens.
+
+    A text has tokens in every wave and bundle, and each adds to one running total. Equal rows have one tag. They
+    multiply its weights and its tokens alike, which leaves the mean as it is.
+    """
+    tasks = min(task_count(texts), len(model.sharding.waves(tokens)[0]))
+    groups = max(tasks, math.ceil(rows / _GROUP_TAGS))
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, contents in arrivals(batches):
-            for tags, units, tokens in (columns.view(np.int64) for columns in contents):
-                high, low = np.divmod(units, 1 << _LOW_BITS)
-                terms = pd.DataFrame({"tag": tags, "high": high, "low": low, "tokens": tokens})
-                yield pa.RecordBatch.from_pandas(terms.groupby("tag", sort=False, as_index=False).sum())
-
-    probabilities = model.probabilities.where(F.col("shard").between(wave.start, wave.stop - 1))
-    sides = meet(len(wave), probabilities, sharding.deal(model.texts, wave), sharding.deal(texts, wave))
-    answers = meet(len(wave), sides.mapInArrow(score, PACKETS))
-    return answers.mapInArrow(add_up, "tag long, high long, low long, tokens long")
+        for group, totals in _group_totals(batches):
+            yield packets(np.full(totals.shape[1], group), totals)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tags, high, low, counts in (totals.view(np.int64) for totals in unpacked(batches)):
+            yield pa.record_batch({"tag": tags, "mean": (high * 2.0**_LOW_BITS + low) / counts / 2.0**_PLACES})
+
+    with ExitStack() as latest:
+        carried = []
+        for shards, sides in model.sharding.deals(tokens, model.texts, texts):
+            terms = meet(groups, _sum_shards(*sides, model, shards, groups), *carried)
+            # The totals so far are removed as soon as the new ones are saved.
+            with latest.pop_all():
+                save = latest.enter_context(temporary_tables(texts.sparkSession))
+                carried = [save(terms.mapInArrow(add_up, PACKETS))]
+        return measured(carried[0].mapInArrow(average, "tag long, mean double"))

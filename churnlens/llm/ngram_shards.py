@@ -2,6 +2,8 @@
 
 A row for each word would cost many times the corpus in disk and time. So what a task has for one shard travels as one
 compressed *packet* of 64-bit columns, and a large corpus is dealt in a few *waves* that each take some of the shards.
+With many shards to a wave, packets would be small and compress badly. Such a wave is saved in a few *bundles* of
+shards, which are then dealt one after the other.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.arrays import chunks, eight_byte_view, extend_hash, hash_spans, lower_words, run_offsets, scramble
 from churnlens.session import task_count
+from churnlens.sources.files import temporary_folder
+from churnlens.sources.scratch import shared_folder
 
 PACKETS = "shard int, packet binary"
 
@@ -29,8 +33,10 @@ _CHUNK_BYTES = 1 << 18
 _PACKING_ROWS = 1 << 20
 _UNPACKING_ROWS = 1 << 19
 _FLAGS_PER_COMMON_WORD = 256
-# How many distinct values, columns and rows a packet has.
-_SIZES = "<3I"
+# Fewer bundles would not repay saving the wave, and more would make its packets small again.
+_MIN_BUNDLES, _MAX_BUNDLES = 4, 16
+# How many distinct values, returns to one of them, columns and rows a packet has.
+_SIZES = "<4I"
 
 
 @dataclass(frozen=True)
@@ -38,12 +44,14 @@ class ShardLimits:
     """What bounds memory and disk. No limit changes a result.
 
     A shard, which a task holds as a whole, has about ``shard_tokens`` tokens of the training text. A wave takes about
-    ``wave_tokens`` tokens, or more if that made over ``max_waves``. Each wave costs one scan of the texts.
+    ``wave_tokens`` tokens, or more if that made over ``max_waves``. Each wave costs one scan of the texts. A bundle has
+    at least ``bundle_shards`` shards.
     """
 
     shard_tokens: int = 600_000
     wave_tokens: int = 1 << 24
     max_waves: int = 5
+    bundle_shards: int = 12
 
 
 @dataclass(frozen=True)
@@ -67,8 +75,30 @@ class Sharding:
         count = min(math.ceil(tokens / self.limits.wave_tokens) or 1, self.limits.max_waves, self.shards)
         return [range(wave * self.shards // count, (wave + 1) * self.shards // count) for wave in range(count)]
 
-    def deal(self, texts: DataFrame, wave: range) -> DataFrame:
-        """The `PACKETS` of a wave: for each token, its n-gram from the last word back, and its row's other columns."""
+    def deals(self, tokens: int, *sides: DataFrame) -> Iterator[tuple[range, list[DataFrame]]]:
+        """The shards of each wave or bundle, and each side's `PACKETS` for them, to be read before the next."""
+        spark, large = sides[0].sparkSession, tokens > self.limits.max_waves * self.limits.wave_tokens
+        for wave in self.waves(tokens):
+            bundles = min(len(wave) // self.limits.bundle_shards, _MAX_BUNDLES)
+            if not large or bundles < _MIN_BUNDLES:
+                yield wave, [self.deal(texts, wave) for texts in sides]
+                continue
+            width = math.ceil(len(wave) / bundles)
+            with temporary_folder(spark, shared_folder(spark)) as folder:
+                saved = []
+                for side, texts in enumerate(sides):
+                    self.deal(texts, wave, width).write.parquet(f"{folder}/{side}", partitionBy="shard")
+                    saved.append(spark.read.schema(PACKETS).parquet(f"{folder}/{side}"))
+                for first in wave[::width]:
+                    shards = range(first, min(first + width, wave.stop))
+                    yield shards, [side.where(F.col("shard") == first).mapInArrow(_unbundle, PACKETS) for side in saved]
+
+    def deal(self, texts: DataFrame, wave: range, width: int | None = None) -> DataFrame:
+        """The `PACKETS` of a wave: for each token, its n-gram from the last word back, and its row's other columns.
+
+        With a ``width``, a packet holds a bundle of so many shards and bears the number of the first. Each token's own
+        shard is then its first column.
+        """
 
         def ngrams(chunk: pa.RecordBatch) -> np.ndarray:
             words, starts, _ = padded_words(chunk["text"], self.order + 1)
@@ -85,7 +115,10 @@ class Sharding:
 
         def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in _gathered(map(ngrams, chunks(batches, _CHUNK_BYTES)), _PACKING_ROWS):
-                yield packets(columns[0], columns[1:])
+                if width:
+                    yield packets(columns[0] - (columns[0] - wave.start) % width, columns)
+                else:
+                    yield packets(columns[0], columns[1:])
 
         return texts.mapInArrow(deal_out, PACKETS)
 
@@ -158,21 +191,45 @@ def arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Iter
         yield shard, side, _gathered((_unpack(packet.as_buffer()) for *_, packet in group), _UNPACKING_ROWS)
 
 
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of `PACKETS`, whatever their shards, in pieces of bounded size."""
+    return _gathered((_unpack(packet.as_buffer()) for batch in batches for packet in batch["packet"]), _PACKING_ROWS)
+
+
+def _unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in unpacked(batches):
+        yield packets(columns[0], columns[1:])
+
+
 def _pack(columns: np.ndarray) -> bytes:
-    """Each distinct value is written once and then named by its number. Bytes of one place compress best together."""
-    numbers, values = pd.factorize(columns.ravel())
-    arrays = [values, *numbers.astype(np.uint32).reshape(columns.shape)]
-    places = (place.tobytes() for array in arrays for place in array.view(np.uint8).reshape(len(array), -1).T)
-    return b"".join([struct.pack(_SIZES, len(values), *columns.shape), *map(pa.Codec("zstd").compress, places)])
+    """A value is written where it is new and named by its number where it returns; within a run it costs one bit.
+
+    Bytes of one place compress best together.
+    """
+    cells = columns.ravel()
+    starts_run = np.append(True, cells[1:] != cells[:-1])
+    numbers, values = pd.factorize(cells.compress(starts_run))
+    numbers = numbers.astype(np.uint32)
+    returns = np.append(False, numbers[1:] <= np.maximum.accumulate(numbers[:-1]))
+    known = numbers.compress(returns)
+    places = (place for array in (values, known) for place in array.view(np.uint8).reshape(-1, array.itemsize).T)
+    parts = map(np.ascontiguousarray, (*places, np.packbits(starts_run), np.packbits(returns)))
+    sizes = struct.pack(_SIZES, len(values), len(known), *columns.shape)
+    return b"".join([sizes, *map(pa.Codec("zstd").compress, parts)])
 
 
 def _unpack(packet: pa.Buffer) -> np.ndarray:
-    distinct, columns, rows = struct.unpack_from(_SIZES, packet)
-    places = pa.decompress(packet[struct.calcsize(_SIZES) :], 8 * distinct + 4 * columns * rows, "zstd")
-    data = np.frombuffer(places, np.uint8)
-    values = np.stack(data[: 8 * distinct].reshape(8, distinct), -1).view(np.uint64).ravel()
-    numbers = np.stack(data[8 * distinct :].reshape(columns, 4, rows).swapaxes(0, 1), -1).view(np.uint32)
-    return values.take(numbers.reshape(columns, rows))
+    distinct, returning, columns, rows = struct.unpack_from(_SIZES, packet)
+    runs, cells = distinct + returning, columns * rows
+    *edges, size = accumulate([8 * distinct, 4 * returning, (cells + 7) // 8, (runs + 7) // 8])
+    data = np.frombuffer(pa.decompress(packet[struct.calcsize(_SIZES) :], size, "zstd"), np.uint8)
+    values, known, starts_run, returns = np.split(data, edges)
+    values = np.stack(values.reshape(8, distinct), -1).view(np.uint64).ravel()
+    known = np.stack(known.reshape(4, returning), -1).view(np.uint32).ravel()
+    returns = np.unpackbits(returns, count=runs).view(bool)
+    of_runs = np.empty(runs, np.uint64)
+    of_runs[np.flatnonzero(~returns)], of_runs[np.flatnonzero(returns)] = values, values.take(known)
+    return of_runs.take(np.unpackbits(starts_run, count=cells).cumsum(dtype=np.intp) - 1).reshape(columns, rows)
 
 
 def _gathered(pieces: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:

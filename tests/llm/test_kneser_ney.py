@@ -1,10 +1,12 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import queries
+from churnlens.llm import ngram_shards, queries
 from churnlens.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     fit_kneser_ney,
@@ -12,9 +14,9 @@ from churnlens.llm.kneser_ney import (
     score_perplexity,
     trusted_texts,
 )
-from churnlens.llm.ngram_shards import ShardLimits, plan_shards
+from churnlens.llm.ngram_shards import ShardLimits, packets, plan_shards
 from churnlens.sources import scratch
-from tests.llm.texts import prose, words_of
+from tests.llm.texts import bag, prose, words_of
 
 TRUSTED = [(at, prose(at + 2, 150)) for at in range(40)] + [(90, None), (91, "one")]
 
@@ -98,6 +100,45 @@ def test_the_saved_model_and_scores_are_smaller_than_the_text(frame, monkeypatch
     assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in pairs)
 
 
+def test_more_waves_save_no_more_rows_and_give_the_same_scores(frame, monkeypatch, tmp_path):
+    docs, saved, scores = frame([*TRUSTED, TRUSTED[0]]), [], []
+    models = [fit_kneser_ney(docs, limits=ShardLimits(wave_tokens=1, max_waves=waves)) for waves in (1, 3)]
+    for model, folder in zip(models, (tmp_path / "one", tmp_path / "three")):
+        monkeypatch.setattr(scratch, "shared_folder", lambda spark, folder=folder: str(folder))
+        scores.append(bag(score_perplexity(docs, model)))
+        saved.append(sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")))
+    assert scores[0] == scores[1]
+    assert saved[0] == saved[1] > 0
+
+
+def test_a_wide_wave_is_dealt_in_bundles_with_the_same_perplexity(frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(ngram_shards, "shared_folder", lambda spark: str(tmp_path))
+    limits = ShardLimits(shard_tokens=300, wave_tokens=1, max_waves=2, bundle_shards=2)
+    model, expected = fit_kneser_ney(frame(TRUSTED), 3, limits), TextbookModel([text for _, text in TRUSTED], 3)
+    bundles = [shards for shards, _ in model.sharding.deals(100, model.texts)]
+    assert [len(shards) for shards in bundles] == [2, 2, 2, 2, 2, 3, 3, 3, 2]
+    assert [shard for shards in bundles for shard in shards] == list(range(model.sharding.shards))
+    pairs = [*TRUSTED, TRUSTED[0], (None, prose(500, 300))]
+    rows = score_perplexity(frame(pairs), model).collect()
+    assert len(rows) == len(pairs) and not any(tmp_path.iterdir())
+    for row in rows:
+        assert row.perplexity == pytest.approx(expected.perplexity(dict(pairs)[row.doc_id]), rel=1e-7)
+
+
+@pytest.mark.parametrize(("distinct", "shape"), [(1, (1, 1)), (1, (4, 9)), (3, (2, 8)), (10**5, (3, 70_001))])
+def test_a_packet_gives_back_its_columns(distinct, shape):
+    rng = np.random.default_rng(distinct)
+    columns = rng.choice(rng.integers(2**64, size=distinct, dtype=np.uint64), shape)
+    (back,) = ngram_shards.unpacked([packets(np.zeros(shape[1], int), columns)])
+    assert np.array_equal(back, columns)
+
+
+def test_a_run_of_a_new_value_costs_little_more_than_its_eight_bytes():
+    runs = np.random.default_rng(0).integers(2**64, size=200, dtype=np.uint64).repeat(7)
+    (packet,) = packets(np.zeros(len(runs), int), runs[None])["packet"].to_pylist()
+    assert len(packet) < 9 * 200
+
+
 def test_the_model_counts_every_trusted_text(frame, label_frame):
     texts = [(at, f"word{at}") for at in range(3500)]
     docs = frame([*texts, (4000, "word0"), (4001, "distrusted"), (4002, "unlabelled")])
