@@ -23,6 +23,7 @@ from churnlens.llm.url_filter import UrlRule, domains_named_with, judge_urls
 from churnlens.sources.files import read_table
 
 TOXICITY_THRESHOLD = 0.3
+SHARED_PASSAGE_WORDS = 51
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 URL_RULES = (
@@ -130,13 +131,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to passages of 400 bytes that occur twice, and a digest of what remains."""
-    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+    """What every document loses to passages of 400 bytes that occur twice, and a digest of what remains.
+
+    ``shares_passage`` tells whether another document has over 50 of its words in a row, even if they take fewer bytes.
+    """
+    return remove_repeated_passages(read_documents(spark, data_dir), shared_words=SHARED_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 

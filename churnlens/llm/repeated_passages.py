@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.arrays import chunks, eight_byte_view, flatten, hash_spans, ranges, run_offsets, whole_groups
 from churnlens.llm.collection_bwt import repeated_starts
 from churnlens.llm.corpus import saved_side, whole_text
+from churnlens.llm.shared_passages import sharing_texts
 from churnlens.session import task_count
 from churnlens.sources.scratch import measured
 
@@ -38,12 +39,17 @@ _ANCHOR_MARK, _ANCHOR_BASE = 255, 240
 _KEY = ["id", "tag"]
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_anchor_pieces: int = 4096) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, max_anchor_pieces: int = 4096, shared_words: int | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, removed ``spans`` as (start, end) and the ``kept`` bytes.
 
     A byte of UTF-8 is removed if a string of ``min_bytes`` bytes that covers it also starts anywhere else, in this
     row or another; all occurrences go. Spans are maximal and in order, and may cut through a character. Repeated
     rows repeat each other, and a null or short text loses nothing. ``max_anchor_pieces`` only bounds memory.
+
+    Many short words can take fewer than ``min_bytes``, and so stay. With ``shared_words``, a last column
+    ``shares_passage`` tells whether a row has that many words in a row in common with another, removed or not.
     """
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     texts = texts.withColumns({"id": F.zeroifnull(F.col("doc_id").cast("long")), "tag": F.hash("text")})
@@ -64,8 +70,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_anchor_p
         wanted = variants.join(undecided, "anchor").select("anchor", "crowded", "example.*")
         found.append(_sort_suffixes(_with_bytes(wanted.where("NOT crowded"), texts), min_bytes, slack))
         if not slack or undecided.where("crowded").isEmpty():
-            return _cut_out(texts, reduce(DataFrame.union, found))
+            break
         fragments, slack = _with_bytes(wanted.where("crowded"), texts).select(fragments.columns), slack // 4
+    repeats = reduce(DataFrame.union, found)
+    if shared_words is None:
+        return _cut_out(texts, repeats)
+    sharing = sharing_texts(texts, _KEY, shared_words).withColumn("shares", F.lit(True))
+    return _cut_out(texts.join(sharing, _KEY, "left"), repeats, F.isnotnull("shares").alias("shares_passage"))
 
 
 def _occurrences() -> Column:
@@ -176,7 +187,7 @@ def _search_collection(pieces: pa.RecordBatch, window: int, slack: int) -> pa.Re
     return pa.record_batch({**{name: pieces[name].take(rows) for name in _KEY}, "start": first, "end": ends})
 
 
-def _cut_out(texts: DataFrame, found: DataFrame) -> DataFrame:
+def _cut_out(texts: DataFrame, found: DataFrame, *more: Column) -> DataFrame:
     in_order = Window.partitionBy(_KEY).orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = found.withColumn("opens", F.when(F.coalesce(F.col("start") > covered_to, F.lit(True)), F.col("start")))
@@ -190,5 +201,5 @@ def _cut_out(texts: DataFrame, found: DataFrame) -> DataFrame:
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring("text", start + 1, end - start))
     kept = F.array_join(gaps.cast("array<string>"), "").cast("binary")
     return texts.join(lists, _KEY, "left").select(
-        "doc_id", size.cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept")
+        "doc_id", size.cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"), *more
     )

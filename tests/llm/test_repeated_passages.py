@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from churnlens.llm import queries
 from churnlens.llm.collection_bwt import build_collection
 from churnlens.llm.repeated_passages import remove_repeated_passages
-from tests.llm.texts import bag, prose
+from tests.llm.texts import bag, edited, prose, words_of
 
 
 def by_counting_windows(pairs, width):
@@ -27,6 +27,22 @@ def by_counting_windows(pairs, width):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def by_counting_word_runs(pairs, width):
+    """Whether each text has a run of words that another one has too."""
+    texts = (words_of(text) for _, text in pairs)
+    runs = [{hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)} for words in texts]
+    seen = Counter(run for own in runs for run in own)
+    return [any(seen[run] > 1 for run in own) for own in runs]
+
+
+def assert_flags_equal_counting(frame, pairs, width):
+    flags = by_counting_word_runs(pairs, width)
+    expected = [(doc_id, len((text or "").encode()), flag) for (doc_id, text), flag in zip(pairs, flags)]
+    found = remove_repeated_passages(frame(pairs), shared_words=width).select("doc_id", "n_bytes", "shares_passage")
+    assert set(flags) == {False, True}
+    assert bag(found) == bag(expected)
+
+
 def cuts(docs, *settings):
     rows = remove_repeated_passages(docs, *settings).collect()
     return bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
@@ -58,6 +74,33 @@ def test_dense_overlapping_repeats_also_when_anchors_are_crowded(frame, width, m
     assert cuts(frame(pairs), width, max_anchor_pieces) == bag(by_counting_windows(pairs, width))
 
 
+def test_a_shared_passage_too_short_to_cut_is_reported(spark, frame, tmp_path):
+    long, short, own = (" ".join(f"{mark}{at}" for at in range(size)) for mark, size in zip("abc", (51, 50, 60)))
+    sharing = [f"{prose(1, 90)} {long} {prose(2, 90)}", long.replace(" ", "\r\n"), f"{prose(3, 40)} {long}"]
+    alone = [f"{prose(4, 90)} {short} x", f"y {short} {prose(5, 90)}", f"{own} {own}", long.upper(), prose(6, 200)]
+    frame(enumerate(sharing + alone)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passage_cuts(spark, str(tmp_path)).select("doc_id", "n_removed", "shares_passage")
+    assert bag(found) == bag((at, 0, at < len(sharing)) for at in range(len(sharing + alone)))
+
+
+def test_shared_passages_in_odd_rows_and_near_copies(frame, odd_pairs):
+    near_copies = [edited(prose(40 + at % 12, 150), at, 3) for at in range(60)]
+    assert_flags_equal_counting(frame, [*odd_pairs, *enumerate(near_copies, 100), (50, prose(60, 70))], 51)
+
+
+@pytest.mark.parametrize("width", [1, 14])
+def test_shared_passages_among_few_different_words(frame, width):
+    rng = random.Random(width)
+    pairs = [(at, " ".join(rng.choices("aé", k=at % 30))) for at in range(150)]
+    assert_flags_equal_counting(frame, pairs, width)
+
+
+@pytest.mark.parametrize("texts", [[], [None, " "], ["too few words"] * 2])
+def test_texts_without_a_whole_passage_share_none(frame, texts):
+    found = remove_repeated_passages(frame(enumerate(texts)), shared_words=51)
+    assert [row.shares_passage for row in found.collect()] == [False] * len(texts)
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
@@ -65,7 +108,7 @@ def test_an_empty_table_gives_no_rows(no_docs):
 def test_the_query_equals_counting_all_windows(spark, sample_dir):
     pairs = queries.read_documents(spark, sample_dir).select("doc_id", "text").collect()
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_counting_windows(pairs, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), flag)
+        for (doc_id, size, spans, kept), flag in zip(by_counting_windows(pairs, 400), by_counting_word_runs(pairs, 51))
     ]
     assert bag(queries.repeated_passage_cuts(spark, sample_dir)) == bag(expected)
